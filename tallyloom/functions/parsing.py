@@ -27,7 +27,8 @@ _DATE = rf"^ *+(?:\d\d?+/\d\d?+/{_YEAR}|{_YEAR}-\d\d-\d\d)(?: {_TIME_OF_DAY})? *
 def parse_text(cell: str) -> Column:
     """The cell unchanged, or null if it is one of ``MISSING_VALUE_WORDS``."""
     words = ", ".join(f"'{word}'" for word in MISSING_VALUE_WORDS)
-    return F.expr(f"if(array_contains(array({words}), {cell}), NULL, {cell})")
+    is_short = f"octet_length({cell}) <= {max(map(len, MISSING_VALUE_WORDS))}"
+    return F.expr(f"if({is_short} AND array_contains(array({words}), {cell}), NULL, {cell})")
 
 
 def parse_date(cell: str) -> Column:
@@ -64,7 +65,7 @@ def parse_whole_number(cell: str) -> Column:
     exact = f"try_cast({cell} AS decimal(38,28))"
     size = f"abs(try_cast({cell} AS double))"
     return F.expr(
-        f"""CASE WHEN {cell} RLIKE r'{_SMALL_INTEGER}' THEN cast({cell} AS int)
+        f"""CASE WHEN {cell} RLIKE r'{_SMALL_INTEGER}' THEN try_cast({cell} AS int)
                  WHEN {cell} NOT RLIKE r'{_NUMBER}' THEN NULL
                  WHEN {cell} RLIKE r'{_ZERO_MANTISSA}' THEN 0
                  WHEN {size} < 1 OR {size} > 1e10 THEN NULL
