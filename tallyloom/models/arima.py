@@ -105,7 +105,11 @@ def _search(values: np.ndarray) -> tuple[int, _Arma] | None:
 
 
 def _stationary_part(values: np.ndarray, differences: int) -> np.ndarray:
-    return np.diff(values, differences) if differences else values - values.mean()
+    if differences:
+        return np.diff(values, differences)
+    # Measured from its first value, a constant series leaves no rounding noise to be modelled.
+    offsets = values - values[0]
+    return offsets - offsets.mean()
 
 
 def _stepwise(series: np.ndarray) -> _Arma:

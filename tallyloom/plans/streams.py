@@ -1,87 +1,122 @@
-"""The streaming jobs, run until they have caught up with the files in a folder of tables.
+"""The streaming jobs, over the files in a folder of tables.
 
-Given the same ``warehouse_dir`` or ``result_dir`` again, a job goes on from its saved progress and reads
+A job runs until it has caught up, or for ever if it is given an ``interval`` such as ``"30 seconds"``.
+With the same ``warehouse_dir`` or ``result_dir`` as before, it goes on from its saved progress and reads
 only the files that are new. Without one, it starts afresh under the checkpoint root. ``max_files``
-limits the size of a micro-batch. To keep a job running, start it through ``tallyloom.streaming``.
+limits the size of a micro-batch.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.facts import describe_facts
 from tallyloom.plans.loads import target_warehouse
 from tallyloom.sources import bucket, uploads
-from tallyloom.sources.extract import Extract
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.storage import Workspace
 from tallyloom.streaming import forecasts, reports
-from tallyloom.streaming.batches import arriving_rows
-from tallyloom.streaming.ingest import ingest
-from tallyloom.tables import BUCKET_OBJECTS, FACT_SALES, ORDER_LINES, Table
+from tallyloom.streaming.batches import arriving_files, arriving_rows
+from tallyloom.streaming.ingest import ingest, ingest_files
+from tallyloom.tables import BUCKET_OBJECTS, FACT_SALES, ORDER_LINES
 
 
 def stream_ingest_orders(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    max_files: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Load the ``order_lines`` table as a stream, and return the facts that this run added."""
     warehouse = target_warehouse(spark, data_dir, warehouse_dir)
-    return _ingest(warehouse, ORDER_LINES, uploads.extract, data_dir, max_files)
+    lines = arriving_rows(spark, ORDER_LINES, data_dir, max_files)
+    return _facts_added(warehouse, lambda: ingest(warehouse, lines, uploads.extract, ORDER_LINES.name, interval))
 
 
 def stream_ingest_bucket(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    address: str | None = None,
+    warehouse_dir: str | None = None,
+    max_files: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Load the ``bucket_objects`` table as a stream, and return the facts that this run added."""
+    """Load the ``bucket_objects`` table, or the files under ``address``, as they land, and return the new facts."""
     warehouse = target_warehouse(spark, data_dir, warehouse_dir)
-    return _ingest(warehouse, BUCKET_OBJECTS, bucket.extract, data_dir, max_files)
+    if address is not None:
+        files = arriving_files(spark, address, max_files)
+        return _facts_added(warehouse, lambda: ingest_files(warehouse, files, "bucket_files", interval))
+    objects = arriving_rows(spark, BUCKET_OBJECTS, data_dir, max_files)
+    return _facts_added(warehouse, lambda: ingest(warehouse, objects, bucket.extract, BUCKET_OBJECTS.name, interval))
 
 
 def stream_sales_kpis(
-    spark: SparkSession, warehouse_dir: str, *, result_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    result_dir: str | None = None,
+    max_files: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Each year's headline figures, brought up to date with the facts."""
-    return _catch_up(reports.yearly_kpis, Warehouse(spark, warehouse_dir), result_dir, max_files)
+    return _follow_facts(reports.yearly_kpis, Warehouse(spark, warehouse_dir), result_dir, max_files, interval)
 
 
 def stream_daily_trend(
-    spark: SparkSession, warehouse_dir: str, *, result_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    result_dir: str | None = None,
+    max_files: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """The daily revenue and profit trend, brought up to date with the facts."""
-    return _catch_up(reports.daily_trend, Warehouse(spark, warehouse_dir), result_dir, max_files)
+    return _follow_facts(reports.daily_trend, Warehouse(spark, warehouse_dir), result_dir, max_files, interval)
 
 
 def stream_product_totals(
-    spark: SparkSession, warehouse_dir: str, *, result_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    result_dir: str | None = None,
+    max_files: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Every product's lifetime totals, brought up to date with the facts."""
-    return _catch_up(reports.product_totals, Warehouse(spark, warehouse_dir), result_dir, max_files)
+    return _follow_facts(reports.product_totals, Warehouse(spark, warehouse_dir), result_dir, max_files, interval)
 
 
 def stream_forecast_refresh(
-    spark: SparkSession, warehouse_dir: str, *, result_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    result_dir: str | None = None,
+    max_files: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Every series' revenue forecast, retrained where the facts have changed it."""
-    return _catch_up(forecasts.revenue_forecasts, Warehouse(spark, warehouse_dir), result_dir, max_files)
+    return _follow_facts(forecasts.revenue_forecasts, Warehouse(spark, warehouse_dir), result_dir, max_files, interval)
 
 
-def _ingest(
-    warehouse: Warehouse, table: Table, to_extract: Callable[[DataFrame], Extract], data_dir: str, max_files: int | None
-) -> DataFrame:
+def _facts_added(warehouse: Warehouse, start: Callable[[], StreamingQuery]) -> DataFrame:
     warehouse.create_missing_tables()
     highest_earlier_id = warehouse.highest_id(FACT_SALES)
-    arrivals = arriving_rows(warehouse.spark, table, data_dir, max_files)
-    ingest(warehouse, arrivals, to_extract, table.name).awaitTermination()
+    start().awaitTermination()
     star = warehouse.star()
     return describe_facts(star.facts.where(F.col("id") > highest_earlier_id), star)
 
 
-def _catch_up(
-    follow: Callable[[DataFrame, Warehouse, str], reports.LiveTable],
+def _follow_facts(
+    follow: Callable[..., reports.LiveTable],
     warehouse: Warehouse,
     result_dir: str | None,
     max_files: int | None,
+    interval: str | None,
 ) -> DataFrame:
     facts = arriving_rows(warehouse.spark, FACT_SALES, warehouse.location, max_files)
-    return follow(facts, warehouse, result_dir or Workspace(warehouse.spark, "stream").location).final_rows()
+    return follow(facts, warehouse, result_dir or Workspace(warehouse.spark, "stream").location, interval).final_rows()

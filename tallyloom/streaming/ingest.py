@@ -17,8 +17,6 @@ from tallyloom.sources.warehouse import Warehouse
 from tallyloom.storage import Workspace
 from tallyloom.streaming.batches import for_each_batch
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def ingest(
     warehouse: Warehouse,
@@ -35,19 +33,15 @@ def ingest(
     return for_each_batch(arrivals, load_batch, _progress_dir(warehouse, name), interval=interval)
 
 
-def watch_folder(
-    warehouse: Warehouse, folder: str, name: str = "folder", interval: str | None = None
-) -> StreamingQuery:
-    """Load each CSV file or workbook that lands anywhere under ``folder``. A path is read only once."""
-    reader = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+def ingest_files(warehouse: Warehouse, arrivals: DataFrame, name: str, interval: str | None = None) -> StreamingQuery:
+    """Load a stream of whole CSV files and workbooks, as ``batches.arriving_files`` gives it."""
 
     def load_batch(files: DataFrame, batch_no: int) -> None:
         with Workspace(warehouse.spark, "listing") as workspace:
             objects = bucket.objects_from_files(files, workspace)
             load(warehouse, bucket.extract(objects), load_name=f"{name} {batch_no}")
 
-    files = reader.option("recursiveFileLookup", True).load(folder)
-    return for_each_batch(files, load_batch, _progress_dir(warehouse, name), interval=interval)
+    return for_each_batch(arrivals, load_batch, _progress_dir(warehouse, name), interval=interval)
 
 
 def _progress_dir(warehouse: Warehouse, name: str) -> str:

@@ -60,6 +60,12 @@ def csv_bytes(rows: Sequence[Sequence[str | None]], line_end: str = "\r\n") -> b
     return text.getvalue().encode()
 
 
+def extract_file(*lines: dict, columns: Sequence[str] = tuple(HEADERS)) -> bytes:
+    """Rows of ``order_lines`` as a CSV file under the usual headers."""
+    rows = ([line[column] for column in columns] for line in lines)
+    return csv_bytes([[HEADERS[column] for column in columns], *rows])
+
+
 def workbook_bytes(sheet_data: str, shared_strings: str = "") -> bytes:
     """A workbook whose first sheet, kept in its second file, holds the given XML. Style 1 is a date."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
