@@ -27,8 +27,7 @@ _DATE = rf"^ *+(?:\d\d?+/\d\d?+/{_YEAR}|{_YEAR}-\d\d-\d\d)(?: {_TIME_OF_DAY})? *
 def parse_text(cell: str) -> Column:
     """The cell unchanged, or null if it is one of ``MISSING_VALUE_WORDS``."""
     words = ", ".join(f"'{word}'" for word in MISSING_VALUE_WORDS)
-    is_short = f"octet_length({cell}) <= {max(map(len, MISSING_VALUE_WORDS))}"
-    return F.expr(f"if({is_short} AND array_contains(array({words}), {cell}), NULL, {cell})")
+    return F.expr(f"if({cell} IN (NULL, {words}), NULL, {cell})")
 
 
 def parse_date(cell: str) -> Column:

@@ -60,14 +60,13 @@ def _grow_tree(bins: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.
             np.bincount(slots, weights, slot_count).reshape(-1, bin_count).cumsum(axis=1).reshape(node_count, -1)
             for weights in (None, cell_residuals)
         )
-        rows, total = left_rows[:, -1:], left_sum[:, -1:]
-        balance = left_rows * (rows - left_rows) * rows
-        gain = np.divide(
-            (left_sum * rows - total * left_rows) ** 2, balance, out=np.zeros(balance.shape), where=balance > 0
-        )
+        # A split removes excess^2 * rows / (left rows * right rows). With an empty side there is no excess.
+        rows, total = np.maximum(left_rows[:, -1:], 1), left_sum[:, -1:]
+        excess = left_sum - left_rows * (total / rows)
+        gain_per_row = excess * excess / np.maximum(left_rows * (rows - left_rows), 1)
 
-        best = gain.argmax(axis=1)
-        best_gain = gain[np.arange(node_count), best]
+        best = gain_per_row.argmax(axis=1)
+        best_gain = gain_per_row[np.arange(node_count), best] * rows[:, 0]
         splits = (rows[:, 0] >= MIN_ROWS_TO_SPLIT) & (best_gain > min_gain)
         if not splits.any():
             break

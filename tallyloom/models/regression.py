@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.models.boosting import boosted_trees
 from tallyloom.models.per_series import map_series
-from tallyloom.models.scaling import INPUT_CAP, Scaler, input_vector
+from tallyloom.models.scaling import Scaler, input_vector
 from tallyloom.operators.features import model_inputs
 from tallyloom.operators.ordering import with_rank
 from tallyloom.operators.series import SeriesSpec
@@ -30,7 +30,6 @@ def predict(
     keep: Sequence[str] = (),
     last_row_only: bool = False,
     scale_on_training_rows: bool = False,
-    cap: float = INPUT_CAP,
 ) -> DataFrame:
     """Fit each model to the ``train`` rows of each series in a split feature matrix.
 
@@ -41,7 +40,7 @@ def predict(
     return map_series(
         matrix,
         spec,
-        partial(_fit_and_predict, models=models, scale_on_training_rows=scale_on_training_rows, cap=cap),
+        partial(_fit_and_predict, models=models, scale_on_training_rows=scale_on_training_rows, cap=spec.input_cap),
         _arguments(spec),
         ", ".join(f"{model} double, {model}_raw double" for model in models),
         keep=["split_name", spec.target, *keep],
@@ -49,11 +48,11 @@ def predict(
     ).withColumnRenamed(spec.target, "actual")
 
 
-def feature_importance(matrix: DataFrame, spec: SeriesSpec, cap: float = INPUT_CAP) -> DataFrame:
+def feature_importance(matrix: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Per series, its inputs ranked by their share of the training error that its trees removed."""
 
     def shares(inputs: np.ndarray, target: np.ndarray, is_training: np.ndarray) -> dict:
-        scaler = Scaler.fit(inputs, cap)
+        scaler = Scaler.fit(inputs, spec.input_cap)
         return {"shares": boosted_trees(scaler.standardize(scaler.clip(inputs)), target[is_training])[1]}
 
     fitted = map_series(matrix, spec, shares, _arguments(spec), "shares array<double>", last_row_only=True)

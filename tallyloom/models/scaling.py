@@ -12,9 +12,8 @@ from tallyloom.operators.features import model_inputs
 from tallyloom.operators.gaps import UNUSABLE_INPUT
 from tallyloom.operators.series import SeriesSpec
 
-# Values are clipped this many interquartile ranges beyond the quartiles, and never beyond the cap.
+# Values are clipped this many interquartile ranges beyond the quartiles.
 FENCE_WIDTH = 3
-INPUT_CAP = 1e6
 
 # Below this deviation, relative to its mean, an input is constant but for rounding noise.
 CONSTANT_TOLERANCE = 1e-9
@@ -32,18 +31,18 @@ class Scaler:
     deviation: np.ndarray
 
     @classmethod
-    def fit(cls, inputs: np.ndarray, cap: float = INPUT_CAP) -> Self:
-        """If an input lies wholly beyond the cap, its fences cross and swap roles, which flattens it.
-
-        Pass an infinite ``cap`` for series whose daily values run into the millions.
-        """
+    def fit(cls, inputs: np.ndarray, cap: float) -> Self:
+        """If an input lies wholly beyond the cap, its fences cross and swap roles, which flattens it."""
         if not np.isfinite(inputs).all():
             raise ValueError(UNUSABLE_INPUT)
-        q1, q3 = np.quantile(inputs, (0.25, 0.75), axis=0)
+        ordered = np.sort(inputs, axis=0)
+        q1, q3 = _quartile(ordered, 1), _quartile(ordered, 3)
         reach = FENCE_WIDTH * (q3 - q1)
-        lower, upper = np.sort([np.maximum(q1 - reach, -cap), np.minimum(q3 + reach, cap)], axis=0)
+        fences = np.maximum(q1 - reach, -cap), np.minimum(q3 + reach, cap)
+        lower, upper = np.minimum(*fences), np.maximum(*fences)
         clipped = inputs.clip(lower, upper)
-        mean, deviation = clipped.mean(axis=0), clipped.std(axis=0)
+        mean = clipped.sum(axis=0) / len(inputs)
+        deviation = np.sqrt(((clipped - mean) ** 2).sum(axis=0) / len(inputs))
         deviation[deviation < CONSTANT_TOLERANCE * np.maximum(1, np.abs(mean))] = 0
         return cls(lower, upper, mean, deviation)
 
@@ -59,21 +58,21 @@ def input_vector(spec: SeriesSpec) -> str:
     return f"array({', '.join(model_inputs(spec))})"
 
 
-def clip_inputs(matrix: DataFrame, spec: SeriesSpec, cap: float = INPUT_CAP) -> DataFrame:
+def clip_inputs(matrix: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The feature matrix with every input moved inside its fences. The target is never clipped."""
 
     def clip(inputs: np.ndarray) -> dict:
-        return {"clipped": Scaler.fit(inputs, cap).clip(inputs)}
+        return {"clipped": Scaler.fit(inputs, spec.input_cap).clip(inputs)}
 
     rows = map_series(matrix, spec, clip, {"inputs": input_vector(spec)}, "clipped array<double>", keep=[spec.target])
     return _as_columns(rows, "clipped", spec)
 
 
-def fit_scalers(matrix: DataFrame, spec: SeriesSpec, cap: float = INPUT_CAP) -> DataFrame:
+def fit_scalers(matrix: DataFrame, spec: SeriesSpec) -> DataFrame:
     """One ``Scaler`` per series, as four arrays in the order of ``model_inputs``."""
 
     def fit(inputs: np.ndarray) -> dict:
-        return vars(Scaler.fit(inputs, cap))
+        return vars(Scaler.fit(inputs, spec.input_cap))
 
     scalers = map_series(matrix, spec, fit, {"inputs": input_vector(spec)}, _SCALER_SCHEMA, last_row_only=True)
     return scalers.withColumnRenamed("cal_date", "fitted_up_to")
@@ -86,6 +85,12 @@ def apply_scalers(matrix: DataFrame, scalers: DataFrame, spec: SeriesSpec) -> Da
     return _as_columns(matrix.join(scalers, list(spec.keys)).withColumn("scaled", vector), "scaled", spec)
 
 
+def _quartile(ordered: np.ndarray, quarters: int) -> np.ndarray:
+    """What ``np.quantile`` gives for sorted columns, without its overhead, which dwarfs a short series."""
+    below, rest = divmod(quarters * (len(ordered) - 1), 4)
+    return ordered[below] + (ordered[below + bool(rest)] - ordered[below]) * (rest / 4)
+
+
 def _as_columns(rows: DataFrame, vector: str, spec: SeriesSpec) -> DataFrame:
     inputs = (f"{vector}[{n}] AS {name}" for n, name in enumerate(model_inputs(spec)))
     return rows.selectExpr(*spec.keys, "cal_date", spec.target, *inputs)

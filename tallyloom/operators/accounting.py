@@ -44,7 +44,7 @@ def revenue_outcomes(lines: DataFrame, star: Star) -> DataFrame:
         F.min("row_seq").alias("first_seq"),
         F.min_by("revenue", "row_seq").alias("first_revenue"),
     )
-    stored = stored_keys(star).withColumn("is_stored", F.lit(True))
+    stored = stored_keys(star).distinct().withColumn("is_stored", F.lit(True))
     judged = order_months.join(stored, "order_id", "left").withColumns(
         {
             "opens_order": F.col("first_seq") == F.min("first_seq").over(Window.partitionBy("order_id")),

@@ -36,6 +36,11 @@ REJECT_REASONS = {
 }
 
 
+def order_key() -> Column:
+    """The order id of a raw line without surrounding white space, or null if it has none."""
+    return F.when(parse_text("order_id").isNotNull(), F.nullif(strip_white_space("order_id"), F.lit("")))
+
+
 def derived_unit_price() -> Column:
     """Revenue per unit of a typed line, and null for a quantity of zero."""
     return ratio("revenue", "quantity")
@@ -45,46 +50,35 @@ def type_lines(raw_lines: DataFrame, unit_price: Column | None = None) -> DataFr
     """Replace the text in ``LINE_FIELDS`` with typed values. No row or other column is dropped.
 
     A cell that cannot be read becomes null. ``unit_price`` is for sources that state a price of their
-    own, and is evaluated when the other fields are typed already.
+    own, and sees the date, quantity and revenue already typed.
     """
-    typed = raw_lines.withColumns(
-        {field: parse_text(field) for field in TEXT_FIELDS}
+    typed = raw_lines
+    # Each field that decides validity passes through a one-row generator. Filters on it then stay above
+    # the parsing instead of repeating it, and the generated code falls into methods small enough for
+    # the JVM to optimise.
+    for field, parse in (("order_date", parse_date), ("quantity", parse_whole_number), ("revenue", parse_money)):
+        typed = typed.withColumn(field, F.explode(F.array(parse(field))))
+    return typed.withColumns(
+        {field: parse_text(field) for field in DESCRIPTIVE_FIELDS}
         | {
-            "order_date": parse_date("order_date"),
-            "quantity": parse_whole_number("quantity"),
-            "revenue": parse_money("revenue"),
+            "order_id": order_key(),
+            "unit_price": derived_unit_price() if unit_price is None else unit_price,
             "discount": parse_double("discount"),
             "profit": parse_money("profit"),
-        }
-    )
-    return typed.withColumns(
-        {
-            "order_id": F.nullif(strip_white_space("order_id"), F.lit("")),
-            "unit_price": derived_unit_price() if unit_price is None else unit_price,
-            "email": F.coalesce("email", F.lit(PLACEHOLDER_EMAIL)),
+            "email": F.coalesce(parse_text("email"), F.lit(PLACEHOLDER_EMAIL)),
         }
     )
 
 
 def valid_lines(typed_lines: DataFrame) -> DataFrame:
     """The lines that have a date, a quantity and a revenue. Zero and negative values are returns, and stay."""
-    return _where_typed(typed_lines, IS_VALID)
+    return typed_lines.where(IS_VALID)
 
 
 def rejected_lines(raw_lines: DataFrame) -> DataFrame:
     """The raw lines that can never become facts, with the ``reason`` and the offending ``raw_value``."""
     typed = type_lines(raw_lines.withColumn("raw", F.struct("*")))
-    rejected = _where_typed(typed, " OR ".join(f"{field} IS NULL" for field in REJECT_REASONS))
+    rejected = typed.where(" OR ".join(f"{field} IS NULL" for field in REJECT_REASONS))
     reasons = " ".join(f"WHEN {field} IS NULL THEN '{reason}'" for field, reason in REJECT_REASONS.items())
     cells = " ".join(f"WHEN {field} IS NULL THEN raw.{field}" for field in REJECT_REASONS)
     return rejected.selectExpr("raw.*", f"CASE {reasons} END AS reason", f"CASE {cells} END AS raw_value")
-
-
-def _where_typed(typed_lines: DataFrame, condition: str) -> DataFrame:
-    """Filter on typed values by generating each row once or not at all.
-
-    A plain ``where`` would be pushed below the typing and parse the cells a second time, for no gain:
-    a scan cannot skip anything by the outcome of a regular expression.
-    """
-    once_if_true = F.expr(f"explode(array_repeat(true, int({condition})))")
-    return typed_lines.withColumn("_kept", once_if_true).drop("_kept")

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import brand_of
-from tallyloom.operators.lookup import Lookup, join_on_keys, look_up
-from tallyloom.operators.ordering import first_per_key
+from tallyloom.operators.lookup import Lookup, look_up
+from tallyloom.operators.ordering import first_per_new_key
 from tallyloom.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_REGION, Star, Table
 
 
@@ -76,11 +76,10 @@ DIMENSIONS = (DATE, PRODUCT, CUSTOMER, REGION)
 
 def new_members(dimension: Dimension, lines: DataFrame, stored: DataFrame, order: str) -> DataFrame:
     """The members that ``lines`` name and ``stored`` lacks, each with the ``order`` of its first line."""
-    first_lines = first_per_key(lines, dimension.line_key, order, dimension.copied)
-    named = first_lines.withColumnsRenamed({field: column for column, field in dimension.key.items()})
-    key = list(dimension.key)
-    unknown = join_on_keys(named, stored.select(*key).distinct(), key, "left_anti", null_matches=True)
-    return unknown.withColumns(dimension.derived())
+    known = stored.select(*dimension.key).toDF(*dimension.line_key)
+    first_lines = first_per_new_key(lines, known, order, dimension.copied, null_matches=True)
+    members = first_lines.withColumnsRenamed({field: column for column, field in dimension.key.items()})
+    return members.withColumns(dimension.derived())
 
 
 def resolve_members(orders: DataFrame, star: Star, unique_column: str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import strip_white_space
 from tallyloom.functions.times import time_text
-from tallyloom.operators.cleaning import MEASURES
+from tallyloom.operators.cleaning import MEASURES, order_key, type_lines, valid_lines
 from tallyloom.operators.dimensions import CUSTOMER, DATE, PRODUCT, REGION
-from tallyloom.operators.lookup import Lookup, join_on_keys, look_up
-from tallyloom.operators.ordering import first_per_key
-from tallyloom.session import fits_broadcast
+from tallyloom.operators.lookup import Lookup, look_up
+from tallyloom.operators.ordering import first_per_key, first_per_new_key
 from tallyloom.tables import Star
 
 
@@ -25,35 +24,34 @@ class Grain(Enum):
     ORDER_PRODUCT = ("order_id", "product_name")
 
 
-def first_lines(lines: DataFrame, order: str, grain: Grain = Grain.ORDER, **aggregates: Column) -> DataFrame:
-    """The first of the valid ``lines`` for each fact they could give. Lines without an order id give none."""
-    others = [column for column in lines.columns if column not in (order, *grain.value)]
-    return first_per_key(lines.where("order_id IS NOT NULL"), grain.value, order, others, **aggregates)
+def first_lines(lines: DataFrame, order: str, **aggregates: Column) -> DataFrame:
+    """The first of the valid ``lines`` of each order. Lines without an order id belong to none."""
+    others = lines.drop(order, "order_id").columns
+    return first_per_key(lines.where("order_id IS NOT NULL"), ["order_id"], order, others, **aggregates)
 
 
 def stored_keys(star: Star, grain: Grain = Grain.ORDER) -> DataFrame:
-    """What identifies the stored facts, without repeats, and named and trimmed as in cleaned lines."""
+    """What identifies each stored fact, named and trimmed as in cleaned lines. Keys may repeat."""
     facts = star.facts.select("id", "product_id", strip_white_space("source_order_id").alias("order_id"))
     if grain is Grain.ORDER_PRODUCT:
         facts = look_up(facts, PRODUCT.attributes(star, "product_name"), how="left", unique_column="id")
-    return facts.select(*grain.value).distinct()
+    return facts.select(*grain.value)
 
 
-def unloaded_lines(lines: DataFrame, star: Star, unique_column: str) -> DataFrame:
-    """All lines of the orders that are not stored yet."""
-    stored = Lookup(stored_keys(star), ["order_id"])
-    return look_up(lines.where("order_id IS NOT NULL"), stored, how="left_anti", unique_column=unique_column)
+def unloaded_lines(raw_lines: DataFrame, star: Star, unique_column: str) -> DataFrame:
+    """All valid lines, typed, of the orders that are not stored yet."""
+    # The other cells are parsed after the join, so that finding its hot keys reads nothing but the ids.
+    keyed = raw_lines.withColumn("order_key", order_key()).where("order_key IS NOT NULL")
+    stored = Lookup(stored_keys(star).toDF("order_key").distinct(), ["order_key"])
+    unknown = look_up(keyed, stored, how="left_anti", unique_column=unique_column)
+    return valid_lines(type_lines(unknown.drop("order_key")))
 
 
 def lines_to_store(lines: DataFrame, star: Star, order: str, grain: Grain = Grain.ORDER) -> DataFrame:
     """The one line behind each fact that a load of the valid ``lines`` adds."""
-    keys, null_matches = grain.value, grain is not Grain.ORDER
-    stored, incoming = stored_keys(star, grain), lines.select("order_id")
-    if not fits_broadcast(stored) and fits_broadcast(incoming):
-        # A small batch scans the stored keys but does not shuffle them.
-        stored = stored.join(incoming.distinct(), "order_id", "left_semi")
-    candidates = first_lines(lines, order, grain)
-    return join_on_keys(candidates, stored, keys, "left_anti", null_matches=null_matches)
+    others, stored = lines.drop(order, *grain.value).columns, stored_keys(star, grain)
+    identified = lines.where("order_id IS NOT NULL")
+    return first_per_new_key(identified, stored, order, others, null_matches=grain is not Grain.ORDER)
 
 
 def describe_facts(facts: DataFrame, star: Star) -> DataFrame:

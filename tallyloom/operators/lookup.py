@@ -37,13 +37,22 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed_to(table: DataFrame, wanted_keys: DataFrame, *, null_matches: bool) -> DataFrame:
+    """``table`` without the rows that no wanted key matches, if the keys are few enough to broadcast.
+
+    This lets a small batch scan a huge table without shuffling it.
+    """
+    if not fits_broadcast(wanted_keys):
+        return table
+    return join_on_keys(table, wanted_keys.distinct(), wanted_keys.columns, "left_semi", null_matches=null_matches)
+
+
 def look_up(rows: DataFrame, *lookups: Lookup, how: str, unique_column: str) -> DataFrame:
     """Join ``rows`` to each lookup in turn, without sending all rows of a hot key to one task.
 
     Nothing is broadcast by force. A table within the session's broadcast limit is joined plainly, and
-    Spark broadcasts it. A larger one is first cut down to the wanted keys if those are within the
-    limit, so that a small batch never shuffles a huge table. If both sides are large, one pass finds
-    the hot keys and their rows are salted by ``unique_column``.
+    Spark broadcasts it. A larger one is ``narrowed_to`` the wanted keys if those are within the limit.
+    If both sides are large, one pass finds the hot keys and their rows are salted by ``unique_column``.
 
     ``how`` is ``inner``, ``left`` or ``left_anti``.
     """
@@ -57,9 +66,8 @@ def look_up(rows: DataFrame, *lookups: Lookup, how: str, unique_column: str) ->
         if hot_keys.get(lookup):
             joined = _salted_join(joined, lookup, hot_keys[lookup], how, unique_column)
             continue
-        if lookup in large and lookup not in shuffled:
-            wanted = rows.select(*keys).distinct()
-            table = join_on_keys(table, wanted, keys, "left_semi", null_matches=null_matches)
+        if lookup in large:
+            table = narrowed_to(table, rows.select(*keys), null_matches=null_matches)
         joined = join_on_keys(joined, table, keys, how, null_matches=null_matches)
     return joined
 

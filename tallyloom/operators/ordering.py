@@ -1,16 +1,19 @@
 """Operations that depend on an order of rows: the first of a group, gap-free ids, and ranks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.lookup import join_on_keys, narrowed_to
+from tallyloom.session import fits_broadcast
 from tallyloom.storage import Workspace
 
 # monotonically_increasing_id() puts the partition above this many bits, and the row's index in them.
 _INDEX_BITS = 33
+_KEY_HASH = "_key_hash"
 
 
 class Numbered(NamedTuple):
@@ -25,12 +28,22 @@ def first_per_key(
 
     This is an aggregate and not a window, so each task hands on one row per key, however hot it is.
     """
-    # The aggregate sorts its input by key. A leading hash settles that by comparing one number,
-    # where order ids would tie on their common prefix.
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    first = F.min(F.struct(order, *columns)).alias("_first")
-    extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(key_hash, *keys).agg(first, *extras).select(*keys, "_first.*", *aggregates)
+    return _first_per_hashed_key(rows, keys, order, columns, aggregates).drop(_KEY_HASH)
+
+
+def first_per_new_key(
+    rows: DataFrame, known: DataFrame, order: str, columns: Sequence[str], *, null_matches: bool
+) -> DataFrame:
+    """``first_per_key`` by the columns of ``known``, for the keys that are not among its rows."""
+    keys = known.columns
+    if fits_broadcast(known):
+        unknown = join_on_keys(rows, known, keys, "left_anti", null_matches=null_matches)
+        return first_per_key(unknown, keys, order, columns)
+    # Both sides are reduced to one row per key in the same shuffle that the join needs.
+    candidates = _first_per_hashed_key(rows, keys, order, columns, {})
+    relevant = narrowed_to(known, rows.select(*keys), null_matches=null_matches)
+    distinct = relevant.select(F.xxhash64(*keys).alias(_KEY_HASH), *keys).distinct()
+    return join_on_keys(candidates, distinct, distinct.columns, "left_anti", null_matches=null_matches).drop(_KEY_HASH)
 
 
 def number_rows(
@@ -61,3 +74,14 @@ def with_rank(summary: DataFrame, *order: Column | str, within: Sequence[str] =
 def top_ranked(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
     """The first ``limit`` of any number of rows, with ``rank_no``. Each task keeps only its own best."""
     return with_rank(rows.orderBy(*order).limit(limit), *order)
+
+
+def _first_per_hashed_key(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    # This aggregate sorts its input by key. A leading hash settles that by comparing one number,
+    # where order ids would tie on their common prefix.
+    grouped = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH), *keys)
+    first = F.min(F.struct(order, *columns)).alias("_first")
+    extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return grouped.agg(first, *extras).select(_KEY_HASH, *keys, "_first.*", *aggregates)

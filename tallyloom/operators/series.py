@@ -5,6 +5,7 @@ most one row per calendar day whatever the volume of sales, which is what lets o
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +20,27 @@ ALL = "ALL"
 METRICS = ("daily_revenue", "daily_quantity", "nr_orders")
 DEFAULT_METRIC = METRICS[0]
 SEGMENT = ("region_name", "category")
+INPUT_CAP = 1e6
 
 
 @dataclass(frozen=True)
 class SeriesSpec:
-    """The columns that tell series apart, the metric to model, and the two that serve as inputs."""
+    """The columns that tell series apart, the metric to model, and the two that serve as inputs.
+
+    Model inputs are clipped to ``input_cap`` either side of zero. Make it infinite for series whose
+    daily values run into the millions, or their features are flattened.
+    """
 
     keys: tuple[str, ...] = SEGMENT
     target: str = DEFAULT_METRIC
     companions: tuple[str, ...] = METRICS[1:]
+    input_cap: float = INPUT_CAP
 
     @classmethod
-    def of(cls, metric: str, keys: tuple[str, ...] = SEGMENT) -> "SeriesSpec":
+    def of(cls, metric: str, keys: tuple[str, ...] = SEGMENT, input_cap: float = INPUT_CAP) -> Self:
         if metric not in METRICS:
             raise ValueError(f"Unknown metric {metric!r}; choose one of {', '.join(METRICS)}")
-        return cls(keys, metric, tuple(other for other in METRICS if other != metric))
+        return cls(keys, metric, tuple(other for other in METRICS if other != metric), input_cap)
 
     def over(self, frame: str = "") -> str:
         """The SQL window clause for one series in date order."""

@@ -48,7 +48,7 @@ def rejected_order_lines(spark: SparkSession, data_dir: str, *, reject_dir: str
     ``reject_dir`` must not exist yet. Without it, a new folder under the checkpoint root is used.
     """
     reject_dir = reject_dir or Workspace(spark, "rejects").path("rejected_order_lines")
-    rejected = cleaning.rejected_lines(uploads.raw_lines(ORDER_LINES.read(spark, data_dir)))
+    rejected = cleaning.rejected_lines(_raw_lines(spark, data_dir))
     written = write_table(rejected.withColumnRenamed("revenue", "sales_amount"), reject_dir)
     return written.select("row_seq", "file_name", "reason", "raw_value")
 
@@ -69,7 +69,7 @@ def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_loaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid uploaded lines of the orders that the warehouse does not hold yet."""
-    lines = facts.unloaded_lines(clean_order_lines(spark, data_dir), read_star(spark, data_dir), "row_seq")
+    lines = facts.unloaded_lines(_raw_lines(spark, data_dir), read_star(spark, data_dir), "row_seq")
     return lines.select("row_seq", "order_id", "order_date", "product_name", "quantity", "revenue")
 
 
@@ -102,7 +102,7 @@ def reconcile_load_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_extract_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded values that are too long for the text columns of a relational warehouse."""
-    return audits.overlong_values(uploads.raw_lines(ORDER_LINES.read(spark, data_dir)))
+    return audits.overlong_values(_raw_lines(spark, data_dir))
 
 
 def approx_extract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,10 @@ def approx_extract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.upload_sizes(ORDER_LINES.read(spark, data_dir))
 
 
+def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.raw_lines(ORDER_LINES.read(spark, data_dir))
+
+
 def _scan_objects(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
     workspace = Workspace(spark, "scan")
     objects = bucket.with_extension(BUCKET_OBJECTS.read(spark, data_dir), extension)

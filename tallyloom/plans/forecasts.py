@@ -9,6 +9,7 @@ from tallyloom.operators import requests
 from tallyloom.operators.requests import DEFAULT_FORECAST_DAYS
 from tallyloom.operators.series import (
     DEFAULT_METRIC,
+    INPUT_CAP,
     METRICS,
     SEGMENT,
     SeriesSpec,
@@ -25,10 +26,15 @@ from tallyloom.tables import FORECAST_REQUESTS, Star
 
 
 def ensemble_forecast(
-    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, days: int = DEFAULT_FORECAST_DAYS
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    metric: str = DEFAULT_METRIC,
+    days: int = DEFAULT_FORECAST_DAYS,
+    input_cap: float = INPUT_CAP,
 ) -> DataFrame:
     """The equal blend of boosted trees and ridge for every series and each day ahead."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
+    data = TrainingData(read_star(spark, warehouse_dir), metric, input_cap)
     return forecasting.ensemble(data.rows, data.spec, days)
 
 
@@ -85,8 +91,15 @@ def extracts_to_forecast(spark: SparkSession, data_dir: str, *, warehouse_dir: s
     return forecasting.ensemble(data.rows, data.spec)
 
 
+def forecast_request_status(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Each forecast request with its defaults filled in, its days of history, and whether it can be served."""
+    wanted = requests.with_defaults(FORECAST_REQUESTS.read(spark, warehouse_dir))
+    judged = requests.with_status(requests.requestable_series(read_star(spark, warehouse_dir)), wanted)
+    return judged.select(*FORECAST_REQUESTS.columns, "history_days", "status")
+
+
 def sales_forecast_report(spark: SparkSession, warehouse_dir: str, *, scores_dir: str | None = None) -> DataFrame:
-    """``serve_requests`` for the folder's ``forecast_requests`` table."""
+    """The forecast that each row of the folder's ``forecast_requests`` table asks for."""
     return serve_requests(read_star(spark, warehouse_dir), FORECAST_REQUESTS.read(spark, warehouse_dir), scores_dir)
 
 
@@ -99,7 +112,7 @@ def single_forecast(
     category: str | None = None,
     days: int = DEFAULT_FORECAST_DAYS,
 ) -> DataFrame:
-    """``serve_requests`` for one request. No region or category means all of them."""
+    """The forecast of one metric for one slice. No region or category means all of them."""
     request = spark.createDataFrame([(1, metric, region, category, days)], FORECAST_REQUESTS.schema)
     return serve_requests(read_star(spark, warehouse_dir), request)
 

@@ -10,7 +10,7 @@ from tallyloom.models import arima, arima_fallback, evaluation, regression, stat
 from tallyloom.models.regression import RIDGE, TREES
 from tallyloom.operators import splits
 from tallyloom.operators.features import feature_matrix, known_the_day_before
-from tallyloom.operators.series import DEFAULT_METRIC, SeriesSpec, all_slices, distribute
+from tallyloom.operators.series import DEFAULT_METRIC, INPUT_CAP, SeriesSpec, all_slices, distribute
 from tallyloom.sources.warehouse import read_star
 from tallyloom.storage import Workspace
 from tallyloom.tables import Star
@@ -23,9 +23,9 @@ class TrainingData:
     are reported.
     """
 
-    def __init__(self, star: Star, metric: str = DEFAULT_METRIC):
+    def __init__(self, star: Star, metric: str = DEFAULT_METRIC, input_cap: float = INPUT_CAP):
         workspace = Workspace(star.facts.sparkSession, "training")
-        self.spec = SeriesSpec.of(metric)
+        self.spec = SeriesSpec.of(metric, input_cap=input_cap)
         self.series = workspace.materialize(all_slices(star), "daily_series")
         self.sizes = splits.series_sizes(self.series, self.spec)
         self.rows = splits.trainable_rows(distribute(self.series, self.spec), self.spec)
@@ -96,17 +96,23 @@ def arima_fallback_backtest(spark: SparkSession, warehouse_dir: str, *, metric:
     return arima_fallback.backtest(data.rows, data.spec).where("split_name = 'test'").drop("split_name")
 
 
-def holt_smoothing(
-    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, fit_on_training_rows: bool = False
-) -> DataFrame:
-    """Each series' smoothing parameters and scores, which are in-sample unless ``fit_on_training_rows``."""
+def holt_smoothing(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Each series' best smoothing parameters, and their in-sample scores on its last fifth."""
     data = TrainingData(read_star(spark, warehouse_dir), metric)
-    return evaluation.holt_scores(data.rows, data.spec, fit_on_training_rows=fit_on_training_rows)
+    return evaluation.holt_scores(data.rows, data.spec)
 
 
-def model_scoreboard(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
-    """Ridge, trees, ARIMA and Holt fitted to every series, with their scores side by side."""
+def holt_backtest(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """As ``holt_smoothing``, but with parameters from the training rows, so that the scores are out of sample."""
     data = TrainingData(read_star(spark, warehouse_dir), metric)
+    return evaluation.holt_scores(data.rows, data.spec, fit_on_training_rows=True)
+
+
+def model_scoreboard(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, input_cap: float = INPUT_CAP
+) -> DataFrame:
+    """Ridge, trees, ARIMA and Holt fitted to every series, with their scores side by side."""
+    data = TrainingData(read_star(spark, warehouse_dir), metric, input_cap)
     return evaluation.scoreboard(data.rows, data.sizes, data.spec)
 
 

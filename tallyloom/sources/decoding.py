@@ -5,6 +5,7 @@ column or give each file its own header, and the JSON reader rewrites numbers an
 Everything after the split into cells is done by Spark.
 """
 
+import csv
 import io
 import json
 import posixpath
@@ -24,9 +25,10 @@ class UnreadableFile(ValueError):
     """The bytes are not a complete file of the expected format."""
 
 
-# One CSV field and what ends it. A quote is special only at the start of a field; a lone carriage
-# return is text, which is why the csv module does not serve.
-_CSV_FIELD = re.compile(r'(?:(")((?:[^"]++|"")*+)("?))?((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
+# The csv module ends a record at a lone carriage return, which is text here. It is hidden behind a
+# surrogate, since no decoded file can hold one.
+_LONE_RETURN = re.compile(r"\r(?!\n)")
+_STAND_IN = chr(0xD800)
 
 
 def csv_rows(content: bytes) -> tuple[Cells, NumberedRows]:
@@ -36,17 +38,16 @@ def csv_rows(content: bytes) -> tuple[Cells, NumberedRows]:
     except UnicodeDecodeError as error:
         raise UnreadableFile("not UTF-8") from error
 
-    records: list[Cells] = []
-    record: Cells = []
-    for opening, quoted, closing, bare, end in _CSV_FIELD.findall(text):
-        if opening and not closing:
-            raise UnreadableFile("unclosed quote")
-        record.append((quoted.replace('""', '"') + bare if opening else bare) or None)
-        if end != ",":
-            if opening or record != [None]:
-                records.append(record)
-            record = []
+    text, lone_returns = _LONE_RETURN.subn(_STAND_IN, text)
+    csv.field_size_limit(max(len(text) + 2, csv.field_size_limit()))
+    # An added empty line comes back as an empty record, unless an open quote swallows it.
+    *lines, last_line = csv.reader(io.StringIO(text + "\n\n"))
+    if last_line:
+        raise UnreadableFile("unclosed quote")
+    if lone_returns:
+        lines = [[field.replace(_STAND_IN, "\r") for field in line] for line in lines]
 
+    records = [[field or None for field in line] for line in lines if line]
     if not records:
         raise UnreadableFile("no header")
     if max(map(len, records)) > len(records[0]):
@@ -94,17 +95,20 @@ def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]
         path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = path
 
-    def elements(part: str | None, query: str) -> list[ElementTree.Element]:
-        return ElementTree.fromstring(archive.read(part)).findall(query) if part else []
+    def elements(part: str | None, name: str) -> list[ElementTree.Element]:
+        if part is None:
+            return []
+        root = ElementTree.fromstring(archive.read(part))
+        return list(root.iter(root.tag[: root.tag.find("}") + 1] + name))
 
-    sheet = elements("xl/workbook.xml", "{*}sheets/{*}sheet")[0]
+    sheet = elements("xl/workbook.xml", "sheet")[0]
     link_id = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
-    strings = [_rich_text(item) for item in elements(parts.get("sharedStrings"), "{*}si")]
-    formats = elements(parts.get("styles"), "{*}cellXfs/{*}xf")
+    strings = [_rich_text(item) for item in elements(parts.get("sharedStrings"), "si")]
+    formats = [style for styles in elements(parts.get("styles"), "cellXfs") for style in styles]
     date_styles = {str(n) for n, style in enumerate(formats) if style.get("numFmtId") == _DATE_FORMAT_ID}
 
     row_no = 0
-    for row in elements(parts[link_id], "{*}sheetData/{*}row"):
+    for row in elements(parts[link_id], "row"):
         row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
         for cell in row:
             column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1

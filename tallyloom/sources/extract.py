@@ -7,7 +7,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.cleaning import LINE_FIELDS, PLACEHOLDER_EMAIL
+from tallyloom.functions.parsing import parse_double
+from tallyloom.operators.cleaning import LINE_FIELDS, PLACEHOLDER_EMAIL, type_lines
+
+
+class IncompleteExtract(ValueError):
+    """A source lacks a column that every order line needs."""
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,19 @@ def field_positions(header: Sequence[str | None], fields: Sequence[Field] = FIEL
     return [next((n for n, heading in enumerate(header) if heading in field.headers), None) for field in fields]
 
 
+def field_columns(header: Sequence[str | None], origin: str) -> list[Column]:
+    """Each field as text, from columns named ``cell_0``, ``cell_1`` and so on that share one header."""
+    columns, absent = [], []
+    for field, position in zip(FIELDS, field_positions(header)):
+        if position is None and field.required:
+            absent.append(field.headers[0])
+        value = F.lit(field.default) if position is None else F.col(f"cell_{position}")
+        columns.append(value.cast("string").alias(field.name))
+    if absent:
+        raise IncompleteExtract(f"{origin} lacks the required columns: {', '.join(absent)}")
+    return columns
+
+
 def has_field(name: str, fields: Sequence[Field] = FIELDS) -> str:
     """SQL for whether the column ``positions``, which holds ``field_positions``, places this field."""
     return f"get(positions, {[field.name for field in fields].index(name)}) IS NOT NULL"
@@ -105,3 +123,16 @@ class Extract:
             *LINE_FIELDS,
         )
         return cls(source, rows)
+
+    @classmethod
+    def from_table(cls, source: str, table: DataFrame, order_column: str) -> Self:
+        """Any DataFrame of order lines whose columns are named by the headers in ``FIELDS``.
+
+        ``order_column`` holds unique whole numbers that tell which line came first.
+        """
+        header = table.columns
+        cells = table.toDF(*(f"cell_{n}" for n in range(len(header))))
+        seq = F.col(f"cell_{header.index(order_column)}").cast("bigint")
+        raw_lines = cells.select(seq.alias("seq"), F.lit(source).alias("label"), *field_columns(header, source))
+        own_price = parse_double("unit_price") if "unit_price" in header else None
+        return cls.of(source, type_lines(raw_lines, own_price), source_name="label", seq="seq")

@@ -12,17 +12,13 @@ from tallyloom.operators.cleaning import type_lines
 from tallyloom.operators.ordering import number_rows
 from tallyloom.session import use_all_cores
 from tallyloom.sources.decoding import UnreadableFile, csv_rows
-from tallyloom.sources.extract import FIELDS, Extract, field_positions
+from tallyloom.sources.extract import Extract, IncompleteExtract, field_columns
 from tallyloom.storage import Workspace, escape_glob
 from tallyloom.tables import ORDER_LINES
 
 SOURCE_LABEL = "CSV Local: "
 
 
-class IncompleteUpload(ValueError):
-    """An uploaded file lacks a column that every order line needs."""
-
-
 def raw_lines(order_lines: DataFrame) -> DataFrame:
     """The rows of an ``order_lines`` table under the common field names, still as text."""
     # Neighbouring lines stay together, since they tend to share their order, day and customer.
@@ -69,22 +65,14 @@ def _scan(spark: SparkSession, header_line: str, files: list[str]) -> DataFrame:
     try:
         header, _ = csv_rows(header_line.encode())
     except UnreadableFile as error:
-        raise IncompleteUpload(f"{min(files)} has no readable header: {error}") from error
-    positions = dict(zip(FIELDS, field_positions(header)))
-    absent = [field.headers[0] for field, position in positions.items() if field.required and position is None]
-    if absent:
-        raise IncompleteUpload(f"{min(files)} lacks the required columns: {', '.join(absent)}")
-
+        raise IncompleteExtract(f"{min(files)} has no readable header: {error}") from error
+    fields = field_columns(header, min(files))
     all_text = ", ".join(f"cell_{n} string" for n in range(len(header)))
     cells = spark.read.csv(list(map(escape_glob, files)), all_text, header=True, multiLine=True, escape='"')
-    values = {
-        field.name: F.lit(field.default).cast("string") if position is None else F.col(f"cell_{position}")
-        for field, position in positions.items()
-    }
     return cells.select(
         utc_without_zone("_metadata.file_modification_time").alias("uploaded_at"),
         "_metadata.file_path",
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.monotonically_increasing_id().alias("position"),
-        *(value.alias(name) for name, value in values.items()),
+        *fields,
     )

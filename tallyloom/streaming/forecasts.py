@@ -9,7 +9,7 @@ from tallyloom.operators.splits import trainable_rows
 from tallyloom.sources.snapshots import SnapshotTable
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.storage import Workspace
-from tallyloom.streaming.reports import LiveTable, keep_current
+from tallyloom.streaming.reports import SALE_COLUMNS, LiveTable, keep_current
 from tallyloom.tables import MONEY_TOTAL
 
 _SERIES_DAY = "region_name string, category string, cal_date date"
@@ -38,4 +38,4 @@ def revenue_forecasts(
             rows = trainable_rows(daily_metrics(distribute(touched, spec), *SEGMENT), spec)
             forecasts.upsert(workspace.materialize(ensemble(rows, spec), "forecasts"), SEGMENT)
 
-    return keep_current(forecasts, facts, refresh, interval)
+    return keep_current(forecasts, facts.select(*SALE_COLUMNS), refresh, interval)

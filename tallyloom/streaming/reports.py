@@ -19,6 +19,9 @@ from tallyloom.storage import Workspace
 from tallyloom.streaming.batches import for_each_batch
 from tallyloom.tables import DIM_PRODUCT, MONEY_TOTAL
 
+# Spark cannot prune a micro-batch's columns back into the stream's scan, so they are chosen up front.
+SALE_COLUMNS = ("id", "date_id", "region_id", "product_id", "quantity", "revenue", "profit")
+
 _YEARLY_KPIS = (
     f"cal_year int, total_orders bigint, total_revenue {MONEY_TOTAL}, total_profit {MONEY_TOTAL}, "
     "profit_margin double, avg_order_value double, last_created_at timestamp_ntz"
@@ -68,7 +71,7 @@ def yearly_kpis(facts: DataFrame, warehouse: Warehouse, location: str, interval:
         kpis = as_kpis(merged.withColumnRenamed("created_at", "last_created_at"), "cal_year", "last_created_at")
         table.publish(kpis, version=batch_no)
 
-    return keep_current(table, facts, refresh, interval)
+    return keep_current(table, facts.select(*SALE_COLUMNS, "created_at"), refresh, interval)
 
 
 def daily_trend(facts: DataFrame, warehouse: Warehouse, location: str, interval: str | None = None) -> LiveTable:
@@ -81,7 +84,7 @@ def daily_trend(facts: DataFrame, warehouse: Warehouse, location: str, interval:
         merged = add_up(stored.unionByName(arrived, allowMissingColumns=True), "cal_date")
         table.publish(as_daily_trend(merged), version=batch_no)
 
-    return keep_current(table, facts, refresh, interval)
+    return keep_current(table, facts.select(*SALE_COLUMNS), refresh, interval)
 
 
 def product_totals(facts: DataFrame, warehouse: Warehouse, location: str, interval: str | None = None) -> LiveTable:

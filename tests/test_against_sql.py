@@ -6,6 +6,8 @@ from tallyloom import tables
 from tallyloom.plans import (
     extracts,
     extracts_sql,
+    forecasts,
+    forecasts_sql,
     loads,
     loads_sql,
     maintenance,
@@ -76,6 +78,7 @@ SQL_OF_JOB = {
     series.standardize_features: series_sql.STANDARDIZED_INPUTS,
     series.chronological_split: series_sql.CHRONOLOGICAL_SPLIT,
     series.expanding_cv_folds: series_sql.EXPANDING_FOLDS,
+    forecasts.forecast_request_status: forecasts_sql.FORECAST_REQUEST_STATUS,
     streams.stream_ingest_orders: loads_sql.FACTS_ADDED_BY_UPLOADS,
     streams.stream_sales_kpis: streams_sql.YEARLY_KPIS,
     streams.stream_daily_trend: reports_sql.DAILY_TREND,

@@ -11,6 +11,7 @@ from tallyloom.plans import extracts, loads, maintenance, reports
 from tallyloom.plans.loader import LoadResult, load
 from tallyloom.plans.reports_sql import SALES
 from tallyloom.sources import uploads
+from tallyloom.sources.extract import Extract, IncompleteExtract
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.tables import DIM_PRODUCT, FACT_SALES, LOAD_LOG, LOAD_PROBLEMS, ORDER_LINES, STAR_TABLES
 from tests import plain_loader
@@ -114,7 +115,7 @@ def test_a_missing_path_or_column_fails_the_run(spark, tmp_path):
         loads.load_csv_files(warehouse, str(tmp_path / "in"))
     (tmp_path / "in" / "good.csv").write_text(SMALL_EXTRACT)
     (tmp_path / "in" / "bad.csv").write_text(SMALL_EXTRACT.replace("Quantity", "Qty"))
-    with pytest.raises(uploads.IncompleteUpload, match=r"bad\.csv lacks the required columns: Quantity"):
+    with pytest.raises(IncompleteExtract, match=r"bad\.csv lacks the required columns: Quantity"):
         loads.load_csv_files(warehouse, str(tmp_path / "in"))
     assert not warehouse.has(FACT_SALES)
 
@@ -133,6 +134,14 @@ def test_a_folder_of_mixed_files_loads_what_it_can(spark, tmp_path):
     assert result.counts[0].unusable == 1
 
 
+def test_any_table_with_the_usual_headers_can_be_loaded(spark):
+    lines = spark.createDataFrame([order_line(9, "A-1"), order_line(4, "A-1", sales_amount="3")], ORDER_LINES.schema)
+    typed = lines.selectExpr("* EXCEPT (order_date, profit)", "date'2026-03-01' AS order_date", "1e-7 AS unit_price")
+    extract = Extract.from_table("Bob's tills", typed.withColumnsRenamed(HEADERS), order_column="row_seq")
+    (fact,) = load(Warehouse.trial(spark), extract).added_facts().collect()
+    assert (fact.revenue, fact.unit_price, fact.profit, fact.source_name) == (3, 1e-7, 0, "Bob's tills")
+
+
 def test_two_batches_and_a_repeat_equal_one_load(spark, odd_dir):
     lines = ORDER_LINES.read(spark, odd_dir)
     at_once, in_steps = Warehouse.trial(spark), Warehouse.trial(spark)
@@ -174,7 +183,7 @@ def test_at_line_grain_only_new_products_of_a_known_order_are_added(spark):
 
 def test_setup_and_member_upserts_change_nothing_the_second_time(spark, odd_dir, tmp_path):
     location = str(tmp_path)
-    runs = [rows_of(maintenance.create_star_schema(spark, odd_dir, warehouse_dir=location)) for _ in range(2)]
+    runs = [rows_of(maintenance.set_up_warehouse(spark, location)) for _ in range(2)]
     assert [{row["created"] for row in run} for run in runs] == [{True}, {False}]
     for table in STAR_TABLES:
         assert spark.read.parquet(table.path(location)).dtypes == list(table.types.items())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tallyloom.models import arima, evaluation, regression, stationarity
+from tallyloom.models import arima, evaluation, holt, regression, stationarity
 from tallyloom.models.arima_fallback import fit_fallback
 from tallyloom.models.boosting import boosted_trees
 from tallyloom.models.per_series import map_series
@@ -57,7 +57,7 @@ def test_series_reach_the_function_whole_and_in_order_across_arrow_batches(spark
 
 def test_fences_clip_outliers_and_swap_beyond_the_cap():
     inputs = np.array([[1, 2, 3, 4, 5, 100], [0.1] * 6, 5e6 + np.arange(6)]).T
-    scaler = Scaler.fit(inputs)
+    scaler = Scaler.fit(inputs, NAMED.input_cap)
     assert scaler.clip(inputs)[-1].tolist() == [12.25, 0.1, 5e6 + 1.25 - 7.5]
     assert not scaler.standardize(inputs)[:, 1:].any()
     assert Scaler.fit(inputs, cap=np.inf).clip(inputs)[-1, 2] == 5e6 + 5
@@ -198,6 +198,16 @@ def test_holt_can_be_kept_from_seeing_the_test_rows(spark):
     assert (results["c"].sse, results["c"].test_r2) == (0, None)
 
 
+def test_the_holt_backtest_scores_test_rows_with_parameters_from_the_training_rows(spark, odd_dir):
+    backtests, in_sample = (rows_of(job(spark, odd_dir)) for job in (training.holt_backtest, training.holt_smoothing))
+    for keys, days in plain.slices(odd_dir):
+        x, size = days.daily_revenue.to_numpy(), plain.training_size(days)
+        (found,), (other,) = of_series(backtests, keys), of_series(in_sample, keys)
+        fitted, other_fitted = (plain.holt(x, *(row[name] for name in holt.PARAMETERS)) for row in (found, other))
+        assert ((x - fitted)[:size] ** 2).sum() <= ((x - other_fitted)[:size] ** 2).sum()
+        assert found["test_r2"] == pytest.approx(plain.scores(x[size:], fitted[size:])["r2"])
+
+
 def test_the_fallback_arima_maximises_the_likelihood_and_forecasts_the_expected_value(spark, odd_dir):
     results = rows_of(training.arima_fallback_backtest(spark, odd_dir).orderBy("cal_date"))
     for keys, days in plain.slices(odd_dir):
