@@ -6,6 +6,7 @@ and each fits in a task, so the series are what is spread out.
 
 import numpy as np
 
+# The size and shape of each series' ensemble.
 TREES = 100
 LEARNING_RATE = 0.05
 MAX_DEPTH = 5

@@ -71,7 +71,7 @@ def type_lines(raw_lines: DataFrame, unit_price: Column | None = None) -> DataFr
 
 
 def valid_lines(typed_lines: DataFrame) -> DataFrame:
-    """The lines that have a date, a quantity and a revenue. Zero and negative values are returns, and stay."""
+    """The lines that have a date, a quantity and a revenue. Zero and negative values stay."""
     return typed_lines.where(IS_VALID)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.series import SeriesSpec
 
+# How many rows each family of features looks back.
 LAGS = (7, 14, 30, 60, 90)
 MEAN_WINDOWS = (7, 14, 30, 60)
 EWMA_SPANS = (7, 30)

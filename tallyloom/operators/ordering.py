@@ -39,7 +39,7 @@ def first_per_new_key(
     if fits_broadcast(known):
         unknown = join_on_keys(rows, known, keys, "left_anti", null_matches=null_matches)
         return first_per_key(unknown, keys, order, columns)
-    # Both sides are reduced to one row per key in the same shuffle that the join needs.
+    # Both sides are reduced to one row per key first, so the join meets no hot key.
     candidates = _first_per_hashed_key(rows, keys, order, columns, {})
     relevant = narrowed_to(known, rows.select(*keys), null_matches=null_matches)
     distinct = relevant.select(F.xxhash64(*keys).alias(_KEY_HASH), *keys).distinct()

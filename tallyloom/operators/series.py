@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import count_sum, money_sum
 from tallyloom.operators.sales import sales, totals
-from tallyloom.session import shuffle_width
+from tallyloom.session import estimated_bytes, shuffle_width
 from tallyloom.tables import Star
 
 # Stands for "no filter" in a series' region or category.
@@ -22,6 +22,8 @@ DEFAULT_METRIC = METRICS[0]
 SEGMENT = ("region_name", "category")
 INPUT_CAP = 1e6
 
+_BYTES_PER_TASK = 256 * 1024
+
 
 @dataclass(frozen=True)
 class SeriesSpec:
@@ -55,10 +57,12 @@ class SeriesSpec:
 def distribute(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Shuffle by series once, for all the windows and fits that follow.
 
-    The number of tasks is fixed because this data is small for the work it causes: adaptive execution,
-    which goes by bytes, would hand all of it to one task.
+    The number of tasks is set here because this data is small for the work it causes. Adaptive
+    execution goes by bytes alone, and would leave most cores idle.
     """
-    return series.repartition(shuffle_width(series.sparkSession), *spec.keys)
+    spark = series.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(series) // _BYTES_PER_TASK)
+    return series.repartition(min(wanted, shuffle_width(spark)), *spec.keys)
 
 
 def segment_totals(star: Star) -> DataFrame:

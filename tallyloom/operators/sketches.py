@@ -44,7 +44,10 @@ def category_revenues(star: Star) -> DataFrame:
 
 
 def revenue_fences(revenues: DataFrame) -> DataFrame:
-    """Per category, the approximate quartiles of ``category_revenues`` and the outlier fences they imply."""
+    """Per category, the approximate quartiles of ``category_revenues`` and the outlier fences they imply.
+
+    The sketch holds doubles, so a quartile is a revenue that occurs as long as it has at most 15 digits.
+    """
     quartiles = F.percentile_approx("revenue", [0.25, 0.75], QUARTILE_ACCURACY)
     return (
         revenues.groupBy("category")

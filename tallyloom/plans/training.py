@@ -73,21 +73,18 @@ def feature_importance(spark: SparkSession, warehouse_dir: str, *, metric: str =
 
 def stationarity_test(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
     """Whether each series has a unit root, by the augmented Dickey-Fuller test."""
-    spec = SeriesSpec.of(metric)
-    return stationarity.dickey_fuller(distribute(all_slices(read_star(spark, warehouse_dir)), spec), spec)
+    return stationarity.dickey_fuller(_every_series(spark, warehouse_dir), SeriesSpec.of(metric))
 
 
 def select_arima_order(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
     """The ARIMA order that a stepwise search finds for each whole series, or else (1,1,1)."""
-    spec = SeriesSpec.of(metric)
-    return arima.select_orders(distribute(all_slices(read_star(spark, warehouse_dir)), spec), spec)
+    return arima.select_orders(_every_series(spark, warehouse_dir), SeriesSpec.of(metric))
 
 
 def arima_backtest(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
     """How well an ARIMA model chosen and fitted on each series' first 80% forecasts the rest."""
     spec = SeriesSpec.of(metric)
-    series = distribute(all_slices(read_star(spark, warehouse_dir)), spec)
-    return evaluation.arima_scores(splits.chronological_split(series, spec), spec)
+    return evaluation.arima_scores(splits.chronological_split(_every_series(spark, warehouse_dir), spec), spec)
 
 
 def arima_fallback_backtest(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
@@ -116,6 +113,11 @@ def model_scoreboard(
     return evaluation.scoreboard(data.rows, data.sizes, data.spec)
 
 
+def _every_series(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """For the jobs that mark short series in their own result."""
+    return distribute(all_slices(read_star(spark, warehouse_dir)), SeriesSpec())
+
+
 def _predictions(data: TrainingData, model: str) -> DataFrame:
     predicted = regression.predict(data.matrix(), data.spec, [model])
     return predicted.selectExpr(*data.spec.keys, "cal_date", "split_name", "actual", f"{model} AS prediction")

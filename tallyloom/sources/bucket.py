@@ -16,6 +16,7 @@ from tallyloom.sources.decoding import UnreadableFile, csv_rows, workbook_rows
 from tallyloom.sources.extract import FIELD_NAMES, Extract, field_positions, field_values, has_field, missing_fields
 from tallyloom.storage import Workspace
 
+# How the source_name of every fact from this source begins.
 SOURCE_LABEL = "AWS S3: "
 
 READERS = {"csv": csv_rows, "xlsx": workbook_rows}

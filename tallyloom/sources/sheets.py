@@ -12,6 +12,7 @@ from tallyloom.operators.cleaning import derived_unit_price, type_lines
 from tallyloom.sources.decoding import json_cells
 from tallyloom.sources.extract import FIELDS, Extract, Field, field_positions, field_values, has_field, missing_fields
 
+# How the source_name of every fact from this source begins.
 SOURCE_LABEL = "Google Sheets: "
 
 # Some tabs carry totals, which feed the unit price and nothing else.

@@ -16,6 +16,7 @@ from tallyloom.sources.extract import Extract, IncompleteExtract, field_columns
 from tallyloom.storage import Workspace, escape_glob
 from tallyloom.tables import ORDER_LINES
 
+# How the source_name of every fact from this source begins.
 SOURCE_LABEL = "CSV Local: "
 
 

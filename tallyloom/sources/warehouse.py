@@ -40,7 +40,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now. A missing table is an error."""
-        paths = (self.base and self._stored_paths(table)) or [table.path(self.location)]
+        paths = self._stored_paths(table) or [table.path(self.location)]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def star(self) -> Star:

@@ -145,8 +145,9 @@ FACT_SALES = Table(
     },
 )
 
+DIMENSION_TABLES = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, DIM_REGION)
 # In the order of writing: a fact must never be stored before the members it points to.
-STAR_TABLES = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, DIM_REGION, FACT_SALES)
+STAR_TABLES = (*DIMENSION_TABLES, FACT_SALES)
 
 # A summary of the facts that is kept current by merging.
 
