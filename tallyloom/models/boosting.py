@@ -4,6 +4,8 @@ MLlib fits one model across a cluster, with several jobs per tree. Here there ar
 and each fits in a task, so the series are what is spread out.
 """
 
+import math
+
 import numpy as np
 
 # The size and shape of each series' ensemble.
@@ -29,8 +31,7 @@ def boosted_trees(inputs: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, n
     for _ in range(TREES):
         residuals = target - predictions[:known]
         leaves, tree_gains = _grow_tree(bins, residuals)
-        sizes = np.bincount(leaves[:known], minlength=2**MAX_DEPTH)
-        means = np.bincount(leaves[:known], residuals, 2**MAX_DEPTH) / np.maximum(sizes, 1)
+        _, means = _sizes_and_means(leaves[:known], residuals, 2**MAX_DEPTH)
         predictions += LEARNING_RATE * means[leaves]
         gains += tree_gains
     return predictions, gains / gains.sum() if gains.any() else gains
@@ -50,25 +51,23 @@ def _grow_tree(bins: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.
     known, (row_count, input_count) = len(residuals), bins.shape
     bin_count = bins.max() + 1
     cells = bins[:known] + np.arange(input_count) * bin_count
-    cell_residuals = np.repeat(residuals, input_count)
     min_gain = _MIN_GAIN_SHARE * (residuals @ residuals)
 
     nodes, gains = np.zeros(row_count, np.intp), np.zeros(input_count)
     for depth in range(MAX_DEPTH):
-        node_count, slot_count = 2**depth, 2**depth * input_count * bin_count
+        shape = (2**depth, input_count, bin_count)
+        sizes, means = _sizes_and_means(nodes[:known], residuals, 2**depth)
         slots = (cells + nodes[:known, None] * (input_count * bin_count)).ravel()
-        left_rows, left_sum = (
-            np.bincount(slots, weights, slot_count).reshape(-1, bin_count).cumsum(axis=1).reshape(node_count, -1)
-            for weights in (None, cell_residuals)
+        left_rows, left_excess = (
+            np.bincount(slots, weights, math.prod(shape)).reshape(shape).cumsum(axis=2).reshape(2**depth, -1)
+            for weights in (None, np.repeat(residuals - means[nodes[:known]], input_count))
         )
-        # A split removes excess^2 * rows / (left rows * right rows). With an empty side there is no excess.
-        rows, total = np.maximum(left_rows[:, -1:], 1), left_sum[:, -1:]
-        excess = left_sum - left_rows * (total / rows)
-        gain_per_row = excess * excess / np.maximum(left_rows * (rows - left_rows), 1)
-
-        best = gain_per_row.argmax(axis=1)
-        best_gain = gain_per_row[np.arange(node_count), best] * rows[:, 0]
-        splits = (rows[:, 0] >= MIN_ROWS_TO_SPLIT) & (best_gain > min_gain)
+        # With the left side's excess over the node's mean, a split removes
+        # excess^2 * rows / (left rows * right rows). If a side is empty, there is no excess.
+        gain_per_row = left_excess**2 / np.maximum(left_rows * (sizes[:, None] - left_rows), 1)
+        best, best_gain = gain_per_row.argmax(axis=1), gain_per_row.max(axis=1) * sizes
+
+        splits = (sizes >= MIN_ROWS_TO_SPLIT) & (best_gain > min_gain)
         if not splits.any():
             break
         chosen_input, last_left_bin = np.divmod(best, bin_count)
@@ -76,3 +75,8 @@ def _grow_tree(bins: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.
         goes_right = bins[np.arange(row_count), chosen_input[nodes]] > last_left_bin[nodes]
         nodes = 2 * nodes + (goes_right & splits[nodes])
     return nodes, gains
+
+
+def _sizes_and_means(nodes: np.ndarray, residuals: np.ndarray, node_count: int) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.bincount(nodes, minlength=node_count)
+    return sizes, np.bincount(nodes, residuals, node_count) / np.maximum(sizes, 1)

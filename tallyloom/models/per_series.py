@@ -30,6 +30,8 @@ def map_series(
     ``arguments`` maps the function's parameters to SQL expressions. Each arrives as an array in date
     order, an array expression as a matrix. The function returns the columns of the ``results`` schema,
     either with a value per row or with one for the whole series. NaN, None and omitted columns give null.
+    A series on which the arithmetic breaks down does not stop the others: its results are null, and its
+    ``status``, if there is such a column, is ``failed``.
 
     A grouped map would do the same, but opens an Arrow stream for every group, which takes several
     times as long as fitting a short series. This walks through sorted partitions instead.
@@ -43,7 +45,7 @@ def map_series(
         for batch, bounds in _whole_series(batches):
             columns = {name: _to_numpy(batch[f"_argument_{name}"]) for name in arguments}
             outcomes = [
-                function(**{name: values[start:end] for name, values in columns.items()})
+                _attempt(function, {name: values[start:end] for name, values in columns.items()})
                 for start, end in pairwise(bounds)
             ]
             output = batch.select(kept_names)
@@ -64,6 +66,13 @@ def map_series(
     return in_order.mapInArrow(apply, StructType([*kept, *result_schema]))
 
 
+def _attempt(function: Callable[..., Mapping[str, Any]], arguments: Mapping[str, np.ndarray]) -> Mapping[str, Any]:
+    try:
+        return function(**arguments)
+    except (ArithmeticError, np.linalg.LinAlgError):
+        return {"status": "failed"}
+
+
 def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut the batches between series. With each comes where its series start, and where the last ends."""
     unfinished = None

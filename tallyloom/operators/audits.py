@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyloom.operators.cleaning import PLACEHOLDER_EMAIL, TEXT_FIELDS, type_lines, valid_lines
-from tallyloom.operators.dimensions import DIMENSIONS
+from tallyloom.operators.dimensions import DIMENSIONS, MEMBER_IDS
 from tallyloom.tables import FACT_SALES, MAX_TEXT_LENGTH, STAR_TABLES, Star, Table
 
 
@@ -58,8 +58,7 @@ def _row_rules(table: Table, max_length: int) -> list[_Rule]:
     for column in table.columns_of_type("string"):
         rules.append(_Rule(column, "max_length", f"count_if(length({column}) > {max_length})"))
     if table is FACT_SALES:
-        for column in (dimension.id_column for dimension in DIMENSIONS):
-            rules.append(_Rule(column, "null_reference", f"count_if({column} IS NULL)"))
+        rules += [_Rule(column, "null_reference", f"count_if({column} IS NULL)") for column in MEMBER_IDS]
     return rules
 
 

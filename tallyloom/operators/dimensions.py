@@ -73,6 +73,10 @@ CUSTOMER = Dimension(
 REGION = Dimension("region", DIM_REGION, {"city": "city", "country": "country"}, ("region_name",))
 DIMENSIONS = (DATE, PRODUCT, CUSTOMER, REGION)
 
+# What names an order's members: the fields of a line, and the columns of a fact.
+NATURAL_KEYS = tuple(field for dimension in DIMENSIONS for field in dimension.line_key)
+MEMBER_IDS = tuple(dimension.id_column for dimension in DIMENSIONS)
+
 
 def new_members(dimension: Dimension, lines: DataFrame, stored: DataFrame, order: str) -> DataFrame:
     """The members that ``lines`` name and ``stored`` lacks, each with the ``order`` of its first line."""

@@ -1,15 +1,19 @@
 """Looking at the extracts in a folder of tables before loading them. No warehouse table is changed."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import accounting, audits, cleaning, facts, sketches
-from tallyloom.operators.dimensions import DIMENSIONS, PRODUCT, new_members, resolve_members
+from tallyloom.operators.dimensions import MEMBER_IDS, NATURAL_KEYS, PRODUCT, new_members, resolve_members
 from tallyloom.sources import bucket, sheets, uploads
 from tallyloom.sources.warehouse import Warehouse, read_star
 from tallyloom.storage import Workspace, write_table
 from tallyloom.tables import BUCKET_OBJECTS, DIM_PRODUCT, ORDER_LINES, SHEET_RECORDS, Star
 
+logger = logging.getLogger(__name__)
+
 
 def scan_csv_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of the bucket's CSV files. Unreadable files are reported and give no cells."""
@@ -76,17 +80,19 @@ def skip_loaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded order's member ids in the dimensions as they are.
 
-    Orders with an unknown member are errors here. They are counted and written to a table of their own.
+    Orders with an unknown member are errors here. They are counted, and written apart from the storable ones.
     """
-    natural_keys = [field for dimension in DIMENSIONS for field in dimension.line_key]
-    lines = clean_order_lines(spark, data_dir).select("order_id", "row_seq", *natural_keys)
+    lines = clean_order_lines(spark, data_dir).select("order_id", "row_seq", *NATURAL_KEYS)
     workspace = Workspace(spark, "resolution")
     with Workspace(spark, "orders") as staging:
         orders = staging.materialize(facts.first_lines(lines, "row_seq"), "first_lines")
-        resolved = resolve_members(orders, Star(Warehouse(spark, data_dir).read), "row_seq")
-        outcomes = workspace.materialize(resolved.drop(*natural_keys), "orders")
-    workspace.report(outcomes.where("unresolved IS NOT NULL"), "errors", "Orders with unknown members")
-    return outcomes.select("order_id", "row_seq", *(dimension.id_column for dimension in DIMENSIONS), "unresolved")
+        resolved = resolve_members(orders, Star(Warehouse(spark, data_dir).read), "row_seq").selectExpr(
+            "order_id", "row_seq", *MEMBER_IDS, "unresolved", "if(unresolved IS NULL, 'storable', 'error') AS outcome"
+        )
+        outcomes = workspace.materialize(resolved, "orders", partition_by="outcome")
+    if errors := outcomes.where("outcome = 'error'").count():
+        logger.warning("Orders with unknown members: %d, listed in %s", errors, workspace.path("orders/outcome=error"))
+    return outcomes.drop("outcome")
 
 
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ running it again, and a finished one adds nothing the second time.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.cleaning import IS_VALID, MEASURES
-from tallyloom.operators.dimensions import DIMENSIONS, Dimension, new_members, resolve_members
+from tallyloom.operators.dimensions import DIMENSIONS, NATURAL_KEYS, Dimension, new_members, resolve_members
 from tallyloom.operators.facts import Grain, describe_facts, lines_to_store
 from tallyloom.operators.ordering import Numbered, number_rows
 from tallyloom.session import run_together
@@ -28,7 +28,7 @@ from tallyloom.tables import FACT_SALES, LOAD_LOG, LOAD_PROBLEMS
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class SourceCounts:
     """What became of one source's lines, where ``valid = inserted + skipped + errors``.
 
@@ -37,16 +37,21 @@ class SourceCounts:
     """
 
     source: str
-    extracted: int
-    valid: int
-    inserted: int
-    skipped: int
-    errors: int
-    unusable: int
+    extracted: int = 0
+    valid: int = 0
+    inserted: int = 0
+    skipped: int = field(init=False)
+    errors: int = 0
+    unusable: int = 0
+
+    def __post_init__(self) -> None:
+        self.skipped = self.valid - self.inserted - self.errors
 
 
 @dataclass(frozen=True)
 class LoadResult:
+    """A finished load. Its facts have the ids that follow ``highest_earlier_fact_id``."""
+
     warehouse: Warehouse
     counts: tuple[SourceCounts, ...]
     highest_earlier_fact_id: int
@@ -143,16 +148,15 @@ def _load(
         lambda: dict(orders.rows.groupBy("arrival.source_no").count().collect()),
         lambda: _add_facts(warehouse, orders, log.loaded_at),
     )
-
-    counts = []
-    for source_no, extract in enumerate(extracts):
-        extracted, valid, errors, unusable = seen.get(source_no, (0, 0, 0, 0))
-        added = inserted.get(source_no, 0)
-        counts.append(SourceCounts(extract.source, extracted, valid, added, valid - added - errors, errors, unusable))
-    return LoadResult(warehouse, tuple(counts), highest_fact_id)
+    counts = tuple(
+        SourceCounts(extract.source, inserted=inserted.get(source_no, 0), **seen.get(source_no, {}))
+        for source_no, extract in enumerate(extracts)
+    )
+    return LoadResult(warehouse, counts, highest_fact_id)
 
 
 def _open(warehouse: Warehouse) -> int:
+    """Make sure that the tables exist, and return the highest fact id."""
     warehouse.create_missing_tables()
     return warehouse.highest_id(FACT_SALES)
 
@@ -166,25 +170,22 @@ def _in_arrival_order(extracts: Sequence[Extract]) -> DataFrame:
     return reduce(DataFrame.unionByName, ordered)
 
 
-def _count_lines(batch: DataFrame, log: _LoadLog) -> dict[int, tuple[int, int, int, int]]:
+def _count_lines(batch: DataFrame, log: _LoadLog) -> dict[int, dict[str, int]]:
     """Per source: lines extracted, valid and in error, and unusable files or records, which are logged."""
-    tallies = batch.groupBy("arrival.source_no").agg(
-        F.expr("count_if(problem IS NULL)"),
-        F.expr(f"count_if({IS_VALID})"),
-        F.expr(f"count_if({IS_VALID} AND order_id IS NULL)"),
-        F.count("problem").alias("unusable"),
+    tally = F.expr(
+        f"""struct(count_if(problem IS NULL) AS extracted, count_if({IS_VALID}) AS valid,
+                   count_if({IS_VALID} AND order_id IS NULL) AS errors, count(problem) AS unusable)"""
     )
-    per_source = tallies.collect()
-    if any(row.unusable for row in per_source):
+    per_source = dict(batch.groupBy("arrival.source_no").agg(tally).collect())
+    if any(counts.unusable for counts in per_source.values()):
         log.problems(batch)
-    return {row.source_no: row[1:] for row in per_source}
+    return {source_no: counts.asDict() for source_no, counts in per_source.items()}
 
 
 def _number_new_orders(
     warehouse: Warehouse, lines: DataFrame, grain: Grain, workspace: Workspace, highest_id: int
 ) -> Numbered:
-    natural_keys = [field for dimension in DIMENSIONS for field in dimension.line_key]
-    needed = lines.select("arrival", "order_id", "source_name", *natural_keys, *MEASURES)
+    needed = lines.select("arrival", "order_id", "source_name", *NATURAL_KEYS, *MEASURES)
     orders = lines_to_store(needed, warehouse.star(), "arrival", grain)
     return number_rows(orders, ["arrival"], workspace, "new_orders", after=highest_id)
 

@@ -7,7 +7,7 @@ trial run: it loads a copy of the warehouse in ``data_dir``, kept under the chec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.dimensions import CUSTOMER, DATE, DIMENSIONS, PRODUCT, REGION, Dimension
+from tallyloom.operators.dimensions import CUSTOMER, DATE, MEMBER_IDS, PRODUCT, REGION, Dimension
 from tallyloom.operators.facts import Grain
 from tallyloom.operators.sales import yearly_regions_with_additions
 from tallyloom.plans.extracts import clean_order_lines
@@ -93,8 +93,7 @@ def load_then_regional_report(spark: SparkSession, data_dir: str, *, warehouse_d
 def first_warehouse_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Build a warehouse from the uploads alone, and return its facts. All ids count from 1 in order of arrival."""
     warehouse = _load_new_warehouse(spark, data_dir, warehouse_dir, Grain.ORDER).warehouse
-    member_ids = [dimension.id_column for dimension in DIMENSIONS]
-    return warehouse.read(FACT_SALES).select("id", "source_order_id", *member_ids, "quantity", "revenue", "profit")
+    return warehouse.read(FACT_SALES).select("id", "source_order_id", *MEMBER_IDS, "quantity", "revenue", "profit")
 
 
 def load_order_line_facts(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

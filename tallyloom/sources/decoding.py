@@ -110,6 +110,8 @@ def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]
     row_no = 0
     for row in elements(parts[link_id], "row"):
         row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
+        if not 0 < row_no < 2**31:
+            raise ValueError(f"no such row: {row_no}")
         for cell in row:
             column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
             if text := _cell_text(cell, strings, date_styles):

@@ -85,9 +85,9 @@ class Workspace(FreshFolder):
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def materialize(self, rows: DataFrame, name: str) -> DataFrame:
+    def materialize(self, rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and read them back: computed once, and safe from the loss of executors."""
-        rows.write.parquet(self.path(name))
+        rows.write.parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, rows: DataFrame, name: str, description: str) -> int:

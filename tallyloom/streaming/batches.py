@@ -46,5 +46,6 @@ def for_each_batch(
 
 
 def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over a file that is moved in with a timestamp a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -38,6 +39,12 @@ def add_file(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
     os.utime(path, (1_700_000_000 + file_no,) * 2)
 
 
+def copy_tables(source: str, target: Path, *tables: Table) -> str:
+    for table in tables:
+        shutil.copytree(table.path(source), table.path(target))
+    return str(target)
+
+
 def stored_rows(folder: Path | str, table: Table) -> list[dict]:
     return pq.read_table(table.path(folder)).to_pylist()
 

@@ -9,9 +9,9 @@ from tallyloom.operators.series import METRICS
 from tallyloom.plans import forecasts, training
 from tallyloom.plans.reports_sql import SALES
 from tallyloom.plans.series_sql import DAILY_SERIES_BY_REQUEST
-from tallyloom.tables import FORECAST_REQUESTS
+from tallyloom.tables import FORECAST_REQUESTS, STAR_TABLES
 from tests import plain_models as plain
-from tests.support import assert_same_rows, query_duckdb, rows_of, stored_rows
+from tests.support import assert_same_rows, copy_tables, query_duckdb, rows_of, stored_rows
 
 
 def days_after(days: pd.DataFrame, count: int = 30) -> list[date]:
@@ -129,8 +129,10 @@ def test_a_single_request_gives_the_forecast_of_its_series(spark, odd_dir, ensem
     assert [row["forecast"] for row in found] == [level] * 7
 
 
-def test_the_whole_flow_can_be_run_twice(spark, odd_dir, tmp_path):
-    first, second = (rows_of(forecasts.extracts_to_forecast(spark, odd_dir, warehouse_dir=tmp_path)) for _ in range(2))
-    assert first
-    assert_same_rows(second, first)
-    assert_same_rows(forecasts.ensemble_forecast(spark, tmp_path), first)
+def test_the_whole_flow_gives_the_same_on_trial_for_real_and_when_repeated(spark, odd_dir, ensemble, tmp_path):
+    on_trial = rows_of(forecasts.extracts_to_forecast(spark, odd_dir))
+    assert max(row["cal_date"] for row in on_trial) > ensemble.cal_date.max()
+    location = copy_tables(odd_dir, tmp_path, *STAR_TABLES)
+    for _ in range(2):
+        assert_same_rows(forecasts.extracts_to_forecast(spark, odd_dir, warehouse_dir=location), on_trial)
+    assert_same_rows(forecasts.ensemble_forecast(spark, location), on_trial)

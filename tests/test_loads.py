@@ -208,3 +208,10 @@ def test_rejected_lines_are_written_with_all_their_cells(spark, odd_dir, tmp_pat
     rejected = extracts.rejected_order_lines(spark, odd_dir, reject_dir=reject_dir)
     originals = ORDER_LINES.read(spark, odd_dir).join(rejected, "row_seq", "left_semi")
     assert_same_rows(spark.read.parquet(reject_dir).drop("reason", "raw_value"), originals)
+
+
+def test_unresolved_orders_are_counted_and_kept_apart(spark, odd_dir, caplog):
+    unresolved = extracts.resolve_fact_keys(spark, odd_dir).where("unresolved IS NOT NULL")
+    count, location = caplog.records[-1].args
+    assert count == unresolved.count()
+    assert_same_rows(spark.read.parquet(location), unresolved)

@@ -55,6 +55,15 @@ def test_series_reach_the_function_whole_and_in_order_across_arrow_batches(spark
     assert_same_rows(result.orderBy("cal_date").drop("cal_date"), expected)
 
 
+def test_a_numerical_failure_in_one_series_does_not_stop_the_others(spark):
+    def invert(values: np.ndarray) -> dict:
+        return {"status": "ok", "inverse": np.linalg.inv(np.diag(values)).diagonal()}
+
+    series = named_series(spark, {"fine": [2, 4], "singular": [0]}).coalesce(1)
+    result = map_series(series, NAMED, invert, {"values": "daily_revenue"}, "status string, inverse double")
+    assert {(row.status, row.inverse) for row in result.collect()} == {("ok", 0.5), ("ok", 0.25), ("failed", None)}
+
+
 def test_fences_clip_outliers_and_swap_beyond_the_cap():
     inputs = np.array([[1, 2, 3, 4, 5, 100], [0.1] * 6, 5e6 + np.arange(6)]).T
     scaler = Scaler.fit(inputs, NAMED.input_cap)
