@@ -53,7 +53,10 @@ def read_csv_files(spark: SparkSession, path: str, workspace: Workspace) -> Data
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Spark reads all files of one scan under one header, so there is a scan per distinct first line."""
+    """Spark reads all files of one scan under one header, so there is a scan per distinct first line.
+
+    One line per file is collected, which is no more than the file listing that Spark holds anyway.
+    """
     first_blocks = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
     lines = first_blocks.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
     files_by_header = defaultdict(list)
