@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are stored."""
+"""Transformations from DataFrames to DataFrames. Those that must store a step are handed a workspace."""

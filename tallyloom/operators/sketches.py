@@ -10,7 +10,8 @@ from tallyloom.operators.dimensions import PRODUCT
 from tallyloom.operators.lookup import Lookup, look_up
 from tallyloom.operators.sales import sales
 from tallyloom.operators.series import SEGMENT, into_slices
-from tallyloom.tables import MONEY_TOTAL, Star
+from tallyloom.storage import Workspace
+from tallyloom.tables import MONEY, MONEY_TOTAL, Star
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_BUCKET_BITS = 14
@@ -18,6 +19,9 @@ HLL_BUCKET_BITS = 14
 QUARTILE_ACCURACY = 10_000
 FENCE_WIDTH = 3
 
+# Below this, an amount with four decimals has at most 15 digits and survives as a double.
+_EXACT_AS_DOUBLE = 1e11
+
 
 def upload_sizes(order_lines: DataFrame) -> DataFrame:
     """Lines and distinct raw orders, products and customers per file, and over all files under a null name."""
@@ -43,28 +47,20 @@ def category_revenues(star: Star) -> DataFrame:
     return joined.where("category IS NOT NULL").select("id", "category", "revenue")
 
 
-def revenue_fences(revenues: DataFrame) -> DataFrame:
-    """Per category, the approximate quartiles of ``category_revenues`` and the outlier fences they imply.
+def outlier_fences(revenues: DataFrame, workspace: Workspace) -> DataFrame:
+    """Per category of ``category_revenues``: approximate quartiles, their fences, and the exact count beyond.
 
-    The sketch holds doubles, so a quartile is a revenue that occurs as long as it has at most 15 digits.
+    The quartiles are stored before they are used, because a sketch may come out differently each time.
     """
-    quartiles = F.percentile_approx("revenue", [0.25, 0.75], QUARTILE_ACCURACY)
-    return (
-        revenues.groupBy("category")
-        .agg(F.count("*").alias("orders"), quartiles[0].alias("q1"), quartiles[1].alias("q3"))
-        .selectExpr(
-            "*",
-            f"cast(q1 - {FENCE_WIDTH} * (q3 - q1) AS {MONEY_TOTAL}) AS lower_fence",
-            f"cast(q3 + {FENCE_WIDTH} * (q3 - q1) AS {MONEY_TOTAL}) AS upper_fence",
-        )
+    sketched = F.percentile_approx(F.col("revenue").cast("double"), [0.25, 0.75], QUARTILE_ACCURACY)
+    estimates = revenues.groupBy("category").agg(
+        F.count("*").alias("orders"), sketched[0].alias("q1"), sketched[1].alias("q3")
+    )
+    fences = _as_revenues(workspace.materialize(estimates, "estimates"), revenues, workspace).selectExpr(
+        "*",
+        f"cast(q1 - {FENCE_WIDTH} * (q3 - q1) AS {MONEY_TOTAL}) AS lower_fence",
+        f"cast(q3 + {FENCE_WIDTH} * (q3 - q1) AS {MONEY_TOTAL}) AS upper_fence",
     )
-
-
-def with_outlier_counts(fences: DataFrame, revenues: DataFrame) -> DataFrame:
-    """Count the revenues beyond the fences exactly.
-
-    ``fences`` is read twice and must be a stored table: a sketch may come out differently each time.
-    """
     bounds = Lookup(fences.select("category", "lower_fence", "upper_fence"), ["category"])
     outliers = (
         look_up(revenues, bounds, how="inner", unique_column="id")
@@ -75,6 +71,16 @@ def with_outlier_counts(fences: DataFrame, revenues: DataFrame) -> DataFrame:
     return fences.join(outliers, "category", "left").fillna(0, "outliers")
 
 
+def _as_revenues(estimates: DataFrame, revenues: DataFrame, workspace: Workspace) -> DataFrame:
+    """Turn the sketch's doubles back into revenues that occur. Only huge amounts need another pass for it."""
+    quartiles = ("q1", "q3")
+    if estimates.where(f"greatest(abs(q1), abs(q3)) >= {_EXACT_AS_DOUBLE}").isEmpty():
+        return estimates.withColumns({name: F.col(name).cast(MONEY) for name in quartiles})
+    candidates = look_up(revenues, Lookup(estimates, ["category"]), how="inner", unique_column="id")
+    originals = (F.expr(f"min(revenue) FILTER (WHERE double(revenue) = {name}) AS {name}") for name in quartiles)
+    return workspace.materialize(candidates.groupBy("category", "orders").agg(*originals), "quartiles")
+
+
 def _sketches(counted: Mapping[str, str]) -> list[Column]:
     # The texts are hashed first because the sketch would pass over an empty one.
     return [

@@ -112,5 +112,4 @@ def approx_category_products(spark: SparkSession, warehouse_dir: str) -> DataFra
 def approx_outlier_fences(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per category, approximate quartiles of order revenue, the fences they imply and the orders beyond."""
     revenues = sketches.category_revenues(read_star(spark, warehouse_dir))
-    fences = Workspace(spark, "fences").materialize(sketches.revenue_fences(revenues), "fences")
-    return sketches.with_outlier_counts(fences, revenues)
+    return sketches.outlier_fences(revenues, Workspace(spark, "fences"))

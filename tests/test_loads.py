@@ -45,10 +45,15 @@ def all_sources(spark, data_dir) -> LoadResult:
 
 
 @pytest.mark.parametrize(
-    ("job", "source"), [(loads.load_bucket_objects, "bucket"), (loads.load_sheet_records, "sheets")]
+    ("job", "sources"),
+    [
+        (loads.load_bucket_objects, ["bucket"]),
+        (loads.load_sheet_records, ["sheets"]),
+        (loads.load_all_sources, ["uploads", "bucket", "sheets"]),
+    ],
 )
-def test_one_source_loads_as_it_would_line_by_line(spark, data_dir, job, source):
-    assert_same_rows(job(spark, data_dir).drop("brand"), plain_loader.expected_load(data_dir, source)[0])
+def test_sources_load_as_they_would_line_by_line(spark, data_dir, job, sources):
+    assert_same_rows(job(spark, data_dir).drop("brand"), plain_loader.expected_load(data_dir, *sources)[0])
 
 
 def test_all_sources_load_as_they_would_one_after_another(all_sources, data_dir):
