@@ -41,7 +41,7 @@ def read_csv_files(spark: SparkSession, path: str, workspace: Workspace) -> Data
     """Headed CSV files as an ``order_lines`` table: oldest file first, each in its own row order.
 
     ``path`` is a file, folder or glob. Files may order their columns differently. A path without any
-    content, or a file without a required column, raises an error before a line is read.
+    content, a file without a required column and a file that would lose lines all raise an error.
     """
     files_by_header = _files_by_header(spark, path)
     if not files_by_header:
@@ -71,12 +71,24 @@ def _scan(spark: SparkSession, header_line: str, files: list[str]) -> DataFrame:
     except UnreadableFile as error:
         raise IncompleteExtract(f"{min(files)} has no readable header: {error}") from error
     fields = field_columns(header, min(files))
-    all_text = ", ".join(f"cell_{n} string" for n in range(len(header)))
-    cells = spark.read.csv(list(map(escape_glob, files)), all_text, header=True, multiLine=True, escape='"')
-    return cells.select(
+    names = [f"cell_{n}" for n in range(len(header))]
+    records = spark.read.csv(
+        [escape_glob(file) for file in files],
+        ", ".join(f"{name} string" for name in (*names, "irregular")),
+        header=True,
+        multiLine=True,
+        escape='"',
+        columnNameOfCorruptRecord="irregular",
+    )
+    # A record may be short. A long one has shifted cells, and an open quote has swallowed the lines after it.
+    is_long = F.isnotnull(names[-1])
+    is_open = F.concat_ws("", *names).contains("\n") & (F.regexp_count("irregular", F.lit('"')) % 2 == 1)
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    failure = F.raise_error(F.concat(file_name, F.lit(" has an unclosed quote or a record longer than its header")))
+    return records.select(
         utc_without_zone("_metadata.file_modification_time").alias("uploaded_at"),
         "_metadata.file_path",
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.when(F.isnotnull("irregular") & (is_long | is_open), failure).otherwise(file_name).alias("file_name"),
         F.monotonically_increasing_id().alias("position"),
         *fields,
     )

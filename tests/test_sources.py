@@ -2,6 +2,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyloom.plans import extracts
 from tallyloom.sources import bucket, uploads
@@ -76,3 +77,17 @@ def test_csv_files_are_read_oldest_first_under_their_own_headers(spark, tmp_path
         (2, "z [old] 100%+.csv", datetime(1970, 1, 1), "B-2", "Acme Stapler", None),
         (3, "a new.csv", datetime(1970, 1, 1, 0, 1), "B-3", awkward_name, "0"),
     ]
+
+
+@pytest.mark.parametrize("damage", [b'A-2,1/5/2026,"never closed', b"A-2" + b",x" * len(HEADERS)])
+def test_a_csv_file_may_have_short_records_but_no_long_or_open_ones(spark, tmp_path, damage):
+    # The damaged records are made up for the test.
+    header, line = extract_file(order_line(0, "A-1")).splitlines()
+    path = tmp_path / "orders.csv"
+    path.write_bytes(b"\n".join([header, b'A-2,1/5/2026,"two\nlines"', b'A-3,1/5/2026,12" Rack', line]))
+    with Workspace(spark, "test") as workspace:
+        assert uploads.read_csv_files(spark, str(path), workspace).count() == 3
+
+    path.write_bytes(b"\n".join([header, line, damage, line, line]))
+    with Workspace(spark, "test") as workspace, pytest.raises(SparkRuntimeException, match="unclosed quote"):
+        uploads.read_csv_files(spark, str(path), workspace)
