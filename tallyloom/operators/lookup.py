@@ -12,6 +12,10 @@ from tallyloom.session import fits_broadcast, shuffle_width
 HOT_KEY_SHARE = 0.001
 SALTS_PER_TASK = 4
 
+# A Bloom filter has at most this many 64-bit words, whatever the number of keys. Up to five million keys, it lets
+# about one other key in a hundred through.
+BLOOM_WORDS = 2**20
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -37,6 +41,19 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def screened_by(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """All rows of ``table`` whose key is wanted, and a few others, found by a scan that shuffles none of them.
+
+    The keys are broadcast as a Bloom filter of bounded size. They must have the same names and types on both sides.
+    """
+    key_hash = f"xxhash64({', '.join(wanted_keys.columns)})"
+    word = F.expr(f"pmod({key_hash}, {BLOOM_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (32, 40, 48, 56)))
+    words = wanted_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(words), passes, "left_semi")
+
+
 def narrowed_to(table: DataFrame, wanted_keys: DataFrame, *, null_matches: bool) -> DataFrame:
     """``table`` without the rows that no wanted key matches, if the keys are few enough to broadcast.
 
