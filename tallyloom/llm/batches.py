@@ -1,17 +1,20 @@
 """Handling Arrow batches inside tasks, with memory that does not depend on the size of a partition."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Texts are worked on in slices of about this many bytes. A text is never cut, so a slice may hold one text more.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_ROWS_PER_BATCH = 10_000
+
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of batches with a ``text`` column that is never null, in slices."""
@@ -20,17 +23,36 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
-    """A column function that hands ``compute`` slices of a text column that is never null."""
+def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """A column function that hands ``compute`` slices of its columns. The first holds texts and is never null."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for start, end in _slice_bounds(texts):
-                yield compute(texts[start:end])
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for start, end in _slice_bounds(columns[0]):
+                yield compute(*(column[start:end] for column in columns))
 
     return F.arrow_udf(over_slices, return_type)
 
 
+def map_groups(
+    rows: DataFrame, key_count: int, compute: Callable[[list[tuple]], Iterable[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """The rows that ``compute`` makes of each group of bounded size. The first ``key_count`` columns are the key.
+
+    Groups share their Arrow batches, which for many tiny groups is far cheaper than a batch each.
+    """
+
+    def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tuples = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        results = (row for _, group in groupby(tuples, lambda row: row[:key_count]) for row in compute(list(group)))
+        for part in batched(results, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*part))), schema=schema)
+
+    keys = rows.columns[:key_count]
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_groups, from_arrow_schema(schema))
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -61,9 +61,9 @@ def covered_length(starts: Column, ends: Column) -> Column:
     return total(let(F.sort_array(ends), gained))
 
 
-def constant_table(values: Sequence[int]) -> Column:
+def constant_table(values: Sequence[float], element_type: str = "int") -> Column:
     """A constant array for lookups. It reaches the JVM as one string, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), "array<int>")
+    return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), f"array<{element_type}>")
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -10,16 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.class_model import score_documents, train_class_model
 from tallyloom.llm.decontamination import find_contamination
-from tallyloom.llm.expressions import text_bytes
+from tallyloom.llm.expressions import text_bytes, whole_text
+from tallyloom.llm.jaccard import near_duplicate_groups
+from tallyloom.llm.page_diff import extract_main_text
 from tallyloom.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from tallyloom.llm.pieces import PieceModel, audit_encoding
 from tallyloom.llm.quality import fit_quality_model, judge_quality
 from tallyloom.llm.secret_samples import labelled_samples
 from tallyloom.llm.secret_scan import PATTERN_KINDS, scan_secrets, train_secret_model
 from tallyloom.llm.sharding import ShardTree, assign_shards
 from tallyloom.llm.spans import listed, of_kinds
+from tallyloom.llm.substrings import remove_repeated_passages
 
 SHARDS = 24
+FOLDS, HELD_OUT_FOLD = 5, 1
 
 # What a stored document takes beyond its text: the id.
 _ID_BYTES = 8
@@ -67,6 +73,19 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(scan_secrets(documents, train_secret_model(labelled_samples(documents))), PATTERN_KINDS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the rest, joined by single spaces."""
+    kept = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    spaced = F.trim(F.regexp_replace(whole_text(), r"\s(?:\s+|(?<! ))", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, its length, and how many lines the page shares with its neighbours."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept."""
     documents = read_table(spark, data_dir, "documents")
@@ -76,12 +95,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, its group of near copies, and the first document with the same text."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
+    audited = audit_encoding(read_table(spark, data_dir, "documents"), PieceModel.from_file(model_path))
+    return audited.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the four base kinds, and a list of all."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     return _span_report(found, [recognizer.kind for recognizer in BASE_RECOGNIZERS])
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model trained on four fifths of them. Rows without an id train it too."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = train_class_model(documents.where(~F.col("held_out")))
+    train_tokens = F.lit(model.token_count).cast("long").alias("train_tokens")
+    return score_documents(documents, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     spans = F.col("spans")
     return found.select(

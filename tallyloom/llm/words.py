@@ -1,6 +1,7 @@
 """Splitting a slice of texts into words, and hashing runs of words, without a Python object per word."""
 
 import string
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,23 @@ class Words:
         parts = texts.to_pylist()
         data = np.frombuffer(b" ".join([b"", *parts, b""]).translate(spelling), np.uint8)
         in_word = data != _SPACE
-        edges = np.append(np.flatnonzero(in_word[1:] != in_word[:-1]) + 1, len(data))
-        encoded = binaries_of(edges, data).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
-
-        self._edges = edges
+        self._data = data
+        self._edges = np.append(np.flatnonzero(in_word[1:] != in_word[:-1]) + 1, len(data))
         self._text_starts = bounds_of([len(part) + 1 for part in parts]) + 1
-        self.bounds = np.searchsorted(edges, self._text_starts) // 2
-        self.vocabulary = encoded.dictionary
-        self.codes = encoded.indices.to_numpy()
+        self.bounds = np.searchsorted(self._edges, self._text_starts) // 2
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        words_and_gaps = binaries_of(self._edges, self._data)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        return self._encoded.dictionary
+
+    @property
+    def codes(self) -> np.ndarray:
+        return self._encoded.indices.to_numpy()
 
     @property
     def counts(self) -> np.ndarray:
