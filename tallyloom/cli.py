@@ -3,9 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import UnionType
-from typing import get_args, get_origin
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -37,8 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=description)
         _, folder, *keywords = inspect.signature(job).parameters.values()
         command.add_argument("folder", metavar=folder.name.upper(), help="a folder of Parquet tables")
-        for keyword in keywords:
-            command.add_argument(f"--{_dashed(keyword.name)}", default=keyword.default, **_parsing(keyword.annotation))
+        for name, annotation, presence in _options(keywords):
+            command.add_argument(f"--{_dashed(name)}", **presence, **_parsing(annotation))
         command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
         command.set_defaults(job=job)
     return parser
@@ -54,6 +54,25 @@ def jobs() -> Iterator[Callable[..., DataFrame]]:
                     yield member
 
 
+def _options(keywords: Sequence[inspect.Parameter]) -> Iterator[tuple[str, object, dict]]:
+    """Each option's name, its type, and what holds if it is left out. Unpacked settings are options one by one."""
+    for keyword in keywords:
+        if keyword.kind is keyword.VAR_KEYWORD:
+            settings = get_type_hints(*get_args(keyword.annotation))
+            yield from ((name, annotation, {"default": argparse.SUPPRESS}) for name, annotation in settings.items())
+        elif keyword.default is keyword.empty:
+            yield keyword.name, keyword.annotation, {"required": True}
+        else:
+            yield keyword.name, keyword.annotation, {"default": keyword.default}
+
+
+class _StorePairs(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes pairs written NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 def _parsing(annotation: object) -> dict:
     """How ``argparse`` reads an option of this type."""
     if isinstance(annotation, UnionType):
@@ -62,6 +81,8 @@ def _parsing(annotation: object) -> dict:
         return {"action": "store_true"}
     if get_origin(annotation) is Sequence:
         return {"type": get_args(annotation)[0], "nargs": "*"}
+    if get_origin(annotation) is Mapping:
+        return {"action": _StorePairs, "nargs": "+", "metavar": "NAME=VALUE"}
     return {"type": annotation}
 
 

@@ -5,6 +5,9 @@ not. The patterns come first because Spark's casts are lenient: they read ``12d`
 numbers, and ``2026`` as a date.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,19 @@ _YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _DATE = rf"^ *+(?:\d\d?+/\d\d?+/{_YEAR}|{_YEAR}-\d\d-\d\d)(?: {_TIME_OF_DAY})? *+\z"
 
+# The fields that a date format may have, named as in Spark's own patterns, and what each accepts.
+_FORMAT_FIELDS = {
+    "yyyy": f"(?<year>{_YEAR})",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "H": r"(?:[01]?\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
+
 
 def parse_text(cell: str) -> Column:
     """The cell unchanged, or null if it is one of ``MISSING_VALUE_WORDS``."""
@@ -30,8 +46,14 @@ def parse_text(cell: str) -> Column:
     return F.expr(f"if({cell} IN (NULL, {words}), NULL, {cell})")
 
 
-def parse_date(cell: str) -> Column:
-    """A real day written ``M/D/YYYY`` or ``YYYY-MM-DD``. A time of day may follow, and is dropped."""
+def parse_date(cell: str, formats: Sequence[str] | None = None) -> Column:
+    """A real day written ``M/d/yyyy`` or ``yyyy-MM-dd``. A time of day may follow, and is dropped.
+
+    Other ``formats``, such as ``d.M.yyyy`` or ``yyyy-MM-ddTHH:mm:ss``, take the place of these. The first that reads
+    the whole cell as a real day and time gives the date.
+    """
+    if formats:
+        return F.coalesce(*(_date_in_format(cell, date_format) for date_format in formats))
     year = f"substring(substring_index({cell}, '/', -1), 1, 4)"
     month_and_day = f"replace(ltrim(substring_index({cell}, '/', 2)), '/', '-')"
     year_first = f"if(instr({cell}, '/') > 0, concat({year}, '-', {month_and_day}), {cell})"
@@ -75,3 +97,13 @@ def parse_whole_number(cell: str) -> Column:
 def finite_or_null(value: Column) -> Column:
     """Null in place of NaN and the infinities. Spark orders NaN above infinity, so one test does."""
     return F.when(F.abs(value) < float("inf"), value)
+
+
+def _date_in_format(cell: str, date_format: str) -> Column:
+    parts = re.findall(r"y+|M+|d+|H+|m+|s+|[^']", date_format)
+    fields = [part for part in parts if part[0] in "yMdHms"]
+    if set(fields) - set(_FORMAT_FIELDS) or sorted(part[0] for part in fields if part[0] in "yMd") != ["M", "d", "y"]:
+        raise ValueError(f"{date_format!r} needs a year, a month and a day, out of {', '.join(_FORMAT_FIELDS)}")
+    pattern = "^ *+" + "".join(_FORMAT_FIELDS.get(part) or re.escape(part) for part in parts) + r" *+\z"
+    year_first = F.regexp_replace(cell, pattern, "${year}-${month}-${day}")
+    return F.when(F.col(cell).rlike(pattern), year_first.try_cast("date"))

@@ -2,11 +2,11 @@
 
 The search follows Hyndman and Khandakar (2008): difference until the KPSS test passes, then step
 through neighbouring ``(p, q)`` while the AIC improves. Candidates are fitted by conditional least
-squares. Only an undifferenced model has a mean.
+squares, anywhere in the stationary and invertible region. Only an undifferenced model has a mean.
 """
 
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,23 +15,29 @@ from tallyloom.models.arima_fallback import FALLBACK_ORDER, fit_fallback
 from tallyloom.models.per_series import map_series
 from tallyloom.models.stationarity import keeps_its_level
 from tallyloom.operators.series import SeriesSpec
-from tallyloom.operators.splits import MIN_TRAINING_ROWS
+from tallyloom.operators.splits import MIN_FITTED_ROWS, MIN_TRAINING_ROWS
 
 MAX_LAG_ORDER = 10
 MAX_DIFFERENCES = 3
 
+# Orders are tried only while there are this many values per coefficient. With fewer, the AIC rewards overfitting.
+MIN_VALUES_PER_TERM = 3
+
+# A fit that still improves after this many steps is reported as unconverged.
+MAX_STEPS = 2000
+
 _FIRST_CANDIDATES = ((0, 0), (1, 0), (0, 1), (2, 2))
-_MAX_STEPS = 60
 _CONVERGED = 1e-6
 
-# Models are kept this far inside the stationary and invertible region. Their memory then fades to
-# 1e-9 within the padding, so filtering through an FFT does not wrap around.
-_MAX_INVERSE_ROOT = 0.99
-_FFT_PADDING = 2048
+# If even a step damped this much brings no gain, the fit has arrived.
+_MAX_DAMPING = 1e10
+
+_RECURSION_BLOCK = 32
+_BLOCK_LAGS = np.subtract.outer(np.arange(_RECURSION_BLOCK, 2 * _RECURSION_BLOCK), np.arange(2 * _RECURSION_BLOCK))
 
 
 def select_orders(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Each series' ``p, d, q`` and ``aic``. Where the search cannot run, ``status`` is ``fallback``."""
+    """Each series' ``p, d, q`` and ``aic``. ``status`` is ``ok``, ``unconverged`` or ``fallback``."""
     arguments, results = {"values": f"double({spec.target})"}, "status string, p int, d int, q int, aic double"
     return map_series(series, spec, _select_order, arguments, results, last_row_only=True).drop("cal_date")
 
@@ -40,7 +46,7 @@ def backtest(split_series: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Predictions from a model chosen and fitted on the training rows alone.
 
     Training rows are predicted one step ahead, and the test rows all from the end of the training.
-    ``status`` is ``ok``, ``fallback`` if the default order had to serve, ``short`` or ``failed``.
+    ``status`` is ``ok``, ``unconverged``, ``fallback`` if the default order had to serve, ``short`` or ``failed``.
     """
     return map_series(
         split_series,
@@ -57,6 +63,7 @@ class _Arma:
     ar: np.ndarray
     ma: np.ndarray
     errors: np.ndarray
+    status: str = "ok"
 
     @property
     def squared_error(self) -> float:
@@ -73,16 +80,16 @@ def _select_order(values: np.ndarray) -> dict:
     if found is None:
         return {"status": "fallback", **FALLBACK_ORDER}
     differences, model = found
-    return {"status": "ok", "p": len(model.ar), "d": differences, "q": len(model.ma), "aic": model.aic}
+    return {"status": model.status, "p": len(model.ar), "d": differences, "q": len(model.ma), "aic": model.aic}
 
 
 def _backtest(values: np.ndarray, is_training: np.ndarray) -> dict:
-    if len(values) < MIN_TRAINING_ROWS:
+    if len(values) < MIN_TRAINING_ROWS or is_training.sum() < MIN_FITTED_ROWS:
         return {"status": "short"}
     known = values[is_training]
     if found := _search(known):
         differences, model = found
-        outcome = {"status": "ok", "p": len(model.ar), "d": differences, "q": len(model.ma)}
+        outcome = {"status": model.status, "p": len(model.ar), "d": differences, "q": len(model.ma)}
         fitted = known - np.concatenate([np.full(differences, np.nan), model.errors])
         prediction = np.concatenate([fitted, _forecast(known, differences, model, len(values) - len(known))])
     else:
@@ -114,7 +121,7 @@ def _stationary_part(values: np.ndarray, differences: int) -> np.ndarray:
 
 def _stepwise(series: np.ndarray) -> _Arma:
     def is_allowed(p: int, q: int) -> bool:
-        return 0 <= p <= MAX_LAG_ORDER and 0 <= q <= MAX_LAG_ORDER and p + q <= len(series) // 3
+        return 0 <= p <= MAX_LAG_ORDER and 0 <= q <= MAX_LAG_ORDER and (p + q) * MIN_VALUES_PER_TERM <= len(series)
 
     fitted: dict[tuple[int, int], _Arma] = {}
     candidates = _FIRST_CANDIDATES
@@ -131,19 +138,21 @@ def _fit(series: np.ndarray, p: int, q: int) -> _Arma:
     if p + q == 0 or not series.any():
         return model
     slopes = _error_slopes(series, model)
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         curvature = slopes @ slopes.T + damping * model.squared_error * np.eye(p + q)
         step = np.linalg.solve(curvature, slopes @ model.errors)
         ar, ma = model.ar + step[:p], model.ma + step[p:]
         stable = _is_stable(-ar) and _is_stable(ma)
         trial = _Arma(ar, ma, _undo_ma(np.convolve(series, [1, *-ar])[: len(series)], ma)) if stable else model
         if trial.squared_error >= model.squared_error:
+            if damping > _MAX_DAMPING:
+                return model
             damping *= 8
             continue
         if trial.squared_error > (1 - _CONVERGED) * model.squared_error:
             return trial
-        model, damping, slopes = trial, damping / 4, _error_slopes(series, trial)
-    return model
+        model, damping, slopes = trial, max(damping / 4, 1 / _MAX_DAMPING), _error_slopes(series, trial)
+    return replace(model, status="unconverged")
 
 
 def _error_slopes(series: np.ndarray, model: _Arma) -> np.ndarray:
@@ -159,16 +168,26 @@ def _error_slopes(series: np.ndarray, model: _Arma) -> np.ndarray:
 
 
 def _undo_ma(values: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """The shocks that the moving average would turn into ``values``, with none before the start."""
+    """The shocks that the moving average would turn into ``values``, with none before the start.
+
+    This is the recursion ``shock[t] = value[t] - ma @ earlier shocks``, solved for a block of steps at a time.
+    """
     if not ma.any():
         return values
-    length = values.shape[-1]
-    size = 1 << (length + _FFT_PADDING - 1).bit_length()
-    return np.fft.irfft(np.fft.rfft(values, size) / np.fft.rfft([1, *ma], size), size)[..., :length]
+    weights = np.concatenate(([1], ma, np.zeros(3 * _RECURSION_BLOCK)))[_BLOCK_LAGS]
+    from_values = np.linalg.inv(weights[:, _RECURSION_BLOCK:]).T
+    from_block_before = weights[:, :_RECURSION_BLOCK].T @ from_values
+
+    *rows, length = values.shape
+    padded = np.concatenate((values, np.zeros((*rows, -length % _RECURSION_BLOCK))), axis=-1)
+    shocks = padded.reshape(*rows, -1, _RECURSION_BLOCK) @ from_values
+    for before, block in pairwise(np.moveaxis(shocks, -2, 0)):
+        block -= before @ from_block_before
+    return shocks.reshape(*rows, -1)[..., :length]
 
 
 def _is_stable(coefficients: np.ndarray) -> bool:
-    return np.abs(np.roots([1, *coefficients])).max(initial=0) < _MAX_INVERSE_ROOT
+    return np.abs(np.roots([1, *coefficients])).max(initial=0) < 1
 
 
 def _forecast(known: np.ndarray, differences: int, model: _Arma, steps: int) -> np.ndarray:

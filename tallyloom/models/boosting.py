@@ -1,10 +1,10 @@
-"""Gradient-boosted regression trees for one series (Friedman, 2001), grown from histograms.
+"""Gradient-boosted regression trees for one series (Friedman, 2001), which try every split.
 
 MLlib fits one model across a cluster, with several jobs per tree. Here there are many small models
 and each fits in a task, so the series are what is spread out.
 """
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -13,67 +13,91 @@ TREES = 100
 LEARNING_RATE = 0.05
 MAX_DEPTH = 5
 MIN_ROWS_TO_SPLIT = 10
-MAX_BINS = 64
 
 # A split that removes less than this share of the squared residuals is only rounding noise.
 _MIN_GAIN_SHARE = 1e-12
 
+_LEAVES = 2**MAX_DEPTH
 
-def boosted_trees(inputs: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Learn ``target`` from as many leading rows of ``inputs``, under squared loss and without chance.
 
-    Returns the predictions for all rows, and each input's share of the error that the splits removed.
+@dataclass(frozen=True)
+class Trees:
+    """One row per tree. Node 1 is the root, and the children of node ``n`` are ``2n`` and ``2n + 1``.
+
+    A row goes right if its ``split_inputs[n]``-th input exceeds ``thresholds[n]``, which is infinite where a node is
+    not split. A prediction is the sum of one leaf of each tree.
     """
-    known = len(target)
-    bins = np.column_stack([np.searchsorted(_bin_edges(column[:known]), column) for column in inputs.T])
-    predictions = np.full(len(inputs), target.mean())
-    gains = np.zeros(inputs.shape[1])
-    for _ in range(TREES):
-        residuals = target - predictions[:known]
-        leaves, tree_gains = _grow_tree(bins, residuals)
-        _, means = _sizes_and_means(leaves[:known], residuals, 2**MAX_DEPTH)
-        predictions += LEARNING_RATE * means[leaves]
+
+    split_inputs: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        rows, trees = np.ogrid[: len(inputs), : len(self.leaves)]
+        nodes = np.ones((len(inputs), len(self.leaves)), np.intp)
+        for _ in range(MAX_DEPTH):
+            nodes = 2 * nodes + (inputs[rows, self.split_inputs[trees, nodes]] > self.thresholds[trees, nodes])
+        return self.leaves[trees, nodes - _LEAVES].sum(axis=1)
+
+
+def fit_trees(inputs: np.ndarray, target: np.ndarray) -> tuple[Trees, np.ndarray]:
+    """Learn ``target`` under squared loss and without chance. Also gives each input's share of the error removed."""
+    columns = np.ascontiguousarray(inputs.T)
+    by_value = np.argsort(columns, axis=1, kind="stable")
+    trees = Trees(np.zeros((TREES, _LEAVES), np.intp), np.full((TREES, _LEAVES), np.inf), np.zeros((TREES, _LEAVES)))
+    residuals, gains = target - target.mean(), np.zeros(len(columns))
+    for split_inputs, thresholds, leaves in zip(trees.split_inputs, trees.thresholds, trees.leaves):
+        reached, tree_gains = _grow_tree(columns, by_value, residuals, split_inputs, thresholds)
+        leaves[:] = LEARNING_RATE * _sizes_and_means(reached, residuals, _LEAVES)[1]
+        residuals = residuals - leaves[reached]
         gains += tree_gains
-    return predictions, gains / gains.sum() if gains.any() else gains
+    trees.leaves[0] += target.mean()
+    return trees, gains / gains.sum() if gains.any() else gains
 
 
-def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """Midpoints between neighbouring distinct values: all of them, or as many as fit, evenly by rank."""
-    distinct = np.unique(values)
-    edges = (distinct[:-1] + distinct[1:]) / 2
-    if len(edges) < MAX_BINS:
-        return edges
-    return edges[np.arange(1, MAX_BINS) * len(edges) // MAX_BINS]
+def boosted_trees(inputs: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``fit_trees`` to as many leading rows as ``target`` has: the predictions for all rows, and the inputs' shares."""
+    trees, shares = fit_trees(inputs[: len(target)], target)
+    return trees.predict(inputs), shares
 
 
-def _grow_tree(bins: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every row's leaf, and the gain per input. All nodes of one depth are split in one step."""
-    known, (row_count, input_count) = len(residuals), bins.shape
-    bin_count = bins.max() + 1
-    cells = bins[:known] + np.arange(input_count) * bin_count
-    min_gain = _MIN_GAIN_SHARE * (residuals @ residuals)
+def _grow_tree(
+    columns: np.ndarray, order: np.ndarray, residuals: np.ndarray, split_inputs: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fill in one tree's splits, and return every row's leaf and the gain per input.
 
-    nodes, gains = np.zeros(row_count, np.intp), np.zeros(input_count)
+    All nodes of one depth are split in one step. For each input, ``order`` lists the rows by node and then by value,
+    so one running sum prices the split after every row.
+    """
+    input_count, row_count = columns.shape
+    rows, input_starts = np.arange(row_count), np.arange(input_count)[:, None] * row_count
+    min_gain = _MIN_GAIN_SHARE * (residuals @ residuals)
+    nodes, gains = np.zeros(row_count, np.uint8), np.zeros(input_count)
     for depth in range(MAX_DEPTH):
-        shape = (2**depth, input_count, bin_count)
-        sizes, means = _sizes_and_means(nodes[:known], residuals, 2**depth)
-        slots = (cells + nodes[:known, None] * (input_count * bin_count)).ravel()
-        left_rows, left_excess = (
-            np.bincount(slots, weights, math.prod(shape)).reshape(shape).cumsum(axis=2).reshape(2**depth, -1)
-            for weights in (None, np.repeat(residuals - means[nodes[:known]], input_count))
-        )
-        # With the left side's excess over the node's mean, a split removes
-        # excess^2 * rows / (left rows * right rows). If a side is empty, there is no excess.
-        gain_per_row = left_excess**2 / np.maximum(left_rows * (sizes[:, None] - left_rows), 1)
-        best, best_gain = gain_per_row.argmax(axis=1), gain_per_row.max(axis=1) * sizes
-
-        splits = (sizes >= MIN_ROWS_TO_SPLIT) & (best_gain > min_gain)
-        if not splits.any():
-            break
-        chosen_input, last_left_bin = np.divmod(best, bin_count)
-        gains += np.bincount(chosen_input, best_gain * splits, input_count)
-        goes_right = bins[np.arange(row_count), chosen_input[nodes]] > last_left_bin[nodes]
-        nodes = 2 * nodes + (goes_right & splits[nodes])
+        if depth:
+            order = order.take(np.argsort(nodes.take(order), axis=1, kind="stable") + input_starts)
+        sizes, means = _sizes_and_means(nodes, residuals, 2**depth)
+        starts, size = sizes.cumsum() - sizes, np.repeat(sizes, sizes)
+        left = rows + 1 - np.repeat(starts, sizes)
+
+        # With the left side's excess over the node's mean, a split removes excess^2 * rows / (left rows * right rows).
+        gain = (residuals - means[nodes]).take(order).cumsum(axis=1) ** 2
+        gain *= size * ((left < size) & (size >= MIN_ROWS_TO_SPLIT)) / np.maximum(left * (size - left), 1)
+        values = columns.take(order + input_starts)
+        gain[:, :-1] *= values[:, :-1] < values[:, 1:]
+
+        best = gain.max(axis=0)
+        if best.max() <= min_gain:
+            return nodes << (MAX_DEPTH - depth), gains
+        for node in np.flatnonzero(sizes >= MIN_ROWS_TO_SPLIT):
+            last = starts[node] + best[starts[node] : starts[node] + sizes[node]].argmax()
+            if best[last] > min_gain:
+                chosen = split_inputs[2**depth + node] = gain[:, last].argmax()
+                below, above = values[chosen, last : last + 2]
+                thresholds[2**depth + node] = middle if (middle := (below + above) / 2) < above else below
+                gains[chosen] += best[last]
+        numbers = 2**depth + nodes
+        nodes = 2 * nodes + (columns[split_inputs[numbers], rows] > thresholds[numbers])
     return nodes, gains
 
 

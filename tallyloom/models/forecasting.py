@@ -11,36 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import currency_text, percent
-from tallyloom.models.regression import BOTH, predict
+from tallyloom.functions.scores import mae, mape
+from tallyloom.models.regression import BOTH, apply_models, predict
+from tallyloom.models.scaling import CAPPED_SERIES, input_vector
 from tallyloom.operators.features import feature_matrix
 from tallyloom.operators.requests import DEFAULT_FORECAST_DAYS
 from tallyloom.operators.series import SeriesSpec
+from tallyloom.operators.splits import with_positions
+from tallyloom.storage import Workspace
 
 BOUND_DEVIATIONS = 3
 
+FAILED_SERIES = "Series whose models could not be fitted"
+
 FORECAST_COLUMNS = ("lower_bound", "upper_bound", "lr_raw", "gb_raw", "lr_forecast", "gb_forecast", "forecast")
 _LINE_NAMES = {"forecast": "ensemble", "gb_forecast": "gradient_boosting", "lr_forecast": "ridge"}
 
 
 def scored_rows(rows: DataFrame, spec: SeriesSpec, models: Sequence[str], *, last_row_only: bool) -> DataFrame:
     """``regression.predict`` for series from ``splits.trainable_rows``, with the moments of their history."""
-    matrix = feature_matrix(rows, spec).selectExpr(
-        "*",
-        f"avg({spec.target}) {spec.over_all_rows} AS hist_mean",
-        f"stddev_samp({spec.target}) {spec.over_all_rows} AS hist_deviation",
-    )
-    keep = ["row_no", "row_count", "hist_mean", "hist_deviation"]
-    return predict(matrix, spec, models, keep=keep, last_row_only=last_row_only)
+    keep = ["row_no", "row_count", "hist_mean", "hist_deviation", "capped"]
+    return predict(_with_moments(rows, spec), spec, models, keep=keep, last_row_only=last_row_only)
 
 
 def levels(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per series, on its last date: its bounds, each model's ``<name>_forecast``, and ``forecast``.
 
-    ``forecast`` is the mean of the models' raw scores, and is clipped only after the averaging.
+    ``forecast`` is the mean of the models' raw scores, and is clipped only after the averaging. It is null
+    if a model failed.
     """
 
     def bounded(score: str) -> str:
-        return f"least(greatest({score}, lower_bound), upper_bound)"
+        return f"if({score} IS NULL, NULL, least(greatest({score}, lower_bound), upper_bound))"
 
     blend = f"({' + '.join(f'{model}_raw' for model in models)}) / {len(models)}"
     return (
@@ -58,9 +60,44 @@ def levels(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     )
 
 
-def forecast_levels(rows: DataFrame, spec: SeriesSpec, models: Sequence[str] = BOTH) -> DataFrame:
-    """Train the models on series from ``splits.trainable_rows``, and give their ``levels``."""
-    return levels(scored_rows(rows, spec, models, last_row_only=True), models)
+def usable_levels(all_levels: DataFrame, spec: SeriesSpec, workspace: Workspace) -> DataFrame:
+    """Store ``levels``, report the series that failed or that the input cap touches, and leave out the failed."""
+    stored = workspace.materialize(all_levels, "levels")
+    concerns = {FAILED_SERIES: "forecast IS NULL", CAPPED_SERIES: "capped"}
+    if not stored.where(" OR ".join(concerns.values())).isEmpty():
+        for description, condition in concerns.items():
+            affected = stored.where(condition).select(*spec.keys)
+            Workspace(workspace.spark, "report").report(affected, "series", description)
+    return stored.where("forecast IS NOT NULL")
+
+
+def forecast_levels(rows: DataFrame, spec: SeriesSpec, workspace: Workspace, models: Sequence[str] = BOTH) -> DataFrame:
+    """Train the models on series from ``splits.trainable_rows``, and give their ``usable_levels``."""
+    return usable_levels(levels(scored_rows(rows, spec, models, last_row_only=True), models), spec, workspace)
+
+
+def stored_model_levels(series: DataFrame, stored_models: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The ``levels`` of the series that have a row of ``regression.fit_models``. Nothing is fitted."""
+    last_rows = _with_moments(with_positions(series, spec), spec).where("row_no = row_count - 1")
+    matched = last_rows.withColumn("inputs", F.expr(input_vector(spec))).join(stored_models, list(spec.keys))
+    return levels(apply_models(matched), BOTH)
+
+
+def errors_against(past_levels: DataFrame, series: DataFrame, spec: SeriesSpec, days: int) -> DataFrame:
+    """How far levels that were forecast at a ``cutoff_date`` lay from the series on the ``days`` that followed.
+
+    Days without a row are not scored. The baseline is the forecast that the historical mean would have been.
+    """
+    forecasts = {"lr": "lr_forecast", "gb": "gb_forecast", "forecast": "forecast", "baseline": "hist_mean"}
+    actuals = series.selectExpr(*spec.keys, "cal_date", f"double({spec.target}) AS actual")
+    compared = over_days_ahead(past_levels.drop("actual"), days).join(actuals, [*spec.keys, "cal_date"], "left")
+    history = ("cutoff_date", F.col("row_count").alias("history_rows"), "hist_mean")
+    return compared.groupBy(*spec.keys, *history, "lr_forecast", "gb_forecast", "forecast").agg(
+        F.count("actual").alias("scored_days"),
+        F.avg("actual").alias("actual_mean"),
+        *(mae(column).alias(f"{name}_mae") for name, column in forecasts.items()),
+        mape("forecast").alias("forecast_mape"),
+    )
 
 
 def over_days_ahead(last_rows: DataFrame, days: int | str = DEFAULT_FORECAST_DAYS) -> DataFrame:
@@ -69,9 +106,10 @@ def over_days_ahead(last_rows: DataFrame, days: int | str = DEFAULT_FORECAST_DAY
     return last_rows.withColumn("cal_date", F.expr(f"explode({dates})"))
 
 
-def ensemble(rows: DataFrame, spec: SeriesSpec, days: int = DEFAULT_FORECAST_DAYS) -> DataFrame:
+def ensemble(rows: DataFrame, spec: SeriesSpec, workspace: Workspace, days: int = DEFAULT_FORECAST_DAYS) -> DataFrame:
     """The blend of ridge and trees, with one row per series and day ahead."""
-    return over_days_ahead(forecast_levels(rows, spec), days).select(*spec.keys, "cal_date", *FORECAST_COLUMNS)
+    daily = over_days_ahead(forecast_levels(rows, spec, workspace), days)
+    return daily.select(*spec.keys, "cal_date", *FORECAST_COLUMNS)
 
 
 def summarize(daily_forecast: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -113,3 +151,12 @@ def beside_history(daily_forecast: DataFrame, series: DataFrame, spec: SeriesSpe
         [*spec.keys, "cal_date"], list(_LINE_NAMES.values()), "line_name", "amount"
     )
     return history.unionByName(lines)
+
+
+def _with_moments(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    return feature_matrix(rows, spec).selectExpr(
+        "*",
+        f"avg({spec.target}) {spec.over_all_rows} AS hist_mean",
+        f"stddev_samp({spec.target}) {spec.over_all_rows} AS hist_deviation",
+        f"max({spec.beyond_cap}) {spec.over_all_rows} AS capped",
+    )

@@ -97,10 +97,12 @@ def _to_arrow(field: pa.Field, outcomes: list[Mapping], lengths: np.ndarray, las
     is_vector = pa.types.is_list(field.type)
     pieces = []
     for outcome, length in zip(outcomes, lengths):
-        value = np.asarray(outcome.get(field.name))
+        value = np.asarray(outcome.get(field.name, np.empty(0) if is_vector else None))
         per_row = np.broadcast_to(value, (length, value.shape[-1]) if is_vector else length)
         pieces.append(per_row[-1:] if last_row_only else per_row)
-    values = np.concatenate(pieces)
-    if is_vector:
-        return pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(field.type)
-    return pa.array(values, field.type, from_pandas=True)
+    values = np.concatenate([piece.ravel() for piece in pieces])
+    if not is_vector:
+        return pa.array(values, field.type, from_pandas=True)
+    widths = np.concatenate([np.full(*piece.shape) for piece in pieces])
+    offsets = np.append(0, widths.cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(widths == 0)).cast(field.type)

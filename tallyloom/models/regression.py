@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.models.boosting import boosted_trees
+from tallyloom.models.boosting import Trees, boosted_trees, fit_trees
 from tallyloom.models.per_series import map_series
 from tallyloom.models.scaling import Scaler, input_vector
 from tallyloom.operators.features import model_inputs
@@ -21,6 +22,18 @@ BOTH = (RIDGE, TREES)
 
 RIDGE_PENALTY = 10.0
 
+# What is stored of a series' two models. The trees' arrays hold one tree after another.
+_MODEL_PARTS = {
+    "mean": "array<double>",
+    "deviation": "array<double>",
+    "intercept": "double",
+    "weights": "array<double>",
+    "tree_count": "int",
+    "split_inputs": "array<int>",
+    "thresholds": "array<double>",
+    "leaves": "array<double>",
+}
+
 
 def predict(
     matrix: DataFrame,
@@ -48,6 +61,38 @@ def predict(
     ).withColumnRenamed(spec.target, "actual")
 
 
+def fit_models(matrix: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Per series, its inputs' means and deviations and both models of ``predict``, as plain columns to be stored."""
+
+    def fit(inputs: np.ndarray, target: np.ndarray, is_training: np.ndarray) -> dict:
+        scaler = Scaler.fit(inputs, spec.input_cap)
+        known = scaler.standardize(scaler.clip(inputs))[is_training], target[is_training]
+        (intercept, weights), (trees, _) = _fit_ridge(*known), fit_trees(*known)
+        parts = {"mean": scaler.mean, "deviation": scaler.deviation, "intercept": intercept, "weights": weights}
+        return parts | {"tree_count": len(trees.leaves)} | {name: part.ravel() for name, part in vars(trees).items()}
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in _MODEL_PARTS.items())
+    models = map_series(matrix, spec, fit, _arguments(spec), schema, keep=["row_count"], last_row_only=True)
+    return models.withColumnsRenamed({"cal_date": "trained_up_to", "row_count": "trained_rows"})
+
+
+def apply_models(rows: DataFrame) -> DataFrame:
+    """Add both raw scores to rows that have their unclipped ``inputs`` and the columns of ``fit_models``."""
+
+    def scores_of(row: dict) -> dict:
+        part = {name: np.asarray(value) for name, value in row.items()}
+        scaled = Scaler(-np.inf, np.inf, part["mean"], part["deviation"]).standardize(part["inputs"][None])
+        trees = Trees(*(part[name].reshape(row["tree_count"], -1) for name in ("split_inputs", "thresholds", "leaves")))
+        return {RIDGE: float(part["intercept"] + scaled[0] @ part["weights"]), TREES: float(trees.predict(scaled)[0])}
+
+    @F.arrow_udf(f"{RIDGE} double, {TREES} double")
+    def score(models: pa.Array) -> pa.Array:
+        return pa.array([scores_of(model.as_py()) for model in models], pa.struct(dict.fromkeys(BOTH, pa.float64())))
+
+    scored = rows.withColumn("scores", score(F.struct("inputs", *_MODEL_PARTS)))
+    return scored.withColumns({f"{model}_raw": F.col("scores")[model] for model in BOTH}).drop("scores", *_MODEL_PARTS)
+
+
 def feature_importance(matrix: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Per series, its inputs ranked by their share of the training error that its trees removed."""
 
@@ -84,8 +129,14 @@ def _fit_and_predict(
 
 
 def _ridge(inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Learn ``target`` from as many leading rows, and predict all. Centring spares the intercept the penalty."""
-    centred = inputs - inputs[: len(target)].mean(axis=0)
-    known, level = centred[: len(target)], target.mean()
-    gram = known.T @ known + RIDGE_PENALTY * np.eye(inputs.shape[1])
-    return level + centred @ np.linalg.solve(gram, known.T @ (target - level))
+    """Learn ``target`` from as many leading rows, and predict all."""
+    intercept, weights = _fit_ridge(inputs[: len(target)], target)
+    return intercept + inputs @ weights
+
+
+def _fit_ridge(inputs: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray]:
+    """The intercept and the weights. Centring spares the intercept the penalty."""
+    centre, level = inputs.mean(axis=0), target.mean()
+    known = inputs - centre
+    weights = np.linalg.solve(known.T @ known + RIDGE_PENALTY * np.eye(len(centre)), known.T @ (target - level))
+    return level - centre @ weights, weights

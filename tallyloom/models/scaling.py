@@ -11,6 +11,7 @@ from tallyloom.models.per_series import map_series
 from tallyloom.operators.features import model_inputs
 from tallyloom.operators.gaps import UNUSABLE_INPUT
 from tallyloom.operators.series import SeriesSpec
+from tallyloom.storage import Workspace
 
 # Values are clipped this many interquartile ranges beyond the quartiles.
 FENCE_WIDTH = 3
@@ -18,6 +19,8 @@ FENCE_WIDTH = 3
 # Below this deviation, relative to its mean, an input is constant but for rounding noise.
 CONSTANT_TOLERANCE = 1e-9
 
+CAPPED_SERIES = "Series with daily values beyond input_cap, which flattens their features"
+
 _SCALER_SCHEMA = "lower array<double>, upper array<double>, mean array<double>, deviation array<double>"
 
 
@@ -58,6 +61,10 @@ def input_vector(spec: SeriesSpec) -> str:
     return f"array({', '.join(model_inputs(spec))})"
 
 
+def report_capped(series: DataFrame, spec: SeriesSpec, workspace: Workspace) -> None:
+    workspace.report(series.where(spec.beyond_cap).select(*spec.keys).distinct(), "capped_series", CAPPED_SERIES)
+
+
 def clip_inputs(matrix: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The feature matrix with every input moved inside its fences. The target is never clipped."""
 

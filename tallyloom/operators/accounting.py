@@ -1,4 +1,4 @@
-"""What a load would do with every uploaded line, in rows and in revenue. Nothing is written."""
+"""What a load did or would do with every line, in rows and in revenue. Nothing is written."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,21 @@ def upload_outcomes(typed_lines: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def file_outcomes(files: DataFrame, extracted_rows: DataFrame, added_facts: DataFrame) -> DataFrame:
+    """Add to each row of a listing of ``files`` its ``status``, its counts of lines, and its ``inserted_revenue``."""
+    seen = extracted_rows.groupBy(F.col("arrival.seq").alias("file_no"), "source_name").agg(
+        F.max(F.substring_index("problem", ":", 1)).alias("status"),
+        F.expr("count_if(problem IS NULL)").alias("extracted"),
+        F.expr(f"count_if({IS_VALID})").alias("valid"),
+        F.expr(f"count_if({IS_VALID} AND order_id IS NULL)").alias("errors"),
+    )
+    stored = added_facts.groupBy("source_name").agg(
+        F.count("*").alias("inserted"), F.sum("revenue").alias("inserted_revenue")
+    )
+    counted = files.join(seen.join(stored, "source_name", "left"), "file_no", "left").fillna(0).fillna("ok", "status")
+    return counted.withColumn("skipped", F.expr("valid - inserted - errors"))
+
+
 def revenue_outcomes(lines: DataFrame, star: Star) -> DataFrame:
     """Lines and revenue per order month and outcome, which together add up to the valid ``lines``.
 

@@ -1,5 +1,7 @@
 """From the text cells of order lines to typed values, and the verdict on each line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,18 +48,25 @@ def derived_unit_price() -> Column:
     return ratio("revenue", "quantity")
 
 
-def type_lines(raw_lines: DataFrame, unit_price: Column | None = None) -> DataFrame:
+def type_lines(
+    raw_lines: DataFrame, unit_price: Column | None = None, date_formats: Sequence[str] | None = None
+) -> DataFrame:
     """Replace the text in ``LINE_FIELDS`` with typed values. No row or other column is dropped.
 
     A cell that cannot be read becomes null. ``unit_price`` is for sources that state a price of their
     own, and sees the date, quantity and revenue already typed.
     """
     typed = raw_lines
+    deciding = {
+        "order_date": parse_date("order_date", date_formats),
+        "quantity": parse_whole_number("quantity"),
+        "revenue": parse_money("revenue"),
+    }
     # Each field that decides validity passes through a one-row generator. Filters on it then stay above
     # the parsing instead of repeating it, and the generated code falls into methods small enough for
     # the JVM to optimise.
-    for field, parse in (("order_date", parse_date), ("quantity", parse_whole_number), ("revenue", parse_money)):
-        typed = typed.withColumn(field, F.explode(F.array(parse(field))))
+    for field, value in deciding.items():
+        typed = typed.withColumn(field, F.explode(F.array(value)))
     return typed.withColumns(
         {field: parse_text(field) for field in DESCRIPTIVE_FIELDS}
         | {

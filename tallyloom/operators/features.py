@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from tallyloom.operators.series import SeriesSpec
 
 # How many rows each family of features looks back.
-LAGS = (7, 14, 30, 60, 90)
 MEAN_WINDOWS = (7, 14, 30, 60)
 EWMA_SPANS = (7, 30)
 DEVIATION_WINDOWS = (7, 30)
 CHANGE_PERIODS = (7, 30)
 
-HISTORY_FEATURES = (
-    *(f"lag_{rows}" for rows in LAGS),
+_WINDOW_FEATURES = (
     *(f"ma_{rows}" for rows in MEAN_WINDOWS),
     *(f"ewma_{span}" for span in EWMA_SPANS),
     *(f"std_{rows}" for rows in DEVIATION_WINDOWS),
@@ -39,13 +37,18 @@ CALENDAR_FEATURES = ("trend", *_FROM_DATE)
 _EWMA_BLOCK = 2048
 
 
+def history_features(spec: SeriesSpec) -> tuple[str, ...]:
+    """The features that look back over the target."""
+    return (*(f"lag_{rows}" for rows in spec.lags), *_WINDOW_FEATURES)
+
+
 def model_inputs(spec: SeriesSpec) -> tuple[str, ...]:
-    """The 24 columns that the models learn from: the other two metrics and the 22 features."""
-    return (*spec.companions, *HISTORY_FEATURES, *CALENDAR_FEATURES)
+    """The columns that the models learn from: the other two metrics and the features, 24 with the usual lags."""
+    return (*spec.companions, *history_features(spec), *CALENDAR_FEATURES)
 
 
 def with_lags(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    return series.selectExpr("*", *(f"lag({spec.target}, {rows}) {spec.over()} AS lag_{rows}" for rows in LAGS))
+    return series.selectExpr("*", *(f"lag({spec.target}, {rows}) {spec.over()} AS lag_{rows}" for rows in spec.lags))
 
 
 def with_moving_averages(series: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -97,7 +100,7 @@ def with_weighted_means(series: DataFrame, spec: SeriesSpec) -> DataFrame:
 
 
 def with_features(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """All 22 features, with nulls where a series has too little history for one."""
+    """All features, with nulls where a series has too little history for one."""
     featured = series
     for family in (
         with_weighted_means,
@@ -108,12 +111,13 @@ def with_features(series: DataFrame, spec: SeriesSpec) -> DataFrame:
         with_calendar,
     ):
         featured = family(featured, spec)
-    return featured.selectExpr(*series.columns, *HISTORY_FEATURES, *CALENDAR_FEATURES)
+    return featured.selectExpr(*series.columns, *history_features(spec), *CALENDAR_FEATURES)
 
 
 def feature_matrix(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """All 22 features with 0 for the missing ones, so that a series' first rows can be trained on too."""
-    return with_features(series, spec).withColumns({name: F.expr(zero_filled(name)) for name in HISTORY_FEATURES})
+    """All features with 0 for the missing ones, so that a series' first rows can be trained on too."""
+    filled = {name: F.expr(zero_filled(name)) for name in history_features(spec)}
+    return with_features(series, spec).withColumns(filled)
 
 
 def zero_filled(feature: str) -> str:
@@ -125,7 +129,7 @@ def known_the_day_before(matrix: DataFrame, spec: SeriesSpec) -> DataFrame:
 
     A plain feature matrix gives the target away, since its means and metrics include the day itself.
     """
-    measured = (*spec.companions, *HISTORY_FEATURES)
+    measured = (*spec.companions, *history_features(spec))
     return matrix.withColumns({name: F.expr(f"lag({name}, 1, 0) {spec.over()}") for name in measured})
 
 

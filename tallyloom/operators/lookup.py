@@ -1,12 +1,12 @@
 """Joins from many rows to a table with one row per key, safe when one key holds most of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import fits_broadcast, shuffle_width
+from tallyloom.session import estimated_bytes, fits_broadcast, shuffle_width
 
 # A key is hot from this share of the rows upwards, so there are at most 1,000 hot keys.
 HOT_KEY_SHARE = 0.001
@@ -44,8 +44,10 @@ def join_on_keys(
 def screened_by(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """All rows of ``table`` whose key is wanted, and a few others, found by a scan that shuffles none of them.
 
-    The keys are broadcast as a Bloom filter of bounded size. They must have the same names and types on both sides.
+    The keys are broadcast as a Bloom filter of bounded size. Null counts as a key.
     """
+    types = dict(table.dtypes)
+    wanted_keys = wanted_keys.select(*(F.col(key).try_cast(types[key]).alias(key) for key in wanted_keys.columns))
     key_hash = f"xxhash64({', '.join(wanted_keys.columns)})"
     word = F.expr(f"pmod({key_hash}, {BLOOM_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (32, 40, 48, 56)))
@@ -55,12 +57,12 @@ def screened_by(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
 
 
 def narrowed_to(table: DataFrame, wanted_keys: DataFrame, *, null_matches: bool) -> DataFrame:
-    """``table`` without the rows that no wanted key matches, if the keys are few enough to broadcast.
+    """``table`` without most of the rows that no wanted key matches, unless the keys are the larger of the two.
 
-    This lets a small batch scan a huge table without shuffling it.
+    This lets a batch scan a huge table without shuffling it. Keys too many to broadcast go as a Bloom filter.
     """
     if not fits_broadcast(wanted_keys):
-        return table
+        return screened_by(table, wanted_keys) if estimated_bytes(wanted_keys) < estimated_bytes(table) else table
     return join_on_keys(table, wanted_keys.distinct(), wanted_keys.columns, "left_semi", null_matches=null_matches)
 
 
@@ -68,8 +70,8 @@ def look_up(rows: DataFrame, *lookups: Lookup, how: str, unique_column: str) ->
     """Join ``rows`` to each lookup in turn, without sending all rows of a hot key to one task.
 
     Nothing is broadcast by force. A table within the session's broadcast limit is joined plainly, and
-    Spark broadcasts it. A larger one is ``narrowed_to`` the wanted keys if those are within the limit.
-    If both sides are large, one pass finds the hot keys and their rows are salted by ``unique_column``.
+    Spark broadcasts it. A larger one is ``narrowed_to`` the wanted keys. If those are beyond the limit
+    too, one pass finds the hot keys and their rows are salted by ``unique_column``.
 
     ``how`` is ``inner``, ``left`` or ``left_anti``.
     """
@@ -80,12 +82,12 @@ def look_up(rows: DataFrame, *lookups: Lookup, how: str, unique_column: str) ->
     joined = rows
     for lookup in lookups:
         table, keys, null_matches = lookup.table, lookup.keys, lookup.null_matches
-        if hot_keys.get(lookup):
-            joined = _salted_join(joined, lookup, hot_keys[lookup], how, unique_column)
-            continue
         if lookup in large:
             table = narrowed_to(table, rows.select(*keys), null_matches=null_matches)
-        joined = join_on_keys(joined, table, keys, how, null_matches=null_matches)
+        if hot_keys.get(lookup):
+            joined = _salted_join(joined, replace(lookup, table=table), hot_keys[lookup], how, unique_column)
+        else:
+            joined = join_on_keys(joined, table, keys, how, null_matches=null_matches)
     return joined
 
 

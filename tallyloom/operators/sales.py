@@ -19,7 +19,7 @@ from tallyloom.functions.money import (
     rounded_percent,
 )
 from tallyloom.operators.dimensions import DATE, PRODUCT, REGION
-from tallyloom.operators.lookup import look_up
+from tallyloom.operators.lookup import Lookup, look_up
 from tallyloom.operators.ordering import with_rank
 from tallyloom.session import fits_broadcast
 from tallyloom.tables import Star
@@ -79,18 +79,14 @@ def totals(star: Star, *by: str, selection: Selection = Selection(), latest: Seq
     """``add_up`` of the sales by any of ``cal_date``, ``cal_year``, ``region_name``, ``product_id``,
     ``category`` and ``profit_status``.
     """
-    products = PRODUCT.attributes(star, "category").table
-    located = look_up(
-        star.facts,
-        DATE.attributes(star, "cal_date", "cal_year"),
-        REGION.attributes(star, "region_name"),
-        how="inner",
-        unique_column="id",
-    ).withColumns({"orders": F.lit(1), "profit_status": profit_status("profit")})
-    located = Selection(selection.regions, selection.years).apply(located)
-    products = Selection(categories=selection.categories).apply(products)
+    located = _located(star, selection).withColumns({"orders": F.lit(1), "profit_status": profit_status("profit")})
+    products = _products(star, selection)
     if "category" not in by:
         products = products.drop("category")
+    if "cal_date" in by and "product_id" not in by:
+        # Nearly every sale is alone in its product and day, so summing before the join would save nothing.
+        with_products = look_up(located, Lookup(products, ["product_id"]), how="inner", unique_column="id")
+        return add_up(with_products, *by, latest=latest)
     if not fits_broadcast(products):
         # The join will shuffle. Summing first leaves a best seller one row per group, like any product.
         known = (column for column in by if column not in products.columns)
@@ -98,6 +94,28 @@ def totals(star: Star, *by: str, selection: Selection = Selection(), latest: Seq
     return add_up(located.join(products, "product_id"), *by, latest=latest)
 
 
+def in_years(star: Star, selection: Selection) -> Star:
+    """The facts of the selection's years or, if it names none, of the latest year in which it has sales.
+
+    They are picked by their date ids, a filter that reaches the scan. The calendar has one member per day, so
+    collecting it costs the same at any volume of sales.
+    """
+    days = dict(star[DATE.table].dropna(subset="cal_year").groupBy("cal_year").agg(F.collect_list("id")).collect())
+
+    def of(years: Sequence[int]) -> Star:
+        date_ids = ", ".join(f"{date_id}L" for year in years for date_id in days.get(year, ()))
+        return star.where(f"date_id IN ({date_ids or 'NULL'})")
+
+    if selection.years is not None:
+        return of(selection.years)
+    products = _products(star, selection).drop("category")
+    for year in sorted(days, reverse=True):
+        sold = _located(candidate := of([year]), selection).select("product_id")
+        if not (sold if fits_broadcast(products) else sold.distinct()).join(products, "product_id").isEmpty():
+            return candidate
+    return of([])
+
+
 def as_kpis(sums: DataFrame, *kept: str) -> DataFrame:
     """Headline figures from ``add_up``. The margin is 0 unless there is positive revenue."""
     return sums.select(
@@ -195,23 +213,30 @@ def overview(star: Star, selection: Selection = Selection()) -> DataFrame:
 
     A selection that names no years covers the latest year in which it has sales.
     """
-    cells = totals(star, "cal_year", "cal_date", "region_name", "category", "profit_status", selection=selection)
+    by = ("cal_date", "region_name", "category", "profit_status")
+    cells = totals(in_years(star, selection), *by, selection=selection)
     labelled = cells.selectExpr(
         "*",
         """stack(5, 'total', 'ALL', 'day', string(cal_date), 'region', region_name,
                     'category', category, 'status', profit_status) AS (section, label)""",
-    )
-    yearly = add_up(labelled.where("label IS NOT NULL"), "cal_year", "section", "label")
-    if selection.years is None:
-        latest_year = F.max("cal_year").over(Window.partitionBy())
-        yearly = yearly.withColumn("latest_year", latest_year).where("cal_year = latest_year")
-
+    ).where("label IS NOT NULL")
     total_of_nothing = cells.sparkSession.sql("SELECT 'total' AS section, 'ALL' AS label")
-    sections = add_up(yearly.unionByName(total_of_nothing, allowMissingColumns=True), "section", "label")
+    sections = add_up(labelled.unionByName(total_of_nothing, allowMissingColumns=True), "section", "label")
     margin = F.when(F.col("section") == "total", _headline_margin()).otherwise(percent("profit", "revenue"))
     return sections.withColumns({"profit_margin": margin, "avg_order_value": _average_order_value()})
 
 
+def _located(star: Star, selection: Selection) -> DataFrame:
+    """The facts with their dates and regions, as far as those are selected."""
+    lookups = DATE.attributes(star, "cal_date", "cal_year"), REGION.attributes(star, "region_name")
+    located = look_up(star.facts, *lookups, how="inner", unique_column="id")
+    return Selection(selection.regions, selection.years).apply(located)
+
+
+def _products(star: Star, selection: Selection) -> DataFrame:
+    return Selection(categories=selection.categories).apply(PRODUCT.attributes(star, "category").table)
+
+
 def _headline_margin() -> Column:
     return F.when(F.col("revenue") > 0, percent("profit", "revenue")).otherwise(0.0)
 

@@ -4,10 +4,12 @@ Days without sales are absent, not zero, and all later offsets count rows. A ser
 most one row per calendar day whatever the volume of sales, which is what lets one task hold it.
 """
 
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from fractions import Fraction
+from typing import Self, TypedDict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import count_sum, money_sum
@@ -21,28 +23,64 @@ METRICS = ("daily_revenue", "daily_quantity", "nr_orders")
 DEFAULT_METRIC = METRICS[0]
 SEGMENT = ("region_name", "category")
 INPUT_CAP = 1e6
+LAGS = (7, 14, 30, 60, 90)
+TEST_SHARE = Fraction(1, 5)
 
 _BYTES_PER_TASK = 256 * 1024
 
 
+class ModelSettings(TypedDict, total=False):
+    """What every job that fits models lets its caller choose. ``SeriesSpec`` has the meanings and the defaults."""
+
+    input_cap: float
+    lags: Sequence[int]
+    test_share: float
+
+
+class SeriesSettings(ModelSettings, total=False):
+    """The same for jobs that model one metric: ``daily_revenue``, ``daily_quantity`` or ``nr_orders``."""
+
+    metric: str
+
+
 @dataclass(frozen=True)
 class SeriesSpec:
     """The columns that tell series apart, the metric to model, and the two that serve as inputs.
 
     Model inputs are clipped to ``input_cap`` either side of zero. Make it infinite for series whose
-    daily values run into the millions, or their features are flattened.
+    daily values run into the millions, or their features are flattened. ``lags`` count rows, and the
+    last ``test_share`` of a series is held out from training.
     """
 
     keys: tuple[str, ...] = SEGMENT
     target: str = DEFAULT_METRIC
     companions: tuple[str, ...] = METRICS[1:]
     input_cap: float = INPUT_CAP
+    lags: tuple[int, ...] = LAGS
+    test_share: Fraction = TEST_SHARE
 
     @classmethod
-    def of(cls, metric: str, keys: tuple[str, ...] = SEGMENT, input_cap: float = INPUT_CAP) -> Self:
+    def of(
+        cls,
+        metric: str = DEFAULT_METRIC,
+        keys: tuple[str, ...] = SEGMENT,
+        input_cap: float = INPUT_CAP,
+        lags: Sequence[int] = LAGS,
+        test_share: float | Fraction = TEST_SHARE,
+    ) -> Self:
         if metric not in METRICS:
             raise ValueError(f"Unknown metric {metric!r}; choose one of {', '.join(METRICS)}")
-        return cls(keys, metric, tuple(other for other in METRICS if other != metric), input_cap)
+        if not (input_cap > 0 and min(lags, default=1) > 0 and 0 < test_share < 1):
+            raise ValueError("The input cap and all lags must be positive, and the test share between 0 and 1")
+        companions = tuple(other for other in METRICS if other != metric)
+        share = Fraction(test_share).limit_denominator()
+        return cls(keys, metric, companions, input_cap, tuple(dict.fromkeys(lags)), share)
+
+    @property
+    def beyond_cap(self) -> str:
+        """SQL for whether a row has a daily value that the input cap cuts off."""
+        sizes = ", ".join(f"abs({metric})" for metric in (self.target, *self.companions))
+        return f"greatest({sizes}) > double('{self.input_cap}')"
 
     def over(self, frame: str = "") -> str:
         """The SQL window clause for one series in date order."""
@@ -73,20 +111,20 @@ def segment_totals(star: Star) -> DataFrame:
         .agg(
             F.sum("revenue").alias("daily_revenue"),
             F.sum("quantity").alias("daily_quantity"),
-            F.count_distinct("source_order_id").alias("nr_orders"),
+            _order_count(star),
         )
     )
 
 
-def merge_segment_totals(stored: DataFrame, new_sales: DataFrame) -> DataFrame:
+def merge_segment_totals(stored: DataFrame, new_sales: Star) -> DataFrame:
     """Add sales to stored totals per date, region and category. ``row_state`` tells what that changed.
 
     Distinct order counts can be added up because a load never stores an order id a second time.
     """
-    additions = new_sales.groupBy("cal_date", *SEGMENT).agg(
+    additions = sales(new_sales).groupBy("cal_date", *SEGMENT).agg(
         F.sum("revenue").alias("daily_revenue"),
         F.sum("quantity").alias("daily_quantity"),
-        F.count_distinct("source_order_id").alias("nr_orders"),
+        _order_count(new_sales),
         F.lit("added").alias("row_state"),
     )
     return (
@@ -123,9 +161,10 @@ def product_series(star: Star) -> DataFrame:
     return daily_metrics(totals(star, "product_id", "cal_date"), "product_id")
 
 
-def with_chosen_metric(series: DataFrame, keys: tuple[str, ...] = SEGMENT) -> tuple[DataFrame, SeriesSpec]:
+def with_chosen_metric(series: DataFrame, settings: SeriesSpec) -> tuple[DataFrame, SeriesSpec]:
     """Make the metric that each row's ``metric_name`` names its target, so that one job models any mix."""
-    spec = SeriesSpec((*keys, "metric_name"), "metric_value", ("companion_1", "companion_2"))
+    keys = (*settings.keys, "metric_name")
+    spec = replace(settings, keys=keys, target="metric_value", companions=("companion_1", "companion_2"))
     lineups = {metric: (metric, *SeriesSpec.of(metric).companions) for metric in METRICS}
     chosen = []
     for n, column in enumerate((spec.target, *spec.companions)):
@@ -145,3 +184,9 @@ def daily_metrics(sums: DataFrame, *keys: str) -> DataFrame:
             count_sum("orders").alias("nr_orders"),
         )
     )
+
+
+def _order_count(star: Star) -> Column:
+    """A distinct count shuffles every order id, so it is kept for warehouses in which ids repeat."""
+    count = F.count if star.one_fact_per_order else F.count_distinct
+    return count("source_order_id").alias("nr_orders")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyloom.operators.series import SeriesSpec
 
 MIN_TRAINING_ROWS = 10
-TEST_SHARE = Fraction(1, 5)
 FOLDS = 3
 
+# However large the test share, this many rows must be left to learn from.
+MIN_FITTED_ROWS = 5
+
 
 def with_positions(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Add ``row_no``, counted from 0 in date order, and the series' ``row_count``."""
@@ -19,15 +21,15 @@ def with_positions(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
-def chronological_split(series: DataFrame, spec: SeriesSpec, test_share: Fraction = TEST_SHARE) -> DataFrame:
-    """Add positions, and a ``split_name`` that is ``test`` for the last ``test_share`` and else ``train``."""
-    split_name = F.expr(f"if(row_no < {_training_size(test_share)}, 'train', 'test')")
+def chronological_split(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Add positions, and a ``split_name`` that is ``test`` for the spec's last share and else ``train``."""
+    split_name = F.expr(f"if(row_no < {_training_size(spec.test_share)}, 'train', 'test')")
     return with_positions(series, spec).withColumn("split_name", split_name)
 
 
 def trainable_rows(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The ``chronological_split`` of the series that are long enough to train on."""
-    return chronological_split(series, spec).where(f"row_count >= {MIN_TRAINING_ROWS}")
+    return chronological_split(series, spec).where(_is_trainable(spec))
 
 
 def series_sizes(series: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -37,10 +39,10 @@ def series_sizes(series: DataFrame, spec: SeriesSpec) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .selectExpr(
             *spec.keys,
-            f"if(row_count < {MIN_TRAINING_ROWS}, 'short', 'ok') AS status",
+            f"if({_is_trainable(spec)}, 'ok', 'short') AS status",
             "row_count AS dataset_size",
-            f"{_training_size(TEST_SHARE)} AS train_size",
-            f"row_count - {_training_size(TEST_SHARE)} AS test_size",
+            f"{_training_size(spec.test_share)} AS train_size",
+            f"row_count - {_training_size(spec.test_share)} AS test_size",
         )
     )
 
@@ -65,6 +67,10 @@ def expanding_folds(positioned: DataFrame, folds: int = FOLDS, *, keep_holdout:
     return repeated.withColumn("split_name", F.expr(split_name))
 
 
+def _is_trainable(spec: SeriesSpec) -> str:
+    return f"row_count >= {MIN_TRAINING_ROWS} AND {_training_size(spec.test_share)} >= {MIN_FITTED_ROWS}"
+
+
 def _training_size(test_share: Fraction) -> str:
     """SQL for how many of ``row_count`` rows train, in whole numbers so that no rounding can lose one."""
     train_share = 1 - test_share

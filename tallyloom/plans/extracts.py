@@ -59,7 +59,8 @@ def rejected_order_lines(spark: SparkSession, data_dir: str, *, reject_dir: str
 
 def extract_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand that each uploaded product which the warehouse lacks would be given."""
-    unknown = new_members(PRODUCT, clean_order_lines(spark, data_dir), DIM_PRODUCT.read(spark, data_dir), "row_seq")
+    stored = Warehouse(spark, data_dir).read(DIM_PRODUCT)
+    unknown = new_members(PRODUCT, clean_order_lines(spark, data_dir), stored, "row_seq")
     return unknown.select("product_name", "brand")
 
 

@@ -1,79 +1,94 @@
-"""Forecasts from the warehouse at a location. Series too short to train on are left out."""
+"""Forecasts from the warehouse at a location. The jobs take the settings that ``SeriesSpec`` describes.
+
+Series that are too short to train on, or whose fit breaks down, are left out and reported.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime, timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models import evaluation, forecasting
-from tallyloom.models.regression import BOTH, RIDGE
+from tallyloom.models.regression import BOTH, RIDGE, fit_models
+from tallyloom.models.scaling import report_capped
 from tallyloom.operators import requests
 from tallyloom.operators.requests import DEFAULT_FORECAST_DAYS
 from tallyloom.operators.series import (
     DEFAULT_METRIC,
-    INPUT_CAP,
     METRICS,
     SEGMENT,
+    ModelSettings,
+    SeriesSettings,
     SeriesSpec,
+    all_slices,
     distribute,
     product_series,
     with_chosen_metric,
 )
-from tallyloom.operators.splits import trainable_rows
+from tallyloom.operators.splits import series_sizes, trainable_rows
 from tallyloom.plans.loads import load_sources, target_warehouse
-from tallyloom.plans.training import TrainingData
+from tallyloom.plans.training import SHORT_SERIES, TrainingData
 from tallyloom.sources.warehouse import read_star
 from tallyloom.storage import Workspace, write_table
 from tallyloom.tables import FORECAST_REQUESTS, Star
 
+# By default, forecasts are replayed from this many days before the latest day with sales.
+REPLAY_DAYS_BACK = (30, 60, 90)
+
 
 def ensemble_forecast(
-    spark: SparkSession,
-    warehouse_dir: str,
-    *,
-    metric: str = DEFAULT_METRIC,
-    days: int = DEFAULT_FORECAST_DAYS,
-    input_cap: float = INPUT_CAP,
+    spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS, **settings: Unpack[SeriesSettings]
 ) -> DataFrame:
     """The equal blend of boosted trees and ridge for every series and each day ahead."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric, input_cap)
-    return forecasting.ensemble(data.rows, data.spec, days)
+    data = TrainingData(read_star(spark, warehouse_dir), **settings)
+    return forecasting.ensemble(data.rows, data.spec, data.workspace, days)
 
 
-def ridge_forecast(spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS) -> DataFrame:
+def ridge_forecast(
+    spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS, **settings: Unpack[ModelSettings]
+) -> DataFrame:
     """The ridge forecast of all three metrics for every series and each day ahead."""
-    series = TrainingData(read_star(spark, warehouse_dir)).series
-    each_metric, spec = with_chosen_metric(series.withColumn("metric_name", F.explode(F.lit(list(METRICS)))))
-    levels = forecasting.forecast_levels(trainable_rows(distribute(each_metric, spec), spec), spec, [RIDGE])
-    daily = forecasting.over_days_ahead(levels, days)
+    data = TrainingData(read_star(spark, warehouse_dir), **settings)
+    rows, spec = data.rows_per_metric(METRICS, data.spec)
+    daily = forecasting.over_days_ahead(forecasting.forecast_levels(rows, spec, data.workspace, [RIDGE]), days)
     return daily.select(*spec.keys, "cal_date", "lower_bound", "upper_bound", "lr_raw", "lr_forecast")
 
 
 def forecast_summary(
-    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, days: int = DEFAULT_FORECAST_DAYS
+    spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS, **settings: Unpack[SeriesSettings]
 ) -> DataFrame:
     """Each series' ``ensemble_forecast`` in one row, compared with its historical average."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
-    daily = forecasting.over_days_ahead(forecasting.forecast_levels(data.rows, data.spec), days)
+    data = TrainingData(read_star(spark, warehouse_dir), **settings)
+    daily = forecasting.over_days_ahead(forecasting.forecast_levels(data.rows, data.spec, data.workspace), days)
     return forecasting.summarize(daily, data.spec)
 
 
-def forecast_table(spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS) -> DataFrame:
+def forecast_table(
+    spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS, **settings: Unpack[ModelSettings]
+) -> DataFrame:
     """The ``ensemble_forecast`` of revenue as display text, for export."""
-    return forecasting.as_export_text(ensemble_forecast(spark, warehouse_dir, days=days), SeriesSpec())
+    return forecasting.as_export_text(ensemble_forecast(spark, warehouse_dir, days=days, **settings), SeriesSpec())
 
 
 def history_with_forecast(
-    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, days: int = DEFAULT_FORECAST_DAYS
+    spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS, **settings: Unpack[SeriesSettings]
 ) -> DataFrame:
     """Each series' history, continued by the three lines of its ``ensemble_forecast``."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
-    return forecasting.beside_history(forecasting.ensemble(data.rows, data.spec, days), data.series, data.spec)
+    data = TrainingData(read_star(spark, warehouse_dir), **settings)
+    daily = forecasting.ensemble(data.rows, data.spec, data.workspace, days)
+    return forecasting.beside_history(daily, data.series, data.spec)
 
 
-def product_demand_forecast(spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS) -> DataFrame:
+def product_demand_forecast(
+    spark: SparkSession, warehouse_dir: str, *, days: int = DEFAULT_FORECAST_DAYS, **settings: Unpack[ModelSettings]
+) -> DataFrame:
     """One ridge model per product, and the quantity it expects on a selling day in the days ahead."""
-    spec = SeriesSpec.of("daily_quantity", keys=("product_id",))
+    spec = SeriesSpec.of("daily_quantity", keys=("product_id",), **settings)
     rows = trainable_rows(distribute(product_series(read_star(spark, warehouse_dir)), spec), spec)
-    return forecasting.forecast_levels(rows, spec, [RIDGE]).select(
+    return forecasting.forecast_levels(rows, spec, Workspace(spark, "demand"), [RIDGE]).select(
         "product_id",
         F.col("row_count").alias("history_days"),
         F.date_add("cal_date", 1).alias("first_date"),
@@ -84,11 +99,87 @@ def product_demand_forecast(spark: SparkSession, warehouse_dir: str, *, days: in
     )
 
 
-def extracts_to_forecast(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def extracts_to_forecast(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, **settings: Unpack[SeriesSettings]
+) -> DataFrame:
     """Load all three sources, then give the ``ensemble_forecast`` of the written warehouse. Safe to rerun."""
     loaded = load_sources(target_warehouse(spark, data_dir, warehouse_dir), data_dir)
-    data = TrainingData(loaded.warehouse.star())
-    return forecasting.ensemble(data.rows, data.spec)
+    return ensemble_forecast(spark, loaded.warehouse.location, **settings)
+
+
+def forecast_accuracy_report(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    cutoff_dates: Sequence[str] | None = None,
+    days: int = DEFAULT_FORECAST_DAYS,
+    **settings: Unpack[SeriesSettings],
+) -> DataFrame:
+    """Replay the ``ensemble_forecast`` from earlier dates, and measure it against the sales that followed.
+
+    Each of ``cutoff_dates`` (``YYYY-MM-DD``) sees only the days up to itself. By default they lie 30, 60 and 90 days
+    before the latest day with sales. The errors of the historical mean stand beside the models' as a baseline.
+    """
+    spec, workspace = SeriesSpec.of(**settings), Workspace(spark, "replay")
+    series = workspace.materialize(all_slices(read_star(spark, warehouse_dir)), "daily_series")
+    if cutoff_dates is None:
+        latest = series.agg(F.max("cal_date")).first()[0]
+        cutoffs = [latest - timedelta(back) for back in REPLAY_DAYS_BACK] if latest else []
+    else:
+        cutoffs = sorted(set(map(date.fromisoformat, cutoff_dates)))
+
+    each_cutoff = F.explode(F.lit(list(map(str, cutoffs))).cast("array<date>"))
+    histories = series.withColumn("cutoff_date", each_cutoff).where("cal_date <= cutoff_date")
+    by_cutoff = replace(spec, keys=(*spec.keys, "cutoff_date"))
+    workspace.report(series_sizes(histories, by_cutoff).where("status = 'short'"), "short_series", SHORT_SERIES)
+    rows = trainable_rows(distribute(histories, by_cutoff), by_cutoff)
+    return forecasting.errors_against(forecasting.forecast_levels(rows, by_cutoff, workspace), series, spec, days)
+
+
+def train_models(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    models_dir: str,
+    as_of: str | None = None,
+    **settings: Unpack[SeriesSettings],
+) -> DataFrame:
+    """Store every series' scaling and both models as Parquet in the new folder ``models_dir``, and list the series.
+
+    With ``as_of``, a UTC date or time, facts that were loaded at that time or later are left out.
+    """
+    star = read_star(spark, warehouse_dir)
+    if as_of is not None:
+        star = star.where(f"created_at IS NULL OR created_at < timestamp_ntz'{datetime.fromisoformat(as_of)}'")
+    data = TrainingData(star, **settings)
+    report_capped(data.series, data.spec, data.workspace)
+    features = {"metric": F.lit(data.spec.target), "lags": F.lit(list(data.spec.lags)).cast("array<int>")}
+    models = write_table(fit_models(data.matrix(), data.spec).withColumns(features), models_dir)
+    data.workspace.report(models.where("weights IS NULL").select(*SEGMENT), "failed_series", forecasting.FAILED_SERIES)
+    return models.where("weights IS NOT NULL").select(*SEGMENT, "metric", "trained_up_to", "trained_rows")
+
+
+def forecast_with_models(
+    spark: SparkSession, warehouse_dir: str, *, models_dir: str, days: int = DEFAULT_FORECAST_DAYS
+) -> DataFrame:
+    """Forecast from the present facts with the models that ``train_models`` stored. Series without one are reported."""
+    models, workspace = spark.read.parquet(models_dir).where("weights IS NOT NULL"), Workspace(spark, "scoring")
+    trained_with = models.select("metric", "lags").first()
+    spec = SeriesSpec.of(**trained_with.asDict()) if trained_with else SeriesSpec()
+    series = workspace.materialize(all_slices(read_star(spark, warehouse_dir)), "daily_series")
+    unknown = series.select(*SEGMENT).distinct().join(models, list(SEGMENT), "left_anti")
+    workspace.report(unknown, "unknown_series", "Series without a stored model")
+    daily = forecasting.over_days_ahead(forecasting.stored_model_levels(series, models, spec), days)
+    return daily.select(*SEGMENT, "cal_date", "trained_rows", *forecasting.FORECAST_COLUMNS)
+
+
+def forecast_from_saved_models(
+    spark: SparkSession, warehouse_dir: str, *, as_of: str = "2025-07-01", **settings: Unpack[SeriesSettings]
+) -> DataFrame:
+    """What models that were trained and stored at the time ``as_of`` forecast from the present facts."""
+    models_dir = Workspace(spark, "models").location
+    train_models(spark, warehouse_dir, models_dir=models_dir, as_of=as_of, **settings)
+    return forecast_with_models(spark, warehouse_dir, models_dir=models_dir)
 
 
 def forecast_request_status(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -98,9 +189,12 @@ def forecast_request_status(spark: SparkSession, warehouse_dir: str) -> DataFram
     return judged.select(*FORECAST_REQUESTS.columns, "history_days", "status")
 
 
-def sales_forecast_report(spark: SparkSession, warehouse_dir: str, *, scores_dir: str | None = None) -> DataFrame:
+def sales_forecast_report(
+    spark: SparkSession, warehouse_dir: str, *, scores_dir: str | None = None, **settings: Unpack[ModelSettings]
+) -> DataFrame:
     """The forecast that each row of the folder's ``forecast_requests`` table asks for."""
-    return serve_requests(read_star(spark, warehouse_dir), FORECAST_REQUESTS.read(spark, warehouse_dir), scores_dir)
+    wanted = FORECAST_REQUESTS.read(spark, warehouse_dir)
+    return serve_requests(read_star(spark, warehouse_dir), wanted, scores_dir, **settings)
 
 
 def single_forecast(
@@ -111,13 +205,16 @@ def single_forecast(
     region: str | None = None,
     category: str | None = None,
     days: int = DEFAULT_FORECAST_DAYS,
+    **settings: Unpack[ModelSettings],
 ) -> DataFrame:
     """The forecast of one metric for one slice. No region or category means all of them."""
     request = spark.createDataFrame([(1, metric, region, category, days)], FORECAST_REQUESTS.schema)
-    return serve_requests(read_star(spark, warehouse_dir), request)
+    return serve_requests(read_star(spark, warehouse_dir), request, **settings)
 
 
-def serve_requests(star: Star, forecast_requests: DataFrame, scores_dir: str | None = None) -> DataFrame:
+def serve_requests(
+    star: Star, forecast_requests: DataFrame, scores_dir: str | None = None, **settings: Unpack[ModelSettings]
+) -> DataFrame:
     """Forecast each request's metric over its days. Requests for the same series share one training.
 
     Invalid requests, and those with too little history, are reported and give no rows. Both models'
@@ -129,13 +226,14 @@ def serve_requests(star: Star, forecast_requests: DataFrame, scores_dir: str | N
     workspace.report(judged.where("status != 'ok'"), "refused", "Forecast requests that cannot be served")
     accepted = judged.where("status = 'ok'")
 
-    wanted, spec = with_chosen_metric(series.join(accepted.select(*SEGMENT, "metric_name").distinct(), list(SEGMENT)))
+    asked_for = series.join(accepted.select(*SEGMENT, "metric_name").distinct(), list(SEGMENT))
+    wanted, spec = with_chosen_metric(asked_for, SeriesSpec.of(**settings))
     rows = trainable_rows(distribute(wanted, spec), spec)
     scored = workspace.materialize(forecasting.scored_rows(rows, spec, BOTH, last_row_only=False), "predictions")
     write_table(evaluation.holdout_scores(scored, spec), scores_dir or workspace.path("scores"))
 
-    levels = forecasting.levels(scored, BOTH).join(accepted, list(spec.keys))
-    return forecasting.over_days_ahead(levels, "forecast_days").select(
+    levels = forecasting.usable_levels(forecasting.levels(scored, BOTH), spec, workspace)
+    return forecasting.over_days_ahead(levels.join(accepted, list(spec.keys)), "forecast_days").select(
         "request_id",
         "cal_date",
         "metric_name",

@@ -1,12 +1,12 @@
 """The load itself: extracts in, new members and facts out.
 
 Parquet has no transactions, so the load is made safe to repeat instead. Members are stored before
-facts, and each step adds only what the warehouse lacks. A load that stops anywhere is finished by
-running it again, and a finished one adds nothing the second time.
+facts, only finished files enter a table, and each step adds only what the warehouse lacks. A load that
+is killed anywhere is finished by running it again, and a finished one adds nothing the second time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -23,7 +23,7 @@ from tallyloom.session import run_together
 from tallyloom.sources.extract import Extract
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.storage import Workspace
-from tallyloom.tables import FACT_SALES, LOAD_LOG, LOAD_PROBLEMS
+from tallyloom.tables import FACT_SALES, LOAD_LOG, LOAD_PROBLEMS, Star
 
 logger = logging.getLogger(__name__)
 
@@ -55,28 +55,40 @@ class LoadResult:
     warehouse: Warehouse
     counts: tuple[SourceCounts, ...]
     highest_earlier_fact_id: int
+    loaded_at: str
 
-    def added_facts(self) -> DataFrame:
-        """The facts that the load added, read back from the warehouse with their members' attributes."""
+    def additions(self) -> Star:
+        """The warehouse with only those facts that the load added."""
         first_id = self.highest_earlier_fact_id + 1
         last_id = self.highest_earlier_fact_id + sum(counts.inserted for counts in self.counts)
-        star = self.warehouse.star()
-        return describe_facts(star.facts.where(F.col("id").between(first_id, last_id)), star)
+        return self.warehouse.star().where(F.col("id").between(first_id, last_id))
+
+    def added_facts(self) -> DataFrame:
+        """The facts that the load added, read back from the warehouse with their members' attributes."""
+        star = self.additions()
+        return describe_facts(star.facts, star)
 
 
 def load(
-    warehouse: Warehouse, *extracts: Extract, grain: Grain = Grain.ORDER, load_name: str = "batch"
+    warehouse: Warehouse,
+    *extracts: Extract,
+    grain: Grain = Grain.ORDER,
+    load_name: str = "batch",
+    account: Callable[[DataFrame, LoadResult], None] | None = None,
 ) -> LoadResult:
     """Add the extracts' unknown members and orders to the warehouse, creating its tables if need be.
 
     The outcome is that of loading the extracts one after another: an earlier one owns the order ids and
     members that it shares with a later one. Ids count up without gaps in order of arrival. The counts,
     or the failure, are appended to the ``load_log`` table under ``load_name``; a failure is raised too.
+    Once the facts are stored, ``account`` is given the extracts' rows, which it can read without decoding them again.
     """
     log = _LoadLog(warehouse, load_name, loaded_at=f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}")
     try:
         with Workspace(warehouse.spark, "load") as workspace:
-            result = _load(warehouse, extracts, grain, workspace, log)
+            batch, result = _load(warehouse, extracts, grain, workspace, log)
+            if account:
+                account(batch, result)
     except Exception as failure:
         log.failed(failure)
         raise
@@ -130,11 +142,11 @@ class _LoadLog:
 
 def _load(
     warehouse: Warehouse, extracts: Sequence[Extract], grain: Grain, workspace: Workspace, log: _LoadLog
-) -> LoadResult:
+) -> tuple[DataFrame, LoadResult]:
     spark = warehouse.spark
     # The sources are decoded and parsed once. Every later step scans just the columns it needs.
     batch, highest_fact_id = run_together(
-        spark, lambda: workspace.materialize(_in_arrival_order(extracts), "lines"), lambda: _open(warehouse)
+        spark, lambda: workspace.materialize(_in_arrival_order(extracts), "lines"), lambda: _open(warehouse, grain)
     )
     lines = batch.where(IS_VALID)
     orders, seen, *_ = run_together(
@@ -152,11 +164,13 @@ def _load(
         SourceCounts(extract.source, inserted=inserted.get(source_no, 0), **seen.get(source_no, {}))
         for source_no, extract in enumerate(extracts)
     )
-    return LoadResult(warehouse, counts, highest_fact_id)
+    return batch, LoadResult(warehouse, counts, highest_fact_id, log.loaded_at)
 
 
-def _open(warehouse: Warehouse) -> int:
-    """Make sure that the tables exist, and return the highest fact id."""
+def _open(warehouse: Warehouse, grain: Grain) -> int:
+    """Make sure that the tables exist and that their grain is on record, and return the highest fact id."""
+    if grain is not Grain.ORDER:
+        warehouse.allow_several_facts_per_order()
     warehouse.create_missing_tables()
     return warehouse.highest_id(FACT_SALES)
 

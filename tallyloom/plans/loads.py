@@ -1,69 +1,132 @@
 """Loading the extracts in a folder of tables into a warehouse.
 
 With ``warehouse_dir``, a job loads the warehouse at that location in place. Without it, the job is a
-trial run: it loads a copy of the warehouse in ``data_dir``, kept under the checkpoint root.
+trial run: it loads a copy of the warehouse in ``data_dir``, kept under the checkpoint root. A source with
+other ``headers`` or ``date_formats`` than the usual ones names them as in ``sources.extract.Layout``.
 """
 
+from collections.abc import Sequence
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.accounting import file_outcomes
 from tallyloom.operators.dimensions import CUSTOMER, DATE, MEMBER_IDS, PRODUCT, REGION, Dimension
 from tallyloom.operators.facts import Grain
 from tallyloom.operators.sales import yearly_regions_with_additions
 from tallyloom.plans.extracts import clean_order_lines
 from tallyloom.plans.loader import LoadResult, add_members, load
 from tallyloom.sources import bucket, sheets, uploads
+from tallyloom.sources.extract import USUAL_LAYOUT, Extract, Layout, LayoutSettings
+from tallyloom.sources.files import StoredFile, list_files, listing
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.storage import Workspace
-from tallyloom.tables import BUCKET_OBJECTS, FACT_SALES, ORDER_LINES, SHEET_RECORDS
+from tallyloom.tables import BUCKET_OBJECTS, FACT_SALES, LOAD_FILES, ORDER_LINES, SHEET_RECORDS
 
 
 def target_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     return Warehouse(spark, warehouse_dir) if warehouse_dir else Warehouse.trial(spark, copy_of=data_dir)
 
 
-def load_csv_files(warehouse: Warehouse, path: str) -> LoadResult:
-    """Load headed CSV files of any size. A missing path or required column fails the whole run."""
+def load_csv_files(warehouse: Warehouse, path: str, layout: Layout = USUAL_LAYOUT) -> LoadResult:
+    """Load headed CSV files of any size. An empty one is reported; any other fault in one fails the whole run."""
     with Workspace(warehouse.spark, "uploads") as workspace:
-        return load(warehouse, uploads.extract(uploads.read_csv_files(warehouse.spark, path, workspace)))
+        return load(warehouse, uploads.extract_files(list_files(warehouse.spark, path), workspace, layout))
+
+
+def load_bucket_folder(warehouse: Warehouse, address: str, layout: Layout = USUAL_LAYOUT) -> LoadResult:
+    """``load_files`` for all that lies under a folder or object store address."""
+    return load_files(warehouse, list_files(warehouse.spark, address), layout)
+
 
+def load_files(
+    warehouse: Warehouse, files: Sequence[StoredFile], layout: Layout = USUAL_LAYOUT, load_name: str = "batch"
+) -> LoadResult:
+    """Load CSV files and workbooks, passing over unusable ones. Each gets a row in the ``load_files`` table."""
 
-def load_bucket_folder(warehouse: Warehouse, address: str) -> LoadResult:
-    """Load the CSV files and workbooks under a folder or object store address, passing over unusable ones."""
-    files = warehouse.spark.read.load(address, format="binaryFile", recursiveFileLookup=True)
-    with Workspace(warehouse.spark, "listing") as workspace:
-        return load(warehouse, bucket.extract(bucket.objects_from_files(files, workspace)))
+    def account(extracted_rows: DataFrame, result: LoadResult) -> None:
+        outcomes = file_outcomes(listing(warehouse.spark, files), extracted_rows, result.additions().facts)
+        warehouse.append(LOAD_FILES, outcomes.withColumn("loaded_at", F.lit(result.loaded_at)))
 
+    with Workspace(warehouse.spark, "files") as workspace:
+        return load(warehouse, bucket.extract_files(files, workspace, layout), load_name=load_name, account=account)
 
-def load_sources(warehouse: Warehouse, data_dir: str) -> LoadResult:
+
+def load_sources(warehouse: Warehouse, data_dir: str, layout: Layout = USUAL_LAYOUT) -> LoadResult:
     """Load the uploads, then the bucket, then the sheets, all in one pass."""
     spark = warehouse.spark
     return load(
         warehouse,
-        uploads.extract(ORDER_LINES.read(spark, data_dir)),
-        bucket.extract(BUCKET_OBJECTS.read(spark, data_dir)),
-        sheets.extract(SHEET_RECORDS.read(spark, data_dir)),
+        uploads.extract(ORDER_LINES.read(spark, data_dir), layout),
+        bucket.extract(BUCKET_OBJECTS.read(spark, data_dir), layout),
+        sheets.extract(SHEET_RECORDS.read(spark, data_dir), layout),
     )
 
 
 def load_csv_uploads(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    warehouse_dir: str | None = None,
+    **layout: Unpack[LayoutSettings],
 ) -> DataFrame:
     """Load the ``order_lines`` table, or the CSV files at ``csv_path``, and return the added facts."""
     warehouse = target_warehouse(spark, data_dir, warehouse_dir)
     if csv_path is not None:
-        return load_csv_files(warehouse, csv_path).added_facts()
-    return load(warehouse, uploads.extract(ORDER_LINES.read(spark, data_dir))).added_facts()
+        return load_csv_files(warehouse, csv_path, Layout(**layout)).added_facts()
+    return load(warehouse, uploads.extract(ORDER_LINES.read(spark, data_dir), Layout(**layout))).added_facts()
 
 
 def load_bucket_objects(
-    spark: SparkSession, data_dir: str, *, address: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    address: str | None = None,
+    warehouse_dir: str | None = None,
+    **layout: Unpack[LayoutSettings],
 ) -> DataFrame:
     """Load the ``bucket_objects`` table, or the files under ``address``, and return the added facts."""
     warehouse = target_warehouse(spark, data_dir, warehouse_dir)
     if address is not None:
-        return load_bucket_folder(warehouse, address).added_facts()
-    return load(warehouse, bucket.extract(BUCKET_OBJECTS.read(spark, data_dir))).added_facts()
+        return load_bucket_folder(warehouse, address, Layout(**layout)).added_facts()
+    return load(warehouse, bucket.extract(BUCKET_OBJECTS.read(spark, data_dir), Layout(**layout))).added_facts()
+
+
+def load_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    address: str,
+    warehouse_dir: str | None = None,
+    **layout: Unpack[LayoutSettings],
+) -> DataFrame:
+    """Load the files under ``address``, oldest first, and account for each of them and for all its lines."""
+    result = load_bucket_folder(target_warehouse(spark, data_dir, warehouse_dir), address, Layout(**layout))
+    accounts = result.warehouse.read(LOAD_FILES).where(f"loaded_at = timestamp_ntz'{result.loaded_at}'")
+    return accounts.selectExpr(
+        "substring_index(file_path, '/', -1) AS file_name", "* EXCEPT (loaded_at, file_path, modified_at, file_length)"
+    )
+
+
+def load_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | DataFrame,
+    label: str,
+    order_column: str,
+    warehouse_dir: str | None = None,
+    **layout: Unpack[LayoutSettings],
+) -> DataFrame:
+    """Load any DataFrame or Parquet table of order lines under a ``label``, and return the added facts.
+
+    ``order_column`` holds unique whole numbers that tell which line came first.
+    """
+    table = spark.read.parquet(source) if isinstance(source, str) else source
+    extract = Extract.from_table(label, table, order_column, Layout(**layout))
+    return load(target_warehouse(spark, data_dir, warehouse_dir), extract).added_facts()
 
 
 def load_sheet_records(
@@ -73,15 +136,19 @@ def load_sheet_records(
     spreadsheet_id: str | None = None,
     sheet_name: str | None = None,
     warehouse_dir: str | None = None,
+    **layout: Unpack[LayoutSettings],
 ) -> DataFrame:
     """Load the ``sheet_records`` table, or one spreadsheet or tab of it, and return the added facts."""
     records = sheets.select_tab(SHEET_RECORDS.read(spark, data_dir), spreadsheet_id, sheet_name)
-    return load(target_warehouse(spark, data_dir, warehouse_dir), sheets.extract(records)).added_facts()
+    warehouse = target_warehouse(spark, data_dir, warehouse_dir)
+    return load(warehouse, sheets.extract(records, Layout(**layout))).added_facts()
 
 
-def load_all_sources(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def load_all_sources(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, **layout: Unpack[LayoutSettings]
+) -> DataFrame:
     """Load all three sources and return the added facts. The earliest source to hold an order owns it."""
-    return load_sources(target_warehouse(spark, data_dir, warehouse_dir), data_dir).added_facts()
+    return load_sources(target_warehouse(spark, data_dir, warehouse_dir), data_dir, Layout(**layout)).added_facts()
 
 
 def load_then_regional_report(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,22 @@
 """Daily series from the warehouse at a location, and each step that turns them into model inputs.
 
-From ``lag_features`` on, every job works on the daily revenue of all slices of regions and categories.
+From ``lag_features`` on, every job works on one ``metric`` of all slices of regions and categories: ``daily_revenue``
+unless another is given. ``SeriesSpec`` describes the other settings.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.models import scaling
 from tallyloom.operators import features, gaps, requests, series, splits
-from tallyloom.operators.features import CALENDAR_FEATURES, HISTORY_FEATURES
-from tallyloom.operators.series import SeriesSpec
+from tallyloom.operators.features import CALENDAR_FEATURES, history_features
+from tallyloom.operators.series import DEFAULT_METRIC, INPUT_CAP, LAGS, SEGMENT, TEST_SHARE, SeriesSpec
 from tallyloom.sources.warehouse import read_star
 from tallyloom.storage import Workspace, write_table
 from tallyloom.tables import FORECAST_REQUESTS
 
-REVENUE = SeriesSpec()
-_SERIES_DAY = (*REVENUE.keys, "cal_date")
+_SERIES_DAY = (*SEGMENT, "cal_date")
 
 
 def daily_segment_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -35,94 +35,133 @@ def daily_series_all_slices(spark: SparkSession, warehouse_dir: str) -> DataFram
     return series.all_slices(read_star(spark, warehouse_dir))
 
 
-def lag_features(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Revenue 7, 14, 30, 60 and 90 rows earlier."""
-    return features.with_lags(_revenue(spark, warehouse_dir), REVENUE)
+def lag_features(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, lags: Sequence[int] = LAGS
+) -> DataFrame:
+    """The metric 7, 14, 30, 60 and 90 rows earlier, or at other ``lags``."""
+    return _of_target(features.with_lags, spark, warehouse_dir, SeriesSpec.of(metric, lags=lags))
 
 
-def moving_averages(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Mean revenue of the last 7, 14, 30 and 60 rows."""
-    return features.with_moving_averages(_revenue(spark, warehouse_dir), REVENUE)
+def moving_averages(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """The mean of the last 7, 14, 30 and 60 rows."""
+    return _of_target(features.with_moving_averages, spark, warehouse_dir, SeriesSpec.of(metric))
 
 
-def ewma_features(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Exponentially weighted mean revenue, with spans 7 and 30."""
-    return features.with_weighted_means(_revenue(spark, warehouse_dir), REVENUE)
+def ewma_features(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Exponentially weighted means, with spans 7 and 30."""
+    return _of_target(features.with_weighted_means, spark, warehouse_dir, SeriesSpec.of(metric))
 
 
-def rolling_std(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Sample deviation of revenue over the last 7 and 30 rows."""
-    return features.with_rolling_deviations(_revenue(spark, warehouse_dir), REVENUE)
+def rolling_std(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """The sample deviation over the last 7 and 30 rows."""
+    return _of_target(features.with_rolling_deviations, spark, warehouse_dir, SeriesSpec.of(metric))
 
 
-def rate_of_change(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Relative change of revenue over 7 and 30 rows."""
-    return features.with_rates_of_change(_revenue(spark, warehouse_dir), REVENUE)
+def rate_of_change(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """The relative change over 7 and 30 rows."""
+    return _of_target(features.with_rates_of_change, spark, warehouse_dir, SeriesSpec.of(metric))
 
 
 def calendar_features(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """A running index and the calendar attributes of each day."""
-    return features.with_calendar(_revenue(spark, warehouse_dir), REVENUE).selectExpr(*_SERIES_DAY, *CALENDAR_FEATURES)
+    with_calendar = _of_target(features.with_calendar, spark, warehouse_dir, SeriesSpec())
+    return with_calendar.selectExpr(*_SERIES_DAY, *CALENDAR_FEATURES)
 
 
-def feature_matrix(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The three daily metrics and all 22 features, with 0 where one is missing."""
-    return features.feature_matrix(_metrics(spark, warehouse_dir), REVENUE)
+def feature_matrix(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, lags: Sequence[int] = LAGS
+) -> DataFrame:
+    """The three daily metrics and all features of one of them, with 0 where one is missing."""
+    return features.feature_matrix(_metrics(spark, warehouse_dir), SeriesSpec.of(metric, lags=lags))
 
 
-def missing_value_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def missing_value_profile(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, lags: Sequence[int] = LAGS
+) -> DataFrame:
     """How many values each feature lacks. The job fails if filling them leaves any input unusable."""
-    filled_matrix = [*series.METRICS, *map(features.zero_filled, HISTORY_FEATURES), *CALENDAR_FEATURES]
-    unfilled = features.with_features(_metrics(spark, warehouse_dir), REVENUE)
-    return gaps.missing_value_profile(unfilled, REVENUE, HISTORY_FEATURES, must_be_finite=filled_matrix)
+    spec = SeriesSpec.of(metric, lags=lags)
+    filled_matrix = [*series.METRICS, *map(features.zero_filled, history_features(spec)), *CALENDAR_FEATURES]
+    unfilled = features.with_features(_metrics(spark, warehouse_dir), spec)
+    return gaps.missing_value_profile(unfilled, spec, history_features(spec), must_be_finite=filled_matrix)
 
 
-def interpolate_linear(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def interpolate_linear(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, lags: Sequence[int] = LAGS
+) -> DataFrame:
     """The history features with their gaps bridged by straight lines."""
-    return _filled_by(gaps.interpolate_linear, spark, warehouse_dir)
+    return _filled_by(gaps.interpolate_linear, spark, warehouse_dir, SeriesSpec.of(metric, lags=lags))
 
 
-def impute_median(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def impute_median(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, lags: Sequence[int] = LAGS
+) -> DataFrame:
     """The history features with their gaps filled by each one's median."""
-    return _filled_by(gaps.impute_median, spark, warehouse_dir)
-
-
-def clip_outliers_iqr(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The model inputs clipped to wide quartile fences."""
-    return scaling.clip_inputs(feature_matrix(spark, warehouse_dir), REVENUE)
-
-
-def standardize_features(spark: SparkSession, warehouse_dir: str, *, scalers_dir: str | None = None) -> DataFrame:
-    """The clipped model inputs at mean 0 and deviation 1.
+    return _filled_by(gaps.impute_median, spark, warehouse_dir, SeriesSpec.of(metric, lags=lags))
+
+
+def clip_outliers_iqr(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    metric: str = DEFAULT_METRIC,
+    lags: Sequence[int] = LAGS,
+    input_cap: float = INPUT_CAP,
+) -> DataFrame:
+    """The model inputs clipped to wide quartile fences, and to ``input_cap``. Series that reach it are reported."""
+    spec = SeriesSpec.of(metric, lags=lags, input_cap=input_cap)
+    return scaling.clip_inputs(_matrix_to_clip(Workspace(spark, "scaling"), warehouse_dir, spec), spec)
+
+
+def standardize_features(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    metric: str = DEFAULT_METRIC,
+    lags: Sequence[int] = LAGS,
+    input_cap: float = INPUT_CAP,
+    scalers_dir: str | None = None,
+) -> DataFrame:
+    """The inputs of ``clip_outliers_iqr`` at mean 0 and deviation 1.
 
     Each series' fences, means and deviations are kept for scoring later rows: in ``scalers_dir``, which
     must not exist yet, or else under the checkpoint root.
     """
-    workspace = Workspace(spark, "scaling")
-    matrix = workspace.materialize(feature_matrix(spark, warehouse_dir), "feature_matrix")
-    scalers = write_table(scaling.fit_scalers(matrix, REVENUE), scalers_dir or workspace.path("scalers"))
-    return scaling.apply_scalers(matrix, scalers, REVENUE)
+    spec, workspace = SeriesSpec.of(metric, lags=lags, input_cap=input_cap), Workspace(spark, "scaling")
+    matrix = _matrix_to_clip(workspace, warehouse_dir, spec)
+    scalers = write_table(scaling.fit_scalers(matrix, spec), scalers_dir or workspace.path("scalers"))
+    return scaling.apply_scalers(matrix, scalers, spec)
 
 
-def chronological_split(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Each series' first 80% marked for training, and the rest for testing."""
-    return splits.chronological_split(_revenue(spark, warehouse_dir), REVENUE).drop("row_count")
+def chronological_split(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, test_share: float = TEST_SHARE
+) -> DataFrame:
+    """Each series' last fifth, or another ``test_share``, marked for testing, and the rest for training."""
+    spec = SeriesSpec.of(metric, test_share=test_share)
+    return _of_target(splits.chronological_split, spark, warehouse_dir, spec).drop("row_count")
 
 
 def expanding_cv_folds(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The training and test rows of three folds per series."""
-    folds = splits.expanding_folds(splits.with_positions(_revenue(spark, warehouse_dir), REVENUE))
-    return folds.where("split_name IS NOT NULL").select(*REVENUE.keys, "fold", "cal_date", "row_no", "split_name")
+    folds = splits.expanding_folds(_of_target(splits.with_positions, spark, warehouse_dir, SeriesSpec()))
+    return folds.where("split_name IS NOT NULL").select(*SEGMENT, "fold", "cal_date", "row_no", "split_name")
 
 
 def _metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return series.distribute(daily_series_all_slices(spark, warehouse_dir), REVENUE)
+    return series.distribute(daily_series_all_slices(spark, warehouse_dir), SeriesSpec())
+
+
+def _of_target(step: Callable[..., DataFrame], spark: SparkSession, warehouse_dir: str, spec: SeriesSpec) -> DataFrame:
+    """Apply a step to the series without their other two metrics."""
+    return step(_metrics(spark, warehouse_dir).drop(*spec.companions), spec)
 
 
-def _revenue(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _metrics(spark, warehouse_dir).drop(*REVENUE.companions)
+def _filled_by(fill: Callable[..., DataFrame], spark: SparkSession, warehouse_dir: str, spec: SeriesSpec) -> DataFrame:
+    unfilled = _of_target(features.with_features, spark, warehouse_dir, spec)
+    return fill(unfilled.selectExpr(*_SERIES_DAY, *history_features(spec)), spec, history_features(spec))
 
 
-def _filled_by(fill: Callable[..., DataFrame], spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    unfilled = features.with_features(_revenue(spark, warehouse_dir), REVENUE)
-    return fill(unfilled.selectExpr(*_SERIES_DAY, *HISTORY_FEATURES), REVENUE, HISTORY_FEATURES)
+def _matrix_to_clip(workspace: Workspace, warehouse_dir: str, spec: SeriesSpec) -> DataFrame:
+    features_of_all = features.feature_matrix(_metrics(workspace.spark, warehouse_dir), spec)
+    matrix = workspace.materialize(features_of_all, "feature_matrix")
+    scaling.report_capped(matrix, spec, workspace)
+    return matrix

@@ -6,20 +6,24 @@ only the files that are new. Without one, it starts afresh under the checkpoint
 limits the size of a micro-batch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.facts import describe_facts
+from tallyloom.operators.series import SeriesSettings, SeriesSpec
 from tallyloom.plans.loads import target_warehouse
 from tallyloom.sources import bucket, uploads
+from tallyloom.sources.extract import Layout, LayoutSettings
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.storage import Workspace
 from tallyloom.streaming import forecasts, reports
-from tallyloom.streaming.batches import arriving_files, arriving_rows
-from tallyloom.streaming.ingest import ingest, ingest_files
+from tallyloom.streaming.batches import arriving_rows
+from tallyloom.streaming.ingest import ingest, ingest_folder
 from tallyloom.tables import BUCKET_OBJECTS, FACT_SALES, ORDER_LINES
 
 
@@ -30,11 +34,13 @@ def stream_ingest_orders(
     warehouse_dir: str | None = None,
     max_files: int | None = None,
     interval: str | None = None,
+    date_formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load the ``order_lines`` table as a stream, and return the facts that this run added."""
     warehouse = target_warehouse(spark, data_dir, warehouse_dir)
     lines = arriving_rows(spark, ORDER_LINES, data_dir, max_files)
-    return _facts_added(warehouse, lambda: ingest(warehouse, lines, uploads.extract, ORDER_LINES.name, interval))
+    to_extract = partial(uploads.extract, layout=Layout(date_formats=date_formats))
+    return _facts_added(warehouse, lambda: ingest(warehouse, lines, to_extract, ORDER_LINES.name, interval))
 
 
 def stream_ingest_bucket(
@@ -45,14 +51,15 @@ def stream_ingest_bucket(
     warehouse_dir: str | None = None,
     max_files: int | None = None,
     interval: str | None = None,
+    **layout: Unpack[LayoutSettings],
 ) -> DataFrame:
     """Load the ``bucket_objects`` table, or the files under ``address``, as they land, and return the new facts."""
     warehouse = target_warehouse(spark, data_dir, warehouse_dir)
     if address is not None:
-        files = arriving_files(spark, address, max_files)
-        return _facts_added(warehouse, lambda: ingest_files(warehouse, files, "bucket_files", interval))
+        return _facts_added(warehouse, lambda: ingest_folder(warehouse, address, Layout(**layout), max_files, interval))
     objects = arriving_rows(spark, BUCKET_OBJECTS, data_dir, max_files)
-    return _facts_added(warehouse, lambda: ingest(warehouse, objects, bucket.extract, BUCKET_OBJECTS.name, interval))
+    to_extract = partial(bucket.extract, layout=Layout(**layout))
+    return _facts_added(warehouse, lambda: ingest(warehouse, objects, to_extract, BUCKET_OBJECTS.name, interval))
 
 
 def stream_sales_kpis(
@@ -98,9 +105,11 @@ def stream_forecast_refresh(
     result_dir: str | None = None,
     max_files: int | None = None,
     interval: str | None = None,
+    **settings: Unpack[SeriesSettings],
 ) -> DataFrame:
-    """Every series' revenue forecast, retrained where the facts have changed it."""
-    return _follow_facts(forecasts.revenue_forecasts, Warehouse(spark, warehouse_dir), result_dir, max_files, interval)
+    """Every series' forecast, by default of revenue, retrained where the facts have changed it."""
+    follow = partial(forecasts.live_forecasts, spec=SeriesSpec.of(**settings))
+    return _follow_facts(follow, Warehouse(spark, warehouse_dir), result_dir, max_files, interval)
 
 
 def _facts_added(warehouse: Warehouse, start: Callable[[], StreamingQuery]) -> DataFrame:
@@ -118,5 +127,6 @@ def _follow_facts(
     max_files: int | None,
     interval: str | None,
 ) -> DataFrame:
-    facts = arriving_rows(warehouse.spark, FACT_SALES, warehouse.location, max_files)
+    arrivals = (arriving_rows(warehouse.spark, FACT_SALES, folder, max_files) for folder in warehouse.folders)
+    facts = reduce(DataFrame.union, arrivals)
     return follow(facts, warehouse, result_dir or Workspace(warehouse.spark, "stream").location, interval).final_rows()

@@ -1,20 +1,39 @@
 """Fitting and judging models on every series of the warehouse at a location.
 
-``metric`` is the one to model: ``daily_revenue``, ``daily_quantity`` or ``nr_orders``. A series with too
-few rows never fails a job. It is either marked in the result, or left out and reported.
+The jobs take the ``metric`` to model, ``lags``, a ``test_share`` and an ``input_cap``, as ``SeriesSpec`` describes
+them. A series with too few rows never fails a job. It is either marked in the result, or left out and reported.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.models import arima, arima_fallback, evaluation, regression, stationarity
-from tallyloom.models.regression import RIDGE, TREES
+from tallyloom.models.regression import BOTH, RIDGE, TREES
+from tallyloom.models.scaling import report_capped
 from tallyloom.operators import splits
 from tallyloom.operators.features import feature_matrix, known_the_day_before
-from tallyloom.operators.series import DEFAULT_METRIC, INPUT_CAP, SeriesSpec, all_slices, distribute
+from tallyloom.operators.series import (
+    DEFAULT_METRIC,
+    INPUT_CAP,
+    METRICS,
+    TEST_SHARE,
+    ModelSettings,
+    SeriesSettings,
+    SeriesSpec,
+    all_slices,
+    distribute,
+    with_chosen_metric,
+)
 from tallyloom.sources.warehouse import read_star
 from tallyloom.storage import Workspace
 from tallyloom.tables import Star
 
+SHORT_SERIES = "Series too short to train on"
+
 
 class TrainingData:
     """The daily series of all slices, stored so that the facts are scanned once however many models follow.
@@ -23,51 +42,57 @@ class TrainingData:
     are reported.
     """
 
-    def __init__(self, star: Star, metric: str = DEFAULT_METRIC, input_cap: float = INPUT_CAP):
-        workspace = Workspace(star.facts.sparkSession, "training")
-        self.spec = SeriesSpec.of(metric, input_cap=input_cap)
-        self.series = workspace.materialize(all_slices(star), "daily_series")
+    def __init__(self, star: Star, **settings: Unpack[SeriesSettings]):
+        self.spec = SeriesSpec.of(**settings)
+        self.workspace = Workspace(star.facts.sparkSession, "training")
+        self.series = self.workspace.materialize(all_slices(star), "daily_series")
         self.sizes = splits.series_sizes(self.series, self.spec)
         self.rows = splits.trainable_rows(distribute(self.series, self.spec), self.spec)
-        workspace.report(self.sizes.where("status = 'short'"), "short_series", "Series too short to train on")
+        self.workspace.report(self.sizes.where("status = 'short'"), "short_series", SHORT_SERIES)
+
+    def rows_per_metric(self, metrics: Sequence[str], settings: SeriesSpec) -> tuple[DataFrame, SeriesSpec]:
+        """``rows`` once for each of several metrics, which ``metric_name`` tells apart, and the spec for them."""
+        names = list(dict.fromkeys(SeriesSpec.of(metric).target for metric in metrics))
+        each_metric, spec = with_chosen_metric(self.series.withColumn("metric_name", F.explode(F.lit(names))), settings)
+        return splits.trainable_rows(distribute(each_metric, spec), spec), spec
 
     def matrix(self) -> DataFrame:
         return feature_matrix(self.rows, self.spec)
 
 
-def fit_ridge(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def fit_ridge(spark: SparkSession, warehouse_dir: str, **settings: Unpack[SeriesSettings]) -> DataFrame:
     """Each series' training and test rows as its ridge regression predicts them."""
-    return _predictions(TrainingData(read_star(spark, warehouse_dir), metric), RIDGE)
+    return _predictions(_with_capped_reported(spark, warehouse_dir, settings), RIDGE)
 
 
-def fit_gradient_boosting(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def fit_gradient_boosting(spark: SparkSession, warehouse_dir: str, **settings: Unpack[SeriesSettings]) -> DataFrame:
     """Each series' training and test rows as its boosted trees predict them."""
-    return _predictions(TrainingData(read_star(spark, warehouse_dir), metric), TREES)
+    return _predictions(_with_capped_reported(spark, warehouse_dir, settings), TREES)
 
 
-def regression_metrics(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def regression_metrics(spark: SparkSession, warehouse_dir: str, **settings: Unpack[SeriesSettings]) -> DataFrame:
     """The scores of ``fit_ridge``. They flatter it, as its inputs include the day that it predicts."""
-    return evaluation.split_scores(fit_ridge(spark, warehouse_dir, metric=metric), SeriesSpec.of(metric))
+    return evaluation.split_scores(fit_ridge(spark, warehouse_dir, **settings), SeriesSpec.of(**settings))
 
 
-def causal_ridge_backtest(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def causal_ridge_backtest(spark: SparkSession, warehouse_dir: str, **settings: Unpack[SeriesSettings]) -> DataFrame:
     """Each test row as a ridge regression predicts it from what was known the day before."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
+    data = _with_capped_reported(spark, warehouse_dir, settings)
     lagged = known_the_day_before(data.matrix(), data.spec)
     predicted = regression.predict(lagged, data.spec, [RIDGE], scale_on_training_rows=True)
     tested = predicted.where("split_name = 'test'")
     return tested.selectExpr(*data.spec.keys, "cal_date", "actual", f"{RIDGE} AS prediction")
 
 
-def cross_validate_models(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def cross_validate_models(spark: SparkSession, warehouse_dir: str, **settings: Unpack[SeriesSettings]) -> DataFrame:
     """Ridge and trees refitted and scored on three expanding folds of each series."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
+    data = _with_capped_reported(spark, warehouse_dir, settings)
     return evaluation.cross_validation(data.rows, data.spec)
 
 
-def feature_importance(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def feature_importance(spark: SparkSession, warehouse_dir: str, **settings: Unpack[SeriesSettings]) -> DataFrame:
     """The inputs that drive each series' boosted trees, ranked."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
+    data = _with_capped_reported(spark, warehouse_dir, settings)
     return regression.feature_importance(data.matrix(), data.spec)
 
 
@@ -81,38 +106,76 @@ def select_arima_order(spark: SparkSession, warehouse_dir: str, *, metric: str =
     return arima.select_orders(_every_series(spark, warehouse_dir), SeriesSpec.of(metric))
 
 
-def arima_backtest(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
-    """How well an ARIMA model chosen and fitted on each series' first 80% forecasts the rest."""
-    spec = SeriesSpec.of(metric)
+def arima_backtest(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, test_share: float = TEST_SHARE
+) -> DataFrame:
+    """How well an ARIMA model chosen and fitted on each series' training rows forecasts the rest."""
+    spec = SeriesSpec.of(metric, test_share=test_share)
     return evaluation.arima_scores(splits.chronological_split(_every_series(spark, warehouse_dir), spec), spec)
 
 
-def arima_fallback_backtest(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def arima_fallback_backtest(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, test_share: float = TEST_SHARE
+) -> DataFrame:
     """Each series' test rows as ARIMA(1,1,1) forecasts them from the end of its training rows."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
+    data = TrainingData(read_star(spark, warehouse_dir), metric=metric, test_share=test_share)
     return arima_fallback.backtest(data.rows, data.spec).where("split_name = 'test'").drop("split_name")
 
 
-def holt_smoothing(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def holt_smoothing(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, test_share: float = TEST_SHARE
+) -> DataFrame:
     """Each series' best smoothing parameters, and their in-sample scores on its last fifth."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
+    data = TrainingData(read_star(spark, warehouse_dir), metric=metric, test_share=test_share)
     return evaluation.holt_scores(data.rows, data.spec)
 
 
-def holt_backtest(spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC) -> DataFrame:
+def holt_backtest(
+    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, test_share: float = TEST_SHARE
+) -> DataFrame:
     """As ``holt_smoothing``, but with parameters from the training rows, so that the scores are out of sample."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric)
+    data = TrainingData(read_star(spark, warehouse_dir), metric=metric, test_share=test_share)
     return evaluation.holt_scores(data.rows, data.spec, fit_on_training_rows=True)
 
 
-def model_scoreboard(
-    spark: SparkSession, warehouse_dir: str, *, metric: str = DEFAULT_METRIC, input_cap: float = INPUT_CAP
-) -> DataFrame:
+def model_scoreboard(spark: SparkSession, warehouse_dir: str, **settings: Unpack[SeriesSettings]) -> DataFrame:
     """Ridge, trees, ARIMA and Holt fitted to every series, with their scores side by side."""
-    data = TrainingData(read_star(spark, warehouse_dir), metric, input_cap)
+    data = _with_capped_reported(spark, warehouse_dir, settings)
     return evaluation.scoreboard(data.rows, data.sizes, data.spec)
 
 
+def compare_training_settings(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    metrics: Sequence[str] = METRICS,
+    lags: Sequence[int] = (1, 2, 7, 28),
+    test_share: float = 0.25,
+    input_cap: float = INPUT_CAP,
+) -> DataFrame:
+    """The hold-out scores of ridge and trees for every series and metric, under three settings.
+
+    Setting 1 has the usual lags and test share, setting 2 the given ``lags``, and setting 3 the given ``test_share``
+    as well.
+    """
+    data = _with_capped_reported(spark, warehouse_dir, {"input_cap": input_cap})
+    shown = [f"{model}_{score}" for model in BOTH for score in ("train_r2", "test_r2", "test_mae", "test_mape")]
+
+    def scores(setting_no: int, settings: ModelSettings) -> DataFrame:
+        rows, spec = data.rows_per_metric(metrics, SeriesSpec.of(input_cap=input_cap, **settings))
+        scored = evaluation.holdout_scores(regression.predict(feature_matrix(rows, spec), spec, BOTH), spec)
+        return scored.select(*spec.keys, F.lit(setting_no).alias("setting_no"), "train_size", "test_size", *shown)
+
+    compared = ({}, {"lags": lags}, {"lags": lags, "test_share": test_share})
+    return reduce(DataFrame.union, (scores(*numbered) for numbered in enumerate(compared, start=1)))
+
+
+def _with_capped_reported(spark: SparkSession, warehouse_dir: str, settings: SeriesSettings) -> TrainingData:
+    data = TrainingData(read_star(spark, warehouse_dir), **settings)
+    report_capped(data.series, data.spec, data.workspace)
+    return data
+
+
 def _every_series(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """For the jobs that mark short series in their own result."""
     return distribute(all_slices(read_star(spark, warehouse_dir)), SeriesSpec())

@@ -1,6 +1,8 @@
 """CSV files and XLSX workbooks in an object store, each under a header of its own."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,12 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions.parsing import parse_double
-from tallyloom.functions.times import utc_without_zone
 from tallyloom.operators.cleaning import derived_unit_price, type_lines
-from tallyloom.operators.ordering import number_rows
 from tallyloom.session import use_all_cores
 from tallyloom.sources.decoding import UnreadableFile, csv_rows, workbook_rows
-from tallyloom.sources.extract import FIELD_NAMES, Extract, field_positions, field_values, has_field, missing_fields
+from tallyloom.sources.extract import (
+    FIELD_NAMES,
+    USUAL_LAYOUT,
+    Extract,
+    Field,
+    Layout,
+    field_positions,
+    field_values,
+    has_field,
+    missing_fields,
+)
+from tallyloom.sources.files import StoredFile, listing, made_scannable, scan
 from tallyloom.storage import Workspace
 
 # How the source_name of every fact from this source begins.
@@ -40,16 +51,18 @@ _PARTS = pa.schema(
 )
 
 
-def objects_from_files(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """The rows of a ``binaryFile`` scan as a ``bucket_objects`` table, numbered from the oldest file on."""
-    listing = files.select("modificationTime", "path")
-    numbered = number_rows(listing, listing.columns, workspace, "bucket_listing").rows.select("path", "id")
+def objects_from_files(files: Sequence[StoredFile], workspace: Workspace) -> DataFrame:
+    """The files as a ``bucket_objects`` table, empty ones included."""
+    spark = workspace.spark
+    rows = listing(spark, [file for file in files if not file.file_length]).withColumn("content", F.lit(b""))
+    if scannable := made_scannable(files, workspace):
+        rows = scan(spark, scannable, spark.read.format("binaryFile").load).select(rows.columns).union(rows)
     address = r"(?s)^[^:]+:(?://([^/]*))?/(.*)"
-    return files.join(numbered, "path").select(
-        F.col("id").alias("object_seq"),
-        F.regexp_extract("path", address, 1).alias("bucket_name"),
-        F.regexp_extract("path", address, 2).alias("file_key"),
-        utc_without_zone("modificationTime").alias("modified_at"),
+    return rows.select(
+        F.col("file_no").alias("object_seq"),
+        F.regexp_extract("file_path", address, 1).alias("bucket_name"),
+        F.regexp_extract("file_path", address, 2).alias("file_key"),
+        "modified_at",
         F.col("content").alias("file_bytes"),
     )
 
@@ -58,10 +71,9 @@ def with_extension(objects: DataFrame, extension: str) -> DataFrame:
     return objects.where(F.col("file_key").rlike(rf"(?i)\.{extension}\z"))
 
 
-def decode(objects: DataFrame) -> DataFrame:
+def decode(objects: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """Split each object into its header and rows of cells, as its extension demands, in one or more parts."""
-    needed = objects.select("object_seq", "bucket_name", "file_key", "file_bytes")
-    return use_all_cores(needed, "object_seq").mapInArrow(_decode_batches, from_arrow_schema(_PARTS))
+    return _decode(use_all_cores(objects, "object_seq"), layout)
 
 
 def unreadable(parts: DataFrame) -> DataFrame:
@@ -89,13 +101,27 @@ def mapped_lines(parts: DataFrame) -> DataFrame:
     return lines.select("object_seq", "row_no", *FIELD_NAMES, "has_unit_price")
 
 
-def extract(objects: DataFrame) -> Extract:
+def extract(objects: DataFrame, layout: Layout = USUAL_LAYOUT) -> Extract:
     """A file's own ``unit_price`` column, if it has one, takes the place of the derived price."""
-    rows = _lines(_judge(decode(objects))).where("if(status = 'ok', row_no IS NOT NULL, part_no = 0)")
+    return _extract(decode(objects, layout), layout)
+
+
+def extract_files(files: Sequence[StoredFile], workspace: Workspace, layout: Layout = USUAL_LAYOUT) -> Extract:
+    """``extract`` for real files, each of which is decoded by the task that reads it. ``seq`` is its ``file_no``."""
+    return _extract(_decode(objects_from_files(files, workspace), layout), layout)
+
+
+def _decode(objects: DataFrame, layout: Layout) -> DataFrame:
+    needed = objects.select("object_seq", "bucket_name", "file_key", "file_bytes")
+    return needed.mapInArrow(partial(_decode_batches, fields=layout.fields), from_arrow_schema(_PARTS))
+
+
+def _extract(parts: DataFrame, layout: Layout) -> Extract:
+    rows = _lines(_judge(parts)).where("if(status = 'ok', row_no IS NOT NULL, part_no = 0)")
     unit_price = F.when(F.col("has_unit_price"), parse_double("unit_price")).otherwise(derived_unit_price())
     return Extract.of(
         "bucket",
-        type_lines(rows, unit_price),
+        type_lines(rows, unit_price, layout.date_formats),
         source_name=f"concat('{SOURCE_LABEL}', bucket_name, '/', file_key)",
         seq="object_seq",
         row_no="row_no",
@@ -119,11 +145,11 @@ def _lines(parts: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *field_values(), f"{has_field('unit_price')} AS has_unit_price")
 
 
-def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterable[pa.RecordBatch], fields: Sequence[Field]) -> Iterator[pa.RecordBatch]:
     pending, pending_rows = [], 0
     for batch in batches:
         for stored in batch.to_pylist():
-            for part in _decode_object(stored):
+            for part in _decode_object(stored, fields):
                 pending.append(part)
                 pending_rows += 1 + len(part["rows"])
                 if pending_rows >= ROWS_PER_PART:
@@ -132,19 +158,28 @@ def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_pylist(pending, _PARTS)
 
 
-def _decode_object(stored: dict) -> list[dict]:
-    """At least one part. An object that cannot be read says so in it, and does not stop the others."""
+def _decode_object(stored: dict, fields: Sequence[Field]) -> Iterator[dict]:
+    """At least one part. An object that cannot be read says so in it, and does not stop the others.
+
+    Later parts are handed on as they fill. The first waits until the end, because it carries the number of rows.
+    """
     _, dot, suffix = stored["file_key"].rpartition(".")
     content = stored.pop("file_bytes")
     part = stored | {"extension": suffix.lower() if dot else None, "part_no": 0, "rows": []}
     if part["extension"] not in READERS:
-        return [part]
+        yield part
+        return
     try:
         header, rows = READERS[part["extension"]](content)
     except UnreadableFile as fault:
-        return [part | {"fault": str(fault)}]
-
-    rows = [row for row in rows if any(row[1])]
-    part |= {"header": header, "positions": field_positions(header), "row_count": len(rows)}
-    starts = range(0, max(len(rows), 1), ROWS_PER_PART)
-    return [part | {"part_no": n, "rows": rows[start : start + ROWS_PER_PART]} for n, start in enumerate(starts)]
+        yield part | {"fault": str(fault)}
+        return
+
+    part |= {"header": header, "positions": field_positions(header, fields)}
+    pieces = batched((row for row in rows if any(row[1])), ROWS_PER_PART)
+    first = next(pieces, ())
+    row_count = len(first)
+    for part_no, piece in enumerate(pieces, start=1):
+        row_count += len(piece)
+        yield part | {"part_no": part_no, "rows": piece}
+    yield part | {"row_count": row_count, "rows": first}

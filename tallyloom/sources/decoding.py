@@ -14,11 +14,12 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
+from itertools import chain
 from string import ascii_uppercase
 from xml.etree import ElementTree
 
 Cells = list[str | None]
-NumberedRows = list[tuple[int, Cells]]
+NumberedRows = Iterable[tuple[int, Cells]]
 
 
 class UnreadableFile(ValueError):
@@ -32,27 +33,35 @@ _STAND_IN = chr(0xD800)
 
 
 def csv_rows(content: bytes) -> tuple[Cells, NumberedRows]:
-    """The header of a UTF-8 CSV file and its later records, numbered from 1. Empty cells are None."""
+    """The header of a UTF-8 CSV file and its later records, numbered from 1. Empty cells are None.
+
+    The whole file is checked first. Its records are then read again one by one, so that none has to be held.
+    """
+    lengths = map(len, _csv_records(content))
+    width = next(lengths, 0)
+    if not width:
+        raise UnreadableFile("no header")
+    if max(lengths, default=0) > width:
+        raise UnreadableFile("a record is longer than the header")
+    records = ([field or None for field in record] for record in _csv_records(content))
+    return next(records), enumerate(records, start=1)
+
+
+def _csv_records(content: bytes) -> Iterator[list[str]]:
+    csv.field_size_limit(max(len(content) + 2, csv.field_size_limit()))
+    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="\n")
+    lone_returns = content.count(b"\r") > content.count(b"\r\n")
+    if lone_returns:
+        lines = (_LONE_RETURN.sub(_STAND_IN, line) for line in lines)
     try:
-        text = content.decode("utf-8-sig")
+        # An added empty line comes back as an empty record, unless an open quote swallows it.
+        for record in csv.reader(chain(lines, ["\n"])):
+            if record:
+                yield [field.replace(_STAND_IN, "\r") for field in record] if lone_returns else record
     except UnicodeDecodeError as error:
         raise UnreadableFile("not UTF-8") from error
-
-    text, lone_returns = _LONE_RETURN.subn(_STAND_IN, text)
-    csv.field_size_limit(max(len(text) + 2, csv.field_size_limit()))
-    # An added empty line comes back as an empty record, unless an open quote swallows it.
-    *lines, last_line = csv.reader(io.StringIO(text + "\n\n"))
-    if last_line:
+    if record:
         raise UnreadableFile("unclosed quote")
-    if lone_returns:
-        lines = [[field.replace(_STAND_IN, "\r") for field in line] for line in lines]
-
-    records = [[field or None for field in line] for line in lines if line]
-    if not records:
-        raise UnreadableFile("no header")
-    if max(map(len, records)) > len(records[0]):
-        raise UnreadableFile("a record is longer than the header")
-    return records[0], list(enumerate(records[1:], start=1))
 
 
 # Built-in number format 14 is the short date, and counts days from this one.

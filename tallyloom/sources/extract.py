@@ -1,8 +1,8 @@
 """What all sources have in common: the headers they may use, and the form in which they reach a load."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self, TypedDict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,22 +47,49 @@ FIELDS = (
 FIELD_NAMES = tuple(field.name for field in FIELDS)
 
 
+class LayoutSettings(TypedDict, total=False):
+    """The arguments of ``Layout``, as the jobs take them."""
+
+    headers: Mapping[str, str]
+    date_formats: Sequence[str]
+
+
+class Layout:
+    """How a source names its columns and writes its dates, where that differs from the usual.
+
+    ``headers`` gives a field its own header, as in ``{"revenue": "Net"}``. ``date_formats`` are for ``parse_date``.
+    """
+
+    def __init__(self, headers: Mapping[str, str] | None = None, date_formats: Sequence[str] | None = None):
+        own = dict(headers or {})
+        if unknown := set(own) - set(FIELD_NAMES):
+            raise ValueError(f"Unknown fields {', '.join(sorted(unknown))}; choose from {', '.join(FIELD_NAMES)}")
+
+        def headers_of(field: Field) -> tuple[str, ...]:
+            if field.name in own:
+                return (own[field.name],)
+            return tuple(header for header in field.headers if header not in own.values())
+
+        self.fields = tuple(replace(field, headers=headers_of(field)) for field in FIELDS)
+        self.date_formats = date_formats
+
+
+USUAL_LAYOUT = Layout()
+
+
 def field_positions(header: Sequence[str | None], fields: Sequence[Field] = FIELDS) -> list[int | None]:
     """For each field, which column supplies it, counted from 0, or None if none does."""
     return [next((n for n, heading in enumerate(header) if heading in field.headers), None) for field in fields]
 
 
-def field_columns(header: Sequence[str | None], origin: str) -> list[Column]:
-    """Each field as text, from columns named ``cell_0``, ``cell_1`` and so on that share one header."""
-    columns, absent = [], []
-    for field, position in zip(FIELDS, field_positions(header)):
-        if position is None and field.required:
-            absent.append(field.headers[0])
-        value = F.lit(field.default) if position is None else F.col(f"cell_{position}")
-        columns.append(value.cast("string").alias(field.name))
+def complete_positions(header: Sequence[str | None], fields: Sequence[Field], origin: str) -> list[int | None]:
+    """``field_positions`` of a header that must have every required field."""
+    positions = field_positions(header, fields)
+    absent = [field for field, position in zip(fields, positions) if position is None and field.required]
     if absent:
-        raise IncompleteExtract(f"{origin} lacks the required columns: {', '.join(absent)}")
-    return columns
+        names = ", ".join(next(iter(field.headers), field.name) for field in absent)
+        raise IncompleteExtract(f"{origin} lacks the required columns: {names}")
+    return positions
 
 
 def has_field(name: str, fields: Sequence[Field] = FIELDS) -> str:
@@ -125,14 +152,20 @@ class Extract:
         return cls(source, rows)
 
     @classmethod
-    def from_table(cls, source: str, table: DataFrame, order_column: str) -> Self:
-        """Any DataFrame of order lines whose columns are named by the headers in ``FIELDS``.
+    def from_table(cls, source: str, table: DataFrame, order_column: str, layout: Layout = USUAL_LAYOUT) -> Self:
+        """Any DataFrame of order lines whose columns are named by the headers of ``layout``.
 
-        ``order_column`` holds unique whole numbers that tell which line came first.
+        ``order_column`` holds unique whole numbers that tell which line came first. ``source`` labels the facts.
         """
         header = table.columns
+        positions = dict(zip(FIELD_NAMES, complete_positions(header, layout.fields, source)))
+
+        def text_of(field: Field) -> Column:
+            value = F.lit(field.default) if positions[field.name] is None else F.col(f"cell_{positions[field.name]}")
+            return value.cast("string").alias(field.name)
+
         cells = table.toDF(*(f"cell_{n}" for n in range(len(header))))
         seq = F.col(f"cell_{header.index(order_column)}").cast("bigint")
-        raw_lines = cells.select(seq.alias("seq"), F.lit(source).alias("label"), *field_columns(header, source))
-        own_price = parse_double("unit_price") if "unit_price" in header else None
-        return cls.of(source, type_lines(raw_lines, own_price), source_name="label", seq="seq")
+        raw_lines = cells.select(seq.alias("seq"), F.lit(source).alias("label"), *map(text_of, layout.fields))
+        own_price = None if positions["unit_price"] is None else parse_double("unit_price")
+        return cls.of(source, type_lines(raw_lines, own_price, layout.date_formats), source_name="label", seq="seq")

@@ -1,6 +1,6 @@
 """Order lines fetched from spreadsheet tabs, each a JSON object from header to cell."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -10,17 +10,27 @@ from pyspark.sql import functions as F
 from tallyloom.functions.parsing import finite_or_null, parse_double
 from tallyloom.operators.cleaning import derived_unit_price, type_lines
 from tallyloom.sources.decoding import json_cells
-from tallyloom.sources.extract import FIELDS, Extract, Field, field_positions, field_values, has_field, missing_fields
+from tallyloom.sources.extract import (
+    FIELDS,
+    USUAL_LAYOUT,
+    Extract,
+    Field,
+    Layout,
+    field_positions,
+    field_values,
+    has_field,
+    missing_fields,
+)
 
 # How the source_name of every fact from this source begins.
 SOURCE_LABEL = "Google Sheets: "
 
 # Some tabs carry totals, which feed the unit price and nothing else.
-_SHEET_FIELDS = (
-    *FIELDS,
+_TOTALS = (
     Field("total_revenue", ("Total_Revenue",), required=False),
     Field("units_sold", ("Units_Sold",), required=False),
 )
+_SHEET_FIELDS = (*FIELDS, *_TOTALS)
 
 
 def select_tab(records: DataFrame, spreadsheet_id: str | None, sheet_name: str | None) -> DataFrame:
@@ -31,7 +41,7 @@ def select_tab(records: DataFrame, spreadsheet_id: str | None, sheet_name: str |
     return records
 
 
-def mapped_lines(records: DataFrame) -> DataFrame:
+def mapped_lines(records: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """Each record once, as text under the common field names.
 
     ``status`` is ``ok``, ``malformed`` or ``missing_columns``, and only ``ok`` records have values.
@@ -41,7 +51,8 @@ def mapped_lines(records: DataFrame) -> DataFrame:
     # A retried fetch repeats whole records.
     distinct = records.select("record_seq", "sheet_name", "record_json").distinct()
     decoded = distinct.mapInArrow(
-        _decode_batches, "record_seq bigint, sheet_name string, positions array<int>, cells array<string>"
+        partial(_decode_batches, fields=(*layout.fields, *_TOTALS)),
+        "record_seq bigint, sheet_name string, positions array<int>, cells array<string>",
     )
     status = (
         F.when(F.isnull("positions"), "malformed")
@@ -61,7 +72,7 @@ def mapped_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def extract(records: DataFrame) -> Extract:
+def extract(records: DataFrame, layout: Layout = USUAL_LAYOUT) -> Extract:
     price_of_totals = finite_or_null(F.try_divide(parse_double("total_revenue"), parse_double("units_sold")))
     unit_price = (
         F.when(F.col("price_from") == "column", parse_double("unit_price"))
@@ -70,16 +81,16 @@ def extract(records: DataFrame) -> Extract:
     )
     return Extract.of(
         "sheets",
-        type_lines(mapped_lines(records), unit_price),
+        type_lines(mapped_lines(records, layout), unit_price, layout.date_formats),
         source_name=f"concat('{SOURCE_LABEL}', sheet_name)",
         seq="record_seq",
         problem="nullif(concat_ws(': ', status, missing_fields), 'ok')",
     )
 
 
-def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterable[pa.RecordBatch], fields: Sequence[Field]) -> Iterator[pa.RecordBatch]:
     # All records of a tab have the same keys.
-    positions_under = lru_cache(partial(field_positions, fields=_SHEET_FIELDS))
+    positions_under = lru_cache(partial(field_positions, fields=fields))
     for batch in batches:
         decoded = list(json_cells(batch["record_json"].to_pylist()))
         positions = [None if header is None else positions_under(header) for header, _ in decoded]

@@ -1,24 +1,28 @@
 """Uploaded CSV extracts: as files, or as the rows of an ``order_lines`` table."""
 
 from collections import defaultdict
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import utc_without_zone
 from tallyloom.operators.cleaning import type_lines
 from tallyloom.operators.ordering import number_rows
 from tallyloom.session import use_all_cores
 from tallyloom.sources.decoding import UnreadableFile, csv_rows
-from tallyloom.sources.extract import Extract, IncompleteExtract, field_columns
-from tallyloom.storage import Workspace, escape_glob
+from tallyloom.sources.extract import USUAL_LAYOUT, Extract, IncompleteExtract, Layout, complete_positions, field_values
+from tallyloom.sources.files import StoredFile, listing, made_scannable, scan
+from tallyloom.storage import Workspace
 from tallyloom.tables import ORDER_LINES
 
 # How the source_name of every fact from this source begins.
 SOURCE_LABEL = "CSV Local: "
 
+_FILE_NAME = "substring_index(file_path, '/', -1) AS file_name"
+_PLAIN_FIELD = r'(?!")[^,\n]*+'
+_QUOTED_FIELD = r'(?:^[\r\n]*|(?<=,))"(?:[^"]++|"")*+"'
+
 
 def raw_lines(order_lines: DataFrame) -> DataFrame:
     """The rows of an ``order_lines`` table under the common field names, still as text."""
@@ -32,63 +36,91 @@ def typed_lines(order_lines: DataFrame) -> DataFrame:
     return type_lines(raw_lines(order_lines))
 
 
-def extract(order_lines: DataFrame) -> Extract:
-    source_name = f"concat('{SOURCE_LABEL}', file_name)"
-    return Extract.of("uploads", typed_lines(order_lines), source_name=source_name, seq="row_seq")
+def extract(order_lines: DataFrame, layout: Layout = USUAL_LAYOUT) -> Extract:
+    """The table's columns are fixed, so of the layout only the date formats apply."""
+    return _extract(order_lines, layout, problem="NULL")
+
 
+def extract_files(files: Sequence[StoredFile], workspace: Workspace, layout: Layout = USUAL_LAYOUT) -> Extract:
+    """The lines of ``read_csv_files``, and a problem for each file without any bytes."""
+    empty = listing(workspace.spark, [file for file in files if not file.file_length])
+    problems = empty.selectExpr("-file_no AS row_seq", _FILE_NAME, "'unreadable: no header' AS problem")
+    lines = read_csv_files(files, workspace, layout).unionByName(problems, allowMissingColumns=True)
+    return _extract(lines, layout, problem="problem")
 
-def read_csv_files(spark: SparkSession, path: str, workspace: Workspace) -> DataFrame:
+
+def read_csv_files(files: Sequence[StoredFile], workspace: Workspace, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """Headed CSV files as an ``order_lines`` table: oldest file first, each in its own row order.
 
-    ``path`` is a file, folder or glob. Files may order their columns differently. A path without any
-    content, a file without a required column and a file that would lose lines all raise an error.
+    Files may order their columns differently. It is an error if none has any content, and if one is not UTF-8, lacks
+    a required column, leaves a quote open, mixes line ends or has a record longer than its header.
     """
-    files_by_header = _files_by_header(spark, path)
-    if not files_by_header:
-        raise FileNotFoundError(f"No CSV file with any content at {path}")
-    scans = [_scan(spark, header_line, files) for header_line, files in files_by_header.items()]
-    order = ["uploaded_at", "file_path", "position"]
-    numbered = number_rows(reduce(DataFrame.union, scans), order, workspace, "uploaded_lines").rows
+    spark, scannable = workspace.spark, made_scannable(files, workspace)
+    if not scannable:
+        raise FileNotFoundError("There is no CSV file with any content to load")
+    by_number = {file.file_no: file for file in scannable}
+    headers = workspace.materialize(_checked_headers(spark, scannable), "headers")
+
+    # Spark reads all files of a scan with one number of columns, so there is a scan per width of header.
+    files_by_width, known_headers = defaultdict(list), []
+    for header_line, numbers in headers.groupBy("header_line").agg(F.collect_list("file_no")).toLocalIterator():
+        header = _parse_header(header_line, origin := by_number[min(numbers)].file_path)
+        known_headers.append((header_line, complete_positions(header, layout.fields, origin)))
+        files_by_width[len(header)] += map(by_number.get, numbers)
+    mapped = spark.createDataFrame(known_headers, "header_line string, positions array<int>")
+    positions = workspace.materialize(headers.join(mapped, "header_line").drop("header_line"), "positions")
+
+    records = reduce(DataFrame.union, (_records(spark, group, width) for width, group in files_by_width.items()))
+    lines = records.join(positions, "file_no").selectExpr("* EXCEPT (cells, positions)", *field_values())
+    numbered = number_rows(lines, ["file_no", "position"], workspace, "uploaded_lines").rows
     return numbered.withColumnsRenamed({"id": "row_seq", "revenue": "sales_amount"}).select(ORDER_LINES.columns)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Spark reads all files of one scan under one header, so there is a scan per distinct first line.
+def _extract(order_lines: DataFrame, layout: Layout, problem: str) -> Extract:
+    typed = type_lines(raw_lines(order_lines), date_formats=layout.date_formats)
+    source_name = f"concat('{SOURCE_LABEL}', file_name)"
+    return Extract.of("uploads", typed, source_name=source_name, seq="row_seq", problem=problem)
 
-    One line per file is collected, which is no more than the file listing that Spark holds anyway.
-    """
-    first_blocks = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    lines = first_blocks.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
-    files_by_header = defaultdict(list)
-    for file_uri, header_line in lines.groupBy("file_path").agg(F.min_by("value", "position")).collect():
-        files_by_header[header_line].append(unquote(file_uri))
-    return files_by_header
 
+def _checked_headers(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    """Each file's first line, from a pass that fails on bytes which the CSV reader would replace without a word."""
 
-def _scan(spark: SparkSession, header_line: str, files: list[str]) -> DataFrame:
+    def read(paths: list[str]) -> DataFrame:
+        position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
+        return spark.read.text(paths).selectExpr("value", "_metadata", position)
+
+    checked = "if(is_valid_utf8(value), value, raise_error(file_path || ' is not UTF-8'))"
+    first_line = F.expr(f"min_by(value, if(trim({checked}) != '', position, NULL)) AS header_line")
+    return scan(spark, files, read).groupBy("file_no").agg(first_line)
+
+
+def _parse_header(line: str | None, origin: str) -> list[str | None]:
     try:
-        header, _ = csv_rows(header_line.encode())
+        return csv_rows((line or "").encode())[0]
     except UnreadableFile as error:
-        raise IncompleteExtract(f"{min(files)} has no readable header: {error}") from error
-    fields = field_columns(header, min(files))
-    names = [f"cell_{n}" for n in range(len(header))]
-    records = spark.read.csv(
-        [escape_glob(file) for file in files],
-        ", ".join(f"{name} string" for name in (*names, "irregular")),
+        raise IncompleteExtract(f"{origin} has no readable header: {error}") from error
+
+
+def _records(spark: SparkSession, files: Sequence[StoredFile], width: int) -> DataFrame:
+    """Spark shows the text of irregular records only. With a spare column, that is all but those one cell too long."""
+    names = [f"cell_{n}" for n in range(width)]
+    read = partial(
+        spark.read.csv,
+        schema=", ".join(f"{name} string" for name in (*names, "spare", "irregular")),
         header=True,
         multiLine=True,
         escape='"',
         columnNameOfCorruptRecord="irregular",
     )
-    # A record may be short. A long one has shifted cells, and an open quote has swallowed the lines after it.
-    is_long = F.isnotnull(names[-1])
-    is_open = F.concat_ws("", *names).contains("\n") & (F.regexp_count("irregular", F.lit('"')) % 2 == 1)
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    failure = F.raise_error(F.concat(file_name, F.lit(" has an unclosed quote or a record longer than its header")))
-    return records.select(
-        utc_without_zone("_metadata.file_modification_time").alias("uploaded_at"),
-        "_metadata.file_path",
-        F.when(F.isnotnull("irregular") & (is_long | is_open), failure).otherwise(file_name).alias("file_name"),
+    # A record may be short. A long one has shifted cells, and an open quote has swallowed the lines after it. Spark
+    # takes a file's first line end for all, so one of the other kind would end up inside a cell.
+    unquoted = F.regexp_replace("irregular", _QUOTED_FIELD, "quoted")
+    is_sound = unquoted.rlike(rf"^[\r\n]*+{_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{0,{width - 1}}}+(?<!\r)\z")
+    complaint = " has an unclosed quote, mixed line ends or a record longer than its header"
+    return scan(spark, files, read).select(
+        "file_no",
+        F.expr(_FILE_NAME),
+        F.col("modified_at").alias("uploaded_at"),
         F.monotonically_increasing_id().alias("position"),
-        *fields,
+        F.when(is_sound, F.array(*names)).otherwise(F.expr(f"raise_error(file_path || '{complaint}')")).alias("cells"),
     )

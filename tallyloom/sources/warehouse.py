@@ -1,37 +1,64 @@
 """The star schema as a folder of append-only Parquet tables."""
 
-from functools import partial
+import logging
+from functools import cached_property, partial
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.session import run_together
-from tallyloom.storage import Workspace, exists
+from tallyloom.storage import FreshFolder, Workspace, exists, qualified, read_text, write_text
 from tallyloom.tables import FACT_SALES, STAR_TABLES, Star, Table
 
+logger = logging.getLogger(__name__)
+
+# Files beside the tables: the address of the warehouse that this one is a copy of, and a sign that an order may
+# have several facts.
+_BASE_FILE = "_base"
+_LINE_GRAIN_FILE = "_line_grain"
+
 
 class Warehouse:
     """The tables under ``location``. Rows are only ever added, by one writer at a time.
 
-    With a ``base``, this is a copy of the warehouse in that folder. Since stored rows never change,
-    the copy shares the base's files and keeps only its own additions under ``location``: it costs
-    nothing to make at any size. The base is never written to, and must not be loaded into meanwhile.
+    Since stored rows never change, a copy of a warehouse shares the files of its base and holds only its own
+    additions and the base's address: it costs nothing to make at any size. The base is never written to through the
+    copy, and must not be loaded into while the copy is in use.
     """
 
-    def __init__(self, spark: SparkSession, location: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.base = base
 
     @classmethod
     def trial(cls, spark: SparkSession, copy_of: str | None = None) -> Self:
         """A new warehouse under the checkpoint root: a copy of the one in ``copy_of``, or an empty one."""
-        return cls(spark, Workspace(spark, "warehouse").location, copy_of)
+        location = Workspace(spark, "warehouse").location
+        if copy_of is not None:
+            write_text(spark, f"{location}/{_BASE_FILE}", qualified(spark, copy_of))
+        logger.info("The trial warehouse is %s", location)
+        return cls(spark, location)
+
+    @cached_property
+    def folders(self) -> list[str]:
+        """Where the tables' files are: in the folders of the base, if there is one, and in this one."""
+        link = f"{self.location}/{_BASE_FILE}"
+        inherited = Warehouse(self.spark, read_text(self.spark, link)).folders if exists(self.spark, link) else []
+        return [*inherited, self.location]
 
     def has(self, table: Table) -> bool:
         return bool(self._stored_paths(table))
 
+    def has_one_fact_per_order(self) -> bool:
+        return not any(exists(self.spark, f"{folder}/{_LINE_GRAIN_FILE}") for folder in self.folders)
+
+    def allow_several_facts_per_order(self) -> None:
+        if self.has_one_fact_per_order():
+            write_text(self.spark, f"{self.location}/{_LINE_GRAIN_FILE}", "")
+
     def create_missing_tables(self) -> list[Table]:
         """Create the star's absent tables, empty but with their schemas, and return which they were."""
         missing = [table for table in STAR_TABLES if not self.has(table)]
@@ -40,8 +67,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now. A missing table is an error."""
-        paths = self._stored_paths(table) or [table.path(self.location)]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self._read(self.spark, table)
 
     def star(self) -> Star:
         """The facts as of now. They are listed before the dimensions, so all their members are seen."""
@@ -49,22 +75,50 @@ class Warehouse:
 
     def star_of(self, facts: DataFrame) -> Star:
         """Some of the stored facts, such as those of one micro-batch, with the dimensions."""
-        return Star(lambda table: facts if table is FACT_SALES else self.read(table))
+        return Star(lambda table: facts if table is FACT_SALES else self.read(table), self.has_one_fact_per_order())
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Write the rows to a folder of their own, and only then move its files into the table.
+
+        What a killed write leaves behind is therefore never published by a later one. A stop among the moves leaves
+        some whole files in the table, and a load that is run again adds just the rest.
+        """
         conformed = rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
-        conformed.write.mode("append").parquet(table.path(self.location))
+        staging = FreshFolder(self.spark, f"{self.location}/_staging", table.name)
+        try:
+            conformed.write.parquet(staging.location)
+            staging.move_files_to(table.path(self.location))
+        finally:
+            staging.remove()
 
     def highest_id(self, table: Table) -> int:
-        """The id that new rows count up from, which is 0 for an empty table."""
-        return self.read(table).agg(F.max("id")).first()[0] or 0
+        """The id that new rows count up from, which is 0 for an empty table.
+
+        It comes from the files' footers. Only if a foreign writer left out the statistics are the ids themselves read.
+        """
+        try:
+            return self._read(self._footer_session, table).agg(F.max("id")).first()[0] or 0
+        except (Py4JJavaError, PySparkException):
+            logger.info("The footers of %s do not give its highest id, so the table is scanned", table.name)
+            return self.read(table).agg(F.max("id")).first()[0] or 0
+
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        """A session of its own, so that the reader which can aggregate footers is used for nothing else."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session
+
+    def _read(self, session: SparkSession, table: Table) -> DataFrame:
+        paths = self._stored_paths(table) or [table.path(self.location)]
+        return session.read.schema(table.schema).parquet(*paths)
 
     def _create(self, table: Table) -> None:
-        self.append(table, self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns)))
+        self.append(table, table.empty(self.spark))
 
     def _stored_paths(self, table: Table) -> list[str]:
-        paths = [table.path(folder) for folder in (self.base, self.location) if folder]
-        return [path for path in paths if exists(self.spark, path)]
+        return [path for path in map(table.path, self.folders) if exists(self.spark, path)]
 
 
 def read_star(spark: SparkSession, location: str) -> Star:

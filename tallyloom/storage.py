@@ -4,6 +4,7 @@ import logging
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +15,43 @@ logger = logging.getLogger(__name__)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same to any later session."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Copy one file, and return the ``qualified`` path of the copy."""
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(*resolve(spark, source), *resolve(spark, target), False, spark._jsc.hadoopConfiguration())
+    return qualified(spark, target)
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly ``path``. Spark takes every path it reads as a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
@@ -61,8 +88,18 @@ class FreshFolder:
     def location(self) -> str:
         return self._location
 
+    def move_files_to(self, target: str) -> None:
+        """Move the data files into a folder on the same file system, in order. A new folder appears all at once."""
+        file_system, folder = resolve(self.spark, target)
+        moves = [(self._location, target)]
+        if file_system.exists(folder):
+            parts = sorted(matching_paths(self.spark, f"{escape_glob(self._location)}/part-*"))
+            moves = [(part, f"{target}/{part.rpartition('/')[2]}") for part in parts]
+        for source, destination in moves:
+            _rename(self.spark, source, destination)
+
     def remove(self) -> None:
-        file_system, hadoop_path = _resolve(self.spark, self._location)
+        file_system, hadoop_path = resolve(self.spark, self._location)
         file_system.delete(hadoop_path, True)
 
 
@@ -98,7 +135,13 @@ class Workspace(FreshFolder):
         return count
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _rename(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, hadoop_path = resolve(spark, source)
+    if not file_system.rename(hadoop_path, resolve(spark, destination)[1]):
+        raise OSError(f"Could not move {source} to {destination}")

@@ -8,8 +8,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tallyloom.storage import escape_glob
 from tallyloom.tables import Table
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def arriving_rows(spark: SparkSession, table: Table, folder: str, max_files: int | None = None) -> DataFrame:
     """The table as a stream: the files that are there, oldest first, and then each new one.
@@ -17,14 +15,13 @@ def arriving_rows(spark: SparkSession, table: Table, folder: str, max_files: int
     A batch takes all waiting files, or at most ``max_files``. Set that for order lines only if the
     files' ages follow the order of their lines, since an earlier batch owns what it sees first.
     """
+    # By default Spark passes over a file that is moved in with a timestamp a week older than the newest.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     # A plain path would have to be a folder, whereas a pattern also matches a table that is one file.
     parent, _, name = table.path(folder).rpartition("/")
-    return _reader(spark, table.schema, max_files).parquet(f"{escape_glob(parent)}/{{{name}}}")
-
-
-def arriving_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the whole files anywhere under ``folder``. A file that is overwritten is not read again."""
-    return _reader(spark, _BINARY_FILES, max_files).load(folder, format="binaryFile", recursiveFileLookup=True)
+    return reader.parquet(f"{escape_glob(parent)}/{{{name}}}")
 
 
 def for_each_batch(
@@ -43,9 +40,3 @@ def for_each_batch(
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
-
-
-def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
-    # By default Spark passes over a file that is moved in with a timestamp a week older than the newest.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)

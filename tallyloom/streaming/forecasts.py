@@ -1,4 +1,4 @@
-"""Revenue forecasts that follow the fact table, retraining only the series that new facts touch."""
+"""Forecasts that follow the fact table, retraining only the series that new facts touch."""
 
 from pyspark.sql import DataFrame
 
@@ -17,16 +17,16 @@ _DAILY_SERIES = f"{_SERIES_DAY}, orders bigint, revenue {MONEY_TOTAL}, profit {M
 _FORECASTS = ", ".join([_SERIES_DAY, *(f"{column} double" for column in FORECAST_COLUMNS)])
 
 
-def revenue_forecasts(
-    facts: DataFrame, warehouse: Warehouse, location: str, interval: str | None = None
+def live_forecasts(
+    facts: DataFrame, warehouse: Warehouse, location: str, interval: str | None = None, spec: SeriesSpec = SeriesSpec()
 ) -> LiveTable:
     """Keep the tables ``daily_series`` and ``forecasts`` under ``location``, and return the second.
 
     The series hold exact decimal sums, so the forecasts do not depend on how the facts were batched.
     """
-    spark, spec = warehouse.spark, SeriesSpec()
+    spark = warehouse.spark
     series = SnapshotTable(spark, f"{location}/daily_series", _DAILY_SERIES)
-    forecasts = SnapshotTable(spark, f"{location}/forecasts", _FORECASTS)
+    forecasts = SnapshotTable(spark, f"{location}/forecasts", _FORECASTS, keys=SEGMENT)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
         with Workspace(spark, "changes") as workspace:
@@ -36,6 +36,6 @@ def revenue_forecasts(
 
             touched = series.read().join(arrived.select(*SEGMENT).distinct(), list(SEGMENT), "left_semi")
             rows = trainable_rows(daily_metrics(distribute(touched, spec), *SEGMENT), spec)
-            forecasts.upsert(workspace.materialize(ensemble(rows, spec), "forecasts"), SEGMENT)
+            forecasts.upsert(ensemble(rows, spec, workspace))
 
     return keep_current(forecasts, facts.select(*SALE_COLUMNS), refresh, interval)

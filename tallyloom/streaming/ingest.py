@@ -5,17 +5,20 @@ number. The stream keeps no state and has no watermark: the fact table itself is
 orders are known, so no order is ever too late and a batch that comes twice adds nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.plans.loader import load
-from tallyloom.sources import bucket
-from tallyloom.sources.extract import Extract
+from tallyloom.plans.loads import load_files
+from tallyloom.sources.extract import USUAL_LAYOUT, Extract, Layout
+from tallyloom.sources.files import StoredFile, list_files, listing
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.storage import Workspace
 from tallyloom.streaming.batches import for_each_batch
+from tallyloom.tables import LOAD_FILES
 
 
 def ingest(
@@ -33,15 +36,35 @@ def ingest(
     return for_each_batch(arrivals, load_batch, _progress_dir(warehouse, name), interval=interval)
 
 
-def ingest_files(warehouse: Warehouse, arrivals: DataFrame, name: str, interval: str | None = None) -> StreamingQuery:
-    """Load a stream of whole CSV files and workbooks, as ``batches.arriving_files`` gives it."""
+def ingest_folder(
+    warehouse: Warehouse,
+    address: str,
+    layout: Layout = USUAL_LAYOUT,
+    max_files: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Load the CSV files and workbooks that land under ``address``, in loads of at most ``max_files``.
 
-    def load_batch(files: DataFrame, batch_no: int) -> None:
-        with Workspace(warehouse.spark, "listing") as workspace:
-            objects = bucket.objects_from_files(files, workspace)
-            load(warehouse, bucket.extract(objects), load_name=f"{name} {batch_no}")
+    Spark's file stream would miss hidden names, empty files and files that are put again. So the stream is only a
+    clock, and its progress is the ``load_files`` table: a file is loaded unless that has its path, time and length.
+    """
 
-    return for_each_batch(arrivals, load_batch, _progress_dir(warehouse, name), interval=interval)
+    def load_new_files(_tick: DataFrame, _tick_no: int) -> None:
+        files = _not_yet_loaded(warehouse, list_files(warehouse.spark, address))
+        for group in batched(files, max_files or max(len(files), 1)):
+            load_files(warehouse, group, layout, load_name=f"files under {address}")
+
+    clock = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(clock, load_new_files, Workspace(warehouse.spark, "clock").location, interval=interval)
+
+
+def _not_yet_loaded(warehouse: Warehouse, files: Sequence[StoredFile]) -> Sequence[StoredFile]:
+    if not warehouse.has(LOAD_FILES):
+        return files
+    state = ["file_path", "modified_at", "file_length"]
+    unseen = listing(warehouse.spark, files).join(warehouse.read(LOAD_FILES), state, "left_anti")
+    numbers = set(unseen.select("file_no").toArrow()["file_no"].to_pylist())
+    return [file for file in files if file.file_no in numbers]
 
 
 def _progress_dir(warehouse: Warehouse, name: str) -> str:

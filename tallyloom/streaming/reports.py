@@ -90,12 +90,13 @@ def daily_trend(facts: DataFrame, warehouse: Warehouse, location: str, interval:
 def product_totals(facts: DataFrame, warehouse: Warehouse, location: str, interval: str | None = None) -> LiveTable:
     """Every product's lifetime totals. They need no join to be summed, so they live in the stream's state."""
     running_sums = sums_by_product(facts)
-    table = SnapshotTable(warehouse.spark, location, with_attributes(running_sums, warehouse.read(DIM_PRODUCT)).schema)
+    schema = with_attributes(running_sums, warehouse.read(DIM_PRODUCT)).schema
+    table = SnapshotTable(warehouse.spark, location, schema, keys=["id"])
 
     def refresh(changed_sums: DataFrame, _batch_no: int) -> None:
-        # The upsert reads the changes twice, and the state must be advanced exactly once.
+        # An upsert may read the changes twice, and the state must be advanced exactly once.
         with Workspace(warehouse.spark, "changes") as workspace:
             changed = workspace.materialize(changed_sums, "sums")
-            table.upsert(with_attributes(changed, warehouse.read(DIM_PRODUCT)), ["id"])
+            table.upsert(with_attributes(changed, warehouse.read(DIM_PRODUCT)))
 
     return keep_current(table, running_sums, refresh, interval, output_mode="update")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(28,4)"
@@ -41,6 +41,9 @@ class Table:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(folder))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return spark.range(0).selectExpr(*(f"cast(NULL AS {kind}) AS {name}" for name, kind in self.types.items()))
+
 
 # Extracts that wait to be loaded.
 
@@ -191,6 +194,22 @@ LOAD_PROBLEMS = Table(
         "problem": "string",
     },
 )
+LOAD_FILES = Table(
+    "load_files",
+    {
+        "loaded_at": "timestamp_ntz",
+        "file_path": "string",
+        "modified_at": "timestamp_ntz",
+        "file_length": "bigint",
+        "status": "string",
+        "extracted": "bigint",
+        "valid": "bigint",
+        "inserted": "bigint",
+        "skipped": "bigint",
+        "errors": "bigint",
+        "inserted_revenue": MONEY_TOTAL,
+    },
+)
 
 # Settings made by the users of the reports.
 
@@ -216,10 +235,19 @@ FORECAST_REQUESTS = Table(
 
 
 class Star:
-    """One state of the star schema. Each table is opened once, on first use, and then stays as it was."""
+    """One state of the star schema. Each table is opened once, on first use, and then stays as it was.
+
+    ``one_fact_per_order`` says that order ids are known to be unique, so that counting facts counts orders.
+    """
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    def __init__(self, read: Callable[[Table], DataFrame], one_fact_per_order: bool = False):
         self._read = cache(read)
+        self.one_fact_per_order = one_fact_per_order
+
+    def where(self, condition: Column | str) -> "Star":
+        """The same members, and the facts that meet a condition."""
+        facts = self.facts.where(condition)
+        return Star(lambda table: facts if table is FACT_SALES else self[table], self.one_fact_per_order)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)

@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import dropwhile
 from xml.dom import minidom
 
 from tallyloom import tables
@@ -55,6 +56,18 @@ def day(cell: str | None) -> date | None:
         return None
 
 
+def brand(product_name: str | None) -> str:
+    if product_name is None:
+        return "Necunoscut"
+    name = product_name.replace("ï¿½", " ")
+    if maker := re.search(r"\b[bB][yY]\s+([A-Za-z0-9&]+)", name):
+        return maker[1].capitalize()
+    words = list(dropwhile(lambda word: not re.search("[A-Za-z]", word), name.split()))
+    chosen = words[:3:2] if len(words) > 2 and words[1] == "&" else words[:1]
+    trimmed = [re.sub(r"^[^A-Za-z0-9&]+|[^A-Za-z0-9&]+$", "", word).capitalize() for word in chosen]
+    return " & ".join(trimmed) or "Brand Necunoscut"
+
+
 def _quotient(dividend: float | None, divisor: float | None) -> float | None:
     return None if dividend is None or not divisor else dividend / divisor
 
@@ -165,13 +178,14 @@ def _raw_lines(folder: str, source: str) -> Iterator[tuple[str, dict, dict]]:
             yield f"Google Sheets: {row['sheet_name']}", row, prices.get(row["price_from"], {})
 
 
-def expected_load(folder: str, *sources: str) -> tuple[list[dict], list[dict]]:
-    """The facts that loading these sources adds, without their brands, and the counts per source."""
+def expected_load(folder: str, *sources: str, refused_dates: str = "") -> tuple[list[dict], list[dict]]:
+    """The facts that loading these sources adds, and the counts per source. ``refused_dates`` is a pattern."""
 
     def by_id(table: tables.Table) -> list[dict]:
         return sorted(stored_rows(folder, table), key=lambda row: row["id"])
 
     categories = {row["product_name"]: row["category"] for row in by_id(tables.DIM_PRODUCT)}
+    brands = {row["product_name"]: row["brand"] for row in by_id(tables.DIM_PRODUCT)}
     regions = {(row["city"], row["country"]): row["region_name"] for row in by_id(tables.DIM_REGION)}
     known = {row["source_order_id"].strip() for row in by_id(tables.FACT_SALES)}
     facts, all_counts = [], []
@@ -181,7 +195,7 @@ def expected_load(folder: str, *sources: str) -> tuple[list[dict], list[dict]]:
             counts["extracted"] += 1
             text = {field: None if cells.get(field) in _NO_VALUE else cells[field] for field in FIELDS}
             when, quantity, revenue = day(text["order_date"]), whole_number(text["quantity"]), money(text["revenue"])
-            if None in (when, quantity, revenue):
+            if None in (when, quantity, revenue) or re.fullmatch(refused_dates, text["order_date"]):
                 continue
             order_id = (text["order_id"] or "").strip()
             outcome = "errors" if not order_id else "skipped" if order_id in known else "inserted"
@@ -189,6 +203,7 @@ def expected_load(folder: str, *sources: str) -> tuple[list[dict], list[dict]]:
                 "source_order_id": order_id,
                 "cal_date": when,
                 "category": categories.setdefault(text["product_name"], text["category"]),
+                "brand": brands.setdefault(text["product_name"], brand(text["product_name"])),
                 "region_name": regions.setdefault((text["city"], text["country"]), text["region_name"]),
                 "quantity": quantity,
                 "unit_price": _quotient(float(revenue), quantity),

@@ -37,11 +37,11 @@ def training_size(days: Sequence) -> int:
     return len(days) * 4 // 5
 
 
-def inputs_of(days: pd.DataFrame, metric: str = "daily_revenue") -> np.ndarray:
-    """The 24 inputs, of which the last seven are the calendar."""
+def inputs_of(days: pd.DataFrame, metric: str = "daily_revenue", lags: Sequence = (7, 14, 30, 60, 90)) -> np.ndarray:
+    """The inputs, of which the last seven are the calendar."""
     x, when = days[metric].astype(float), pd.to_datetime(days.cal_date).dt
     columns = [days[other] for other in METRICS if other != metric]
-    columns += [x.shift(k) for k in (7, 14, 30, 60, 90)]
+    columns += [x.shift(k) for k in lags]
     columns += [x.rolling(k).apply(np.mean, raw=True) for k in (7, 14, 30, 60)]
     columns += [x.ewm(span=k).mean() for k in (7, 30)]
     columns += [x.rolling(k).apply(lambda values: values.std(ddof=1), raw=True) for k in (7, 30)]

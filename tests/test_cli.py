@@ -19,3 +19,11 @@ def test_help_lists_the_jobs_and_not_their_helpers(capsys):
     listing = capsys.readouterr().out
     assert "load-csv-uploads" in listing and "single-forecast" in listing
     assert "target-warehouse" not in listing
+
+
+def test_settings_and_header_mappings_become_options():
+    parse = cli.build_parser().parse_args
+    fit = vars(parse(["fit-ridge", "sales", "--lags", "1", "2", "--test-share", "0.3"]))
+    assert (fit["lags"], fit["test_share"]) == ([1, 2], 0.3) and "input_cap" not in fit
+    load = parse(["load-folder", "sales", "--address", "inbox", "--headers", "revenue=Net", "profit=A=B"])
+    assert load.headers == {"revenue": "Net", "profit": "A=B"}

@@ -4,14 +4,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyloom.models import forecasting
+from tallyloom.models import forecasting, regression, scaling
+from tallyloom.operators.features import feature_matrix
 from tallyloom.operators.series import METRICS
-from tallyloom.plans import forecasts, training
+from tallyloom.operators.splits import trainable_rows
+from tallyloom.plans import forecasts, series, streams, training
 from tallyloom.plans.reports_sql import SALES
 from tallyloom.plans.series_sql import DAILY_SERIES_BY_REQUEST
-from tallyloom.tables import FORECAST_REQUESTS, STAR_TABLES
+from tallyloom.storage import Workspace
+from tallyloom.tables import DIMENSION_TABLES, FACT_SALES, FORECAST_REQUESTS, STAR_TABLES
 from tests import plain_models as plain
-from tests.support import assert_same_rows, copy_tables, query_duckdb, rows_of, stored_rows
+from tests.support import add_file, assert_same_rows, copy_tables, query_duckdb, rows_of, stored_rows
 
 
 def days_after(days: pd.DataFrame, count: int = 30) -> list[date]:
@@ -136,3 +139,87 @@ def test_the_whole_flow_gives_the_same_on_trial_for_real_and_when_repeated(spark
     for _ in range(2):
         assert_same_rows(forecasts.extracts_to_forecast(spark, odd_dir, warehouse_dir=location), on_trial)
     assert_same_rows(forecasts.ensemble_forecast(spark, location), on_trial)
+
+
+def test_a_failed_fit_is_reported_and_changes_no_other_series(spark, monkeypatch, caplog):
+    rows = trainable_rows(plain.named_series(spark, {"fine": range(20), "doomed": range(13)}), plain.NAMED)
+    expected = rows_of(forecasting.ensemble(rows, plain.NAMED, Workspace(spark, "test")).where("name = 'fine'"))
+    quartile = scaling._quartile
+
+    def failing(ordered: np.ndarray, quarters: int) -> np.ndarray:
+        return 1 / 0 if len(ordered) == 13 else quartile(ordered, quarters)
+
+    failing.__module__ = scaling.__name__
+    monkeypatch.setattr(scaling, "_quartile", failing)
+    assert_same_rows(forecasting.ensemble(rows, plain.NAMED, Workspace(spark, "test")), expected)
+    description, count, location = caplog.records[-1].args
+    assert (description, count, spark.read.parquet(location).first().name) == (forecasting.FAILED_SERIES, 1, "doomed")
+
+    matrix = feature_matrix(rows, plain.NAMED)
+    for job, column in ((regression.feature_importance, "importance"), (scaling.clip_inputs, "ma_7")):
+        results = job(matrix, plain.NAMED).collect()
+        assert {(row.name, row[column] is None) for row in results} == {("fine", False), ("doomed", True)}
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (series.clip_outliers_iqr, "ma_7"),
+        (training.fit_ridge, "prediction"),
+        (forecasts.product_demand_forecast, "lr_forecast"),
+        (forecasts.sales_forecast_report, "lr_raw"),
+        (streams.stream_forecast_refresh, "lr_raw"),
+    ],
+)
+def test_a_lower_input_cap_takes_effect_and_is_reported(spark, odd_dir, caplog, job, column):
+    uncapped = sorted(row[column] for row in job(spark, odd_dir, input_cap=float("inf")).collect())
+    assert scaling.CAPPED_SERIES not in caplog.text
+    assert sorted(row[column] for row in job(spark, odd_dir, input_cap=5).collect()) != pytest.approx(uncapped)
+    assert scaling.CAPPED_SERIES in caplog.text
+
+
+def test_a_replay_sees_only_earlier_days_and_is_scored_on_later_ones(spark, odd_dir):
+    latest, expected = max(days.cal_date.max() for _, days in plain.slices(odd_dir, min_rows=1)), []
+    for keys, days in plain.slices(odd_dir):
+        for cutoff in (latest - timedelta(back) for back in (30, 60, 90)):
+            if len(history := days[days.cal_date <= cutoff]) >= 10:
+                level, mean = plain.ridge_forecast(history)["lr_forecast"], history.daily_revenue.mean()
+                actual = days.daily_revenue[days.cal_date.isin(days_after(history))]
+                errors = {"actual_mean": actual, "lr_mae": abs(actual - level), "baseline_mae": abs(actual - mean)}
+                made = {"cutoff_date": cutoff, "history_rows": len(history), "hist_mean": mean, "lr_forecast": level}
+                scored = {name: values.mean() if len(values) else None for name, values in errors.items()}
+                expected.append(keys | made | scored | {"scored_days": len(actual)})
+    assert_same_rows(forecasts.forecast_accuracy_report(spark, odd_dir).select(*expected[0]), expected)
+
+
+def test_a_replay_from_the_end_is_the_ensemble_and_has_no_errors(spark, odd_dir, ensemble):
+    replayed = forecasts.forecast_accuracy_report(spark, odd_dir, cutoff_dates=["2999-01-01"])
+    columns = ["region_name", "category", "lr_forecast", "gb_forecast", "forecast"]
+    unscored = replayed.where("scored_days = 0 AND coalesce(forecast_mae, forecast_mape) IS NULL").select(columns)
+    assert_same_rows(unscored, ensemble[columns].drop_duplicates().to_dict("records"))
+
+
+def test_models_that_saw_all_facts_give_the_ensemble_once_read_back(spark, odd_dir, ensemble):
+    saved = forecasts.forecast_from_saved_models(spark, odd_dir, as_of="2999-01-01")
+    assert_same_rows(saved.drop("trained_rows"), ensemble.to_dict("records"))
+
+
+def test_older_models_score_the_present_last_row(spark, odd_dir, tmp_path, caplog):
+    facts = stored_rows(odd_dir, FACT_SALES)
+    as_of = sorted(fact["created_at"] for fact in facts if fact["created_at"])[len(facts) // 2]
+    earlier = copy_tables(odd_dir, tmp_path / "earlier", *DIMENSION_TABLES)
+    add_file(earlier, FACT_SALES, [fact for fact in facts if not fact["created_at"] or fact["created_at"] < as_of])
+    present, expected = {tuple(keys.values()): days for keys, days in plain.slices(odd_dir)}, []
+    for keys, days in plain.slices(earlier):
+        now = present[tuple(keys.values())]
+        old_inputs, new_inputs = (plain.inputs_of(each, "daily_quantity", lags=(1, 3)) for each in (days, now))
+        inputs = plain.prepared(np.vstack([old_inputs, new_inputs[-1]]), fit_rows=len(days))
+        raw = plain.ridge(inputs, days.daily_quantity[: plain.training_size(days)])[-1]
+        expected += [keys | {"cal_date": day, "trained_rows": len(days), "lr_raw": raw} for day in days_after(now)]
+
+    models_dir = str(tmp_path / "models")
+    settings = {"metric": "daily_quantity", "lags": (1, 3)}
+    forecasts.train_models(spark, odd_dir, models_dir=models_dir, as_of=str(as_of), **settings)
+    found = forecasts.forecast_with_models(spark, odd_dir, models_dir=models_dir)
+    assert_same_rows(found.select(*expected[0]), expected)
+    assert "Series without a stored model" in caplog.text

@@ -148,3 +148,18 @@ def test_scores_skip_what_they_cannot_judge(spark):
     scorers = (scores.r2, scores.mae, scores.mape)
     found = predictions.agg(*(score("guess", split) for split in ("train", "test") for score in scorers)).first()
     assert list(found) == pytest.approx([0.75, 1.0, 0.25, None, 0.1, 1.0])
+
+
+def test_the_first_date_format_that_reads_a_real_day_wins(spark):
+    formats = ["d.M.yyyy", "M.d.yyyy", "yyyy-MM-dd'T'HH:mm:ss"]
+    expected = {
+        " 05.01.2026 ": date(2026, 1, 5),
+        "1.13.2026": date(2026, 1, 13),
+        "2026-01-05T23:59:59": date(2026, 1, 5),
+    }
+    expected |= dict.fromkeys(["30.2.2026", "5x1x2026", "5.1.2026 x", "2026-01-05T24:00:00", "1/5/2026", "", None])
+    cells = spark.createDataFrame([(cell,) for cell in expected], "cell string")
+    assert dict(cells.select("cell", parsing.parse_date("cell", formats)).collect()) == expected
+    for unusable in ("d.M", "d.M.yy", "d MMM yyyy"):
+        with pytest.raises(ValueError, match="needs a year"):
+            parsing.parse_date("cell", [unusable])

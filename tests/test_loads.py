@@ -1,22 +1,23 @@
+import json
+import re
 from dataclasses import astuple
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
 
 from tallyloom.operators.facts import Grain
-from tallyloom.plans import extracts, loads, maintenance, reports
+from tallyloom.plans import extracts, loads, maintenance, reports, series, streams
 from tallyloom.plans.loader import LoadResult, load
 from tallyloom.plans.reports_sql import SALES
 from tallyloom.sources import uploads
-from tallyloom.sources.extract import Extract, IncompleteExtract
+from tallyloom.sources.extract import Extract, IncompleteExtract, Layout
 from tallyloom.sources.warehouse import Warehouse
-from tallyloom.tables import DIM_PRODUCT, FACT_SALES, LOAD_LOG, LOAD_PROBLEMS, ORDER_LINES, STAR_TABLES
+from tallyloom.tables import DIM_PRODUCT, FACT_SALES, LOAD_LOG, LOAD_PROBLEMS, ORDER_LINES, SHEET_RECORDS, STAR_TABLES
 from tests import plain_loader
 from tests.odd_tables import HEADERS, extract_file, sheet_xml, workbook_bytes
-from tests.support import assert_same_rows, order_line, query_duckdb, rows_of
+from tests.support import add_file, assert_same_rows, copy_tables, order_line, query_duckdb, rows_of
 
 SMALL_EXTRACT = f"""{",".join(HEADERS.values())}
 A-1,1/1/2017,Desk Lamp by LUMO,Furniture,Lighting,Cust A,Springfield,US,East,Consumer,2,100,0,20
@@ -53,12 +54,12 @@ def all_sources(spark, data_dir) -> LoadResult:
     ],
 )
 def test_sources_load_as_they_would_line_by_line(spark, data_dir, job, sources):
-    assert_same_rows(job(spark, data_dir).drop("brand"), plain_loader.expected_load(data_dir, *sources)[0])
+    assert_same_rows(job(spark, data_dir), plain_loader.expected_load(data_dir, *sources)[0])
 
 
 def test_all_sources_load_as_they_would_one_after_another(all_sources, data_dir):
     facts, counts = plain_loader.expected_load(data_dir, "uploads", "bucket", "sheets")
-    assert_same_rows(all_sources.added_facts().drop("brand"), facts)
+    assert_same_rows(all_sources.added_facts(), facts)
     logged = all_sources.warehouse.read(LOAD_LOG).where("status = 'finished'")
     assert_same_rows(logged.select(*counts[0]), counts)
 
@@ -110,11 +111,28 @@ def test_from_a_csv_file_to_the_reports(spark, tmp_path):
     brands = [(row.brand, row.revenue) for row in reports.top_brands(spark, warehouse.location).collect()]
     assert brands == [("Stone & Wood", 200), ("Lumo", 150), ("Brand Necunoscut", 40)]
 
+    def figures(job, *columns: str, **options) -> list[tuple]:
+        return sorted(map(tuple, job(spark, warehouse.location, **options).select(*columns).collect()))
+
+    sections = ("section", "orders", "revenue", "profit")
+    assert figures(reports.sales_overview_report, *sections)[-1] == ("total", 3, 350, -30)
+    assert figures(reports.sales_overview_report, *sections, regions=[]) == [("total", 0, 0, 0)]
+    regions = figures(reports.regional_performance, "rank_no", "region_name", "revenue", "profit", "orders")
+    assert regions == [(1, "East", 300, -30, 2), (2, "West", 90, 10, 2)]
+    categories = figures(reports.category_performance, "category", "revenue", "profit", "quantity", "profit_rate")
+    assert categories == [("Furniture", 350, -30, 7, -8.57), ("Office", 40, 10, 0, 25.0)]
+    statuses = figures(reports.profit_status_counts, "profit_status", "nr_comenzi")
+    assert statuses == [("Neprofitabil", 2), ("Profitabil", 2)]
+    products = figures(reports.product_kpis, "total_products", "total_brands", "total_categories", "avg_profit_margin")
+    assert products == [(3, 3, 2, pytest.approx(40 / 9))]
+    losses = figures(reports.loss_making_products, "brand", "total_profit", "profit_margin")
+    assert losses == [("Stone & Wood", -50, -25)]
+
 
 def test_a_missing_path_or_column_fails_the_run(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     (tmp_path / "in").mkdir()
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
         loads.load_csv_files(warehouse, str(tmp_path / "absent.csv"))
     with pytest.raises(FileNotFoundError):
         loads.load_csv_files(warehouse, str(tmp_path / "in"))
@@ -139,6 +157,73 @@ def test_a_folder_of_mixed_files_loads_what_it_can(spark, tmp_path):
     assert result.counts[0].unusable == 1
 
 
+@pytest.mark.parametrize("load_address", [loads.load_csv_files, loads.load_bucket_folder])
+def test_hidden_names_are_loaded_and_empty_files_reported(spark, tmp_path, load_address):
+    for name in ("a.csv", "_june.csv", ".x.csv", "_old/b.csv", "_temporary/c.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(extract_file(order_line(0, name)))
+    for name in ("empty.csv", "_SUCCESS"):
+        (tmp_path / name).touch()
+
+    result = load_address(Warehouse.trial(spark), str(tmp_path))
+    facts = result.added_facts().collect()
+    assert {fact.source_order_id for fact in facts} == {"a.csv", "_june.csv", ".x.csv", "_old/b.csv"}
+    assert all(re.split("[ /]", fact.source_name)[-1] == Path(fact.source_order_id).name for fact in facts)
+    (problem,) = result.warehouse.read(LOAD_PROBLEMS).collect()
+    assert problem.source_name.endswith("empty.csv") and problem.problem == "unreadable: no header"
+    assert astuple(result.counts[0])[1:] == (4, 4, 4, 0, 0, 1)
+
+
+def test_a_folder_load_accounts_for_each_file(spark, tmp_path):
+    lines = [order_line(0, "A-1"), order_line(0, "A-1"), order_line(0, " "), order_line(0, "A-2", quantity="x")]
+    files = {"a.csv": extract_file(*lines), "b.csv": extract_file(), "c.xlsx": b"", "d.txt": b"notes"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    accounts = loads.load_folder(spark, "unused", address=str(tmp_path), warehouse_dir=Warehouse.trial(spark).location)
+    assert sorted(map(tuple, accounts.collect())) == [
+        ("a.csv", "ok", 4, 3, 1, 1, 1, 10),
+        ("b.csv", "ok", 0, 0, 0, 0, 0, 0),
+        ("c.xlsx", "unreadable", 0, 0, 0, 0, 0, 0),
+        ("d.txt", "unsupported", 0, 0, 0, 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("source", ["csv", "bucket", "sheets", "table"])
+def test_every_source_takes_its_own_headers_and_date_formats(spark, tmp_path, source):
+    line = order_line(1, "A-1", order_date="05.01.2026", sales_amount="7", profit="2")
+    cells = {header: line[column] for column, header in (HEADERS | {"sales_amount": "Net", "profit": "Sales"}).items()}
+    (tmp_path / "a.csv").write_text(f"{','.join(cells)}\n{','.join(cells.values())}")
+    add_file(tmp_path, SHEET_RECORDS, [{"record_seq": 1, "sheet_name": "tab", "record_json": json.dumps(cells)}])
+    table = spark.createDataFrame([cells | {"line_no": 1}])
+    job, options = {
+        "csv": (loads.load_csv_uploads, {"csv_path": f"{tmp_path}/a.csv"}),
+        "bucket": (loads.load_bucket_objects, {"address": f"{tmp_path}/*.csv"}),
+        "sheets": (loads.load_sheet_records, {}),
+        "table": (loads.load_table, {"source": table, "label": "partner", "order_column": "line_no"}),
+    }[source]
+    layout = {"headers": {"revenue": "Net", "profit": "Sales"}, "date_formats": ["d.M.yyyy"]}
+    (fact,) = job(spark, str(tmp_path), **options, **layout).collect()
+    assert (fact.cal_date, fact.revenue, fact.profit) == (date(2026, 1, 5), 7, 2)
+
+
+def test_a_mapping_must_name_known_fields_and_present_columns(spark):
+    with pytest.raises(ValueError, match="Unknown fields turnover"):
+        Layout({"turnover": "Net"})
+    table = spark.createDataFrame([order_line(1, "A-1")], ORDER_LINES.schema).withColumnsRenamed(HEADERS)
+    with pytest.raises(IncompleteExtract, match="required columns: Ref"):
+        Extract.from_table("partner", table, "row_seq", Layout({"order_id": "Ref"}))
+
+
+def test_a_trial_folder_reads_like_a_physical_copy(spark, odd_dir, tmp_path):
+    trial, physical = Warehouse.trial(spark, copy_of=odd_dir).location, copy_tables(odd_dir, tmp_path, *STAR_TABLES)
+    for location in (trial, physical):
+        loads.load_csv_uploads(spark, odd_dir, warehouse_dir=location)
+    copy_of_trial = Warehouse.trial(spark, copy_of=trial).location
+    for location in (trial, copy_of_trial):
+        assert_same_rows(reports.sales_kpis(spark, location), reports.sales_kpis(spark, physical))
+    assert_same_rows(streams.stream_daily_trend(spark, trial), reports.daily_trend(spark, physical))
+
+
 def test_any_table_with_the_usual_headers_can_be_loaded(spark):
     lines = spark.createDataFrame([order_line(9, "A-1"), order_line(4, "A-1", sales_amount="3")], ORDER_LINES.schema)
     typed = lines.selectExpr("* EXCEPT (order_date, profit)", "date'2026-03-01' AS order_date", "1e-7 AS unit_price")
@@ -184,6 +269,7 @@ def test_at_line_grain_only_new_products_of_a_known_order_are_added(spark):
     assert load_lines(warehouse, *lines, grain=Grain.ORDER_PRODUCT).counts[0].inserted == 2
     again = load_lines(warehouse, *lines, order_line(4, "A-1", product_name="Lamp"), grain=Grain.ORDER_PRODUCT)
     assert [fact.product_name for fact in again.added_facts().collect()] == ["Lamp"]
+    assert series.daily_segment_totals(spark, warehouse.location).first().nr_orders == 1
 
 
 def test_setup_and_member_upserts_change_nothing_the_second_time(spark, odd_dir, tmp_path):

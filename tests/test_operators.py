@@ -1,5 +1,4 @@
 from datetime import date
-from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -11,6 +10,7 @@ from tallyloom.models import scaling
 from tallyloom.operators import features, gaps, splits
 from tallyloom.operators.lookup import Lookup, look_up
 from tallyloom.operators.ordering import first_per_key, number_rows
+from tallyloom.operators.series import SeriesSpec
 from tallyloom.plans import series
 from tallyloom.storage import Workspace
 from tests.plain_models import NAMED, named_series
@@ -97,7 +97,8 @@ def test_gaps_are_counted_bridged_and_filled(spark):
 
 
 def test_splits_and_folds(spark):
-    rows = splits.chronological_split(named_series(spark, {"a": range(10)}), NAMED, Fraction(3, 10))
+    spec = SeriesSpec.of(keys=NAMED.keys, test_share=0.3)
+    rows = splits.chronological_split(named_series(spark, {"a": range(10)}), spec)
     assert column_of(rows, "split_name") == ["train"] * 7 + ["test"] * 3
     folds = splits.expanding_folds(rows)
     assert column_of(folds.where("fold = 0"), "split_name") == ["train"] * 4 + ["test"] * 2 + [None] * 4
@@ -108,5 +109,5 @@ def test_stored_scalers_score_single_rows(spark, odd_dir, tmp_path):
     scalers_dir, is_late = str(tmp_path / "scalers"), F.col("cal_date") > date(2025, 2, 20)
     standardized = series.standardize_features(spark, odd_dir, scalers_dir=scalers_dir)
     late_rows = series.feature_matrix(spark, odd_dir).where(is_late)
-    rescored = scaling.apply_scalers(late_rows, spark.read.parquet(scalers_dir), series.REVENUE)
+    rescored = scaling.apply_scalers(late_rows, spark.read.parquet(scalers_dir), SeriesSpec())
     assert_same_rows(rescored, standardized.where(is_late))

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
-from tallyloom.plans import extracts, reports, series, training
+from tallyloom.operators.lookup import narrowed_to
+from tallyloom.plans import extracts, forecasts, loads, reports, series, training
+from tallyloom.tables import DIM_PRODUCT, FACT_SALES, STAR_TABLES
+from tests.support import add_file, assert_same_rows, copy_tables, rows_of
 
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    def explain(job, **options) -> str:
-        job(spark, sample_dir, **options).explain("formatted")
+    def explain(job, folder: str = sample_dir, **options) -> str:
+        job(spark, folder, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -57,3 +60,46 @@ def test_orders_are_reduced_before_their_shuffle(plan_of):
 
 def test_features_and_fitting_share_one_shuffle(plan_of):
     assert operators(plan_of(training.fit_ridge)).count("Exchange") == 1
+
+
+def shuffles(plan: str) -> list[str]:
+    """The columns that enter each shuffle."""
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+
+
+def test_the_overview_filters_its_year_at_the_scan_and_shuffles_the_facts_once(plan_of, configure, odd_dir, tmp_path):
+    location = copy_tables(odd_dir, tmp_path, *STAR_TABLES)
+    add_file(location, DIM_PRODUCT, [{"id": 10**6 + n} for n in range(100_000)])
+    add_file(location, FACT_SALES, [{"id": 10**6 + n, "product_id": n} for n in range(100_000)])
+    configure("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    plan = plan_of(reports.sales_overview_report, location)
+    assert re.search(r"PushedFilters: \[.*In\(date_id,", plan) and "SortMergeJoin" in operators(plan)
+    assert sum("product_id" in columns and "profit" in columns for columns in shuffles(plan)) == 1
+
+
+def test_order_ids_are_not_shuffled_to_be_counted(plan_of):
+    (columns,) = shuffles(plan_of(series.daily_segment_totals))
+    assert "source_order_id" not in columns
+
+
+def test_a_batch_too_large_to_broadcast_still_spares_most_stored_keys_the_shuffle(spark, no_broadcasts):
+    stored = spark.range(300_000).selectExpr("nullif(concat('A-', id), 'A-7') AS order_id")
+    batch = spark.range(-5_000, 5_000).selectExpr("nullif(concat('A-', id), 'A-7') AS order_id")
+    passed = narrowed_to(stored, batch, null_matches=True)
+    assert passed.intersect(batch).count() == 5_000 and passed.count() < 5_100
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        extracts.resolve_fact_keys,
+        loads.load_order_line_facts,
+        reports.approx_outlier_fences,
+        forecasts.product_demand_forecast,
+    ],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, configure, job):
+    expected = rows_of(job(spark, odd_dir))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert expected
+    assert_same_rows(job(spark, odd_dir), expected)

@@ -6,6 +6,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyloom.plans import extracts
 from tallyloom.sources import bucket, uploads
+from tallyloom.sources.files import list_files
 from tallyloom.storage import Workspace
 from tallyloom.tables import BUCKET_OBJECTS
 from tests import plain_loader
@@ -70,7 +71,7 @@ def test_csv_files_are_read_oldest_first_under_their_own_headers(spark, tmp_path
         os.utime(tmp_path / name, (age * 60,) * 2)
 
     with Workspace(spark, "test") as workspace:
-        lines = uploads.read_csv_files(spark, str(tmp_path), workspace).orderBy("row_seq")
+        lines = uploads.read_csv_files(list_files(spark, str(tmp_path)), workspace).orderBy("row_seq")
         found = lines.select("row_seq", "file_name", "uploaded_at", "order_id", "product_name", "profit").collect()
     assert list(map(tuple, found)) == [
         (1, "z [old] 100%+.csv", datetime(1970, 1, 1), " B-1 ", "Acme Stapler", "1"),
@@ -79,15 +80,39 @@ def test_csv_files_are_read_oldest_first_under_their_own_headers(spark, tmp_path
     ]
 
 
-@pytest.mark.parametrize("damage", [b'A-2,1/5/2026,"never closed', b"A-2" + b",x" * len(HEADERS)])
-def test_a_csv_file_may_have_short_records_but_no_long_or_open_ones(spark, tmp_path, damage):
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (b'A-2,1/5/2026,"never closed\nA-3,1/5/2026', "unclosed quote"),
+        (b'A-2,1/5/2026,"cut off', "unclosed quote"),
+        (b"A-2" + b"," * (len(HEADERS) - 1) + b'"last cell\r\nA-3', "unclosed quote"),
+        (b"A-2,1/5/2026\n" * 3, "mixed line ends"),
+        (b"A-2" + b",x" * len(HEADERS), "longer than its header"),
+        (b"A-2" + b",x" * (len(HEADERS) - 2) + b",,55", "longer than its header"),
+        (b"A-2" + b"," * len(HEADERS), "longer than its header"),
+        ("A-2,1/5/2026,Café Mug".encode("latin-1"), "not UTF-8"),
+    ],
+)
+def test_a_damaged_record_fails_a_csv_file(spark, tmp_path, damage, complaint):
     # The damaged records are made up for the test.
-    header, line = extract_file(order_line(0, "A-1")).splitlines()
-    path = tmp_path / "orders.csv"
-    path.write_bytes(b"\n".join([header, b'A-2,1/5/2026,"two\nlines"', b'A-3,1/5/2026,12" Rack', line]))
+    (tmp_path / "orders.csv").write_bytes(extract_file(order_line(0, "A-1")) + damage)
+    with Workspace(spark, "test") as workspace, pytest.raises(SparkRuntimeException, match=f"orders.csv .*{complaint}"):
+        uploads.read_csv_files(list_files(spark, str(tmp_path)), workspace)
+
+
+def test_a_csv_file_may_have_short_records(spark, tmp_path):
+    records = [b'A-2,1/5/2026,"two\nlines"', b'A-3,1/5/2026,12" Rack', b"", b'"A,""4' + b"," * 400 + b'",x', b"A-5"]
+    (tmp_path / "orders.csv").write_bytes(extract_file() + b"\r\n".join(records))
     with Workspace(spark, "test") as workspace:
-        assert uploads.read_csv_files(spark, str(path), workspace).count() == 3
+        assert uploads.read_csv_files(list_files(spark, str(tmp_path)), workspace).count() == 4
 
-    path.write_bytes(b"\n".join([header, line, damage, line, line]))
-    with Workspace(spark, "test") as workspace, pytest.raises(SparkRuntimeException, match="unclosed quote"):
-        uploads.read_csv_files(spark, str(path), workspace)
+
+def test_files_are_decoded_where_they_are_read(spark, tmp_path, no_broadcasts, monkeypatch, capsys):
+    monkeypatch.setattr("tallyloom.sources.files.FILES_PER_SCAN", 2)
+    for n in range(1, 4):
+        (tmp_path / f"{n} [+%].csv").write_bytes(extract_file(order_line(0, f"A-{n}")))
+    with Workspace(spark, "test") as workspace:
+        rows = bucket.extract_files(list_files(spark, str(tmp_path)), workspace).rows
+        rows.explain()
+        assert " Exchange" not in capsys.readouterr().out
+        assert sorted(rows.select("seq", "order_id").collect()) == [(1, "A-1"), (2, "A-2"), (3, "A-3")]

@@ -1,13 +1,16 @@
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from tallyloom.sources import snapshots
 from tallyloom.sources.database import Database
 from tallyloom.sources.snapshots import SnapshotTable
-from tallyloom.sources.warehouse import read_star
+from tallyloom.sources.warehouse import Warehouse, read_star
 from tallyloom.storage import Workspace, checkpoint_root, exists
 from tallyloom.tables import FACT_SALES, STAR_TABLES
 from tests.support import assert_same_rows
@@ -33,18 +36,35 @@ def test_a_snapshot_table_survives_a_failed_write_and_ignores_old_versions(spark
     assert (table.version(), table.read().count()) == (-1, 2)
 
 
-def test_upserts_replace_whole_keys_and_remove_only_their_own_old_snapshots(spark, tmp_path):
-    schema = "key string, value int"
-    SnapshotTable(spark, str(tmp_path), schema).upsert(spark.createDataFrame([("a", 0)], schema), ["key"])
-    table = SnapshotTable(spark, str(tmp_path), schema)
-    for rows in ([(None, 1), (None, 2)], [("b", 3)], [(None, 4)]):
-        table.upsert(spark.createDataFrame(rows, schema), ["key"])
-    assert set(map(tuple, table.read().collect())) == {("a", 0), ("b", 3), (None, 4)}
-    assert sorted(folder.name.split("_")[1] for folder in Path(tmp_path).iterdir()) == ["1", "3", "4"]
+def test_upserts_replace_whole_keys_and_remove_only_their_own_old_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_CHANGE_SETS", 2)
+    schema, expected = "key string, value int", {"a": [0]}
+    SnapshotTable(spark, str(tmp_path), schema, ["key"]).upsert(spark.createDataFrame([("a", 0)], schema))
+    table = SnapshotTable(spark, str(tmp_path), schema, ["key"])
+    for key, *values in ((None, 1, 2), (None, 4), ("b", 3), ("b", 5, 6), ("c", 7), ("a", 8)):
+        table.upsert(spark.createDataFrame([(key, value) for value in values], schema))
+        expected[key] = values
+        assert set(map(tuple, table.read().collect())) == {(k, value) for k in expected for value in expected[k]}
+    kept = sorted(folder.name.rpartition("_")[0] for folder in Path(tmp_path).iterdir())
+    assert kept == ["changes_5", "changes_6", "snapshot_1", "snapshot_4", "snapshot_7"]
+    assert [Path(folder).name.rpartition("_")[0] for folder in table.superseded()] == ["snapshot_1"]
+
+
+@pytest.mark.parametrize("has_statistics", [True, False])
+def test_the_highest_id_comes_from_the_footers_where_they_have_it(spark, tmp_path, has_statistics):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create_missing_tables()
+    assert warehouse.highest_id(FACT_SALES) == 0
+    path = Path(FACT_SALES.path(tmp_path), "foreign.parquet")
+    pq.write_table(pa.table({"id": range(1000)}), path, write_statistics=has_statistics)
+    if has_statistics:
+        # The pages are deliberately corrupted, so that only the footer can give the answer.
+        path.write_bytes(b"PAR1" + bytes(200) + path.read_bytes()[204:])
+    assert warehouse.highest_id(FACT_SALES) == 999
 
 
 def test_an_export_that_fails_half_way_or_is_repeated_loses_and_doubles_nothing(spark, odd_dir, monkeypatch):
-    database, star = Database.embedded(spark), read_star(spark, odd_dir)
+    database, star = Database.embedded(spark, connections=3), read_star(spark, odd_dir)
     write = DataFrameWriter.jdbc
 
     def write_some_facts_and_fail(writer, url, table, *arguments):
@@ -61,3 +81,4 @@ def test_an_export_that_fails_half_way_or_is_repeated_loses_and_doubles_nothing(
     for table in STAR_TABLES:
         doubles = table.columns_of_type("double")
         assert_same_rows(database.read(table).drop(*doubles), star[table].drop(*doubles))
+    assert database.read(FACT_SALES).rdd.getNumPartitions() == 3

@@ -13,6 +13,7 @@ from tallyloom.models.boosting import boosted_trees
 from tallyloom.models.per_series import map_series
 from tallyloom.models.scaling import Scaler
 from tallyloom.operators.features import feature_matrix
+from tallyloom.operators.series import METRICS
 from tallyloom.operators.splits import chronological_split, trainable_rows
 from tallyloom.plans import training
 from tests import plain_models as plain
@@ -110,10 +111,11 @@ def test_the_causal_backtest_uses_only_earlier_rows(spark, data_dir):
     assert_same_rows(training.causal_ridge_backtest(spark, data_dir), expected)
 
 
-def test_trees_equal_exhaustive_ones_when_every_value_has_a_bin():
+@pytest.mark.parametrize(("rows", "distinct_values"), [(60, 12), (150, 10_000)])
+def test_trees_equal_exhaustive_ones(rows, distinct_values):
     chance = np.random.default_rng(3)
-    inputs = chance.integers(0, 12, (60, 3)).astype(float)
-    target = inputs[:, 0] * inputs[:, 1] + chance.normal(size=60)
+    inputs = chance.integers(0, distinct_values, (rows, 3)).astype(float)
+    target = inputs[:, 0] * inputs[:, 1] + chance.normal(size=rows)
     assert boosted_trees(inputs, target)[0] == pytest.approx(plain.boosted_trees(inputs, target))
 
 
@@ -162,6 +164,27 @@ def test_cross_validation_refits_on_each_fold(spark, odd_dir):
     assert_same_rows(folds.where("gb_r2 <= 1").drop("gb_r2", "gb_cv_mean", "gb_cv_std"), expected)
 
 
+def test_trees_explain_later_folds_of_long_series(spark, sample_dir):
+    folds = training.cross_validate_models(spark, sample_dir).where("test_size >= 25").toPandas()
+    assert folds.gb_r2.median() > 0
+
+
+def test_other_metrics_lags_and_test_shares_match_least_squares(spark, odd_dir):
+    settings = {1: ((7, 14, 30, 60, 90), 80), 2: ((1, 2, 7, 28), 80), 3: ((1, 2, 7, 28), 75)}
+    expected = []
+    for (keys, days), metric, setting_no in product(plain.slices(odd_dir), METRICS, settings):
+        lags, percent = settings[setting_no]
+        x, size = days[metric].to_numpy(float), len(days) * percent // 100
+        fitted = plain.ridge(plain.prepared(plain.inputs_of(days, metric, lags)), x[:size])[:-1]
+        scores = {f"lr_test_{name}": score for name, score in plain.scores(x[size:], fitted[size:]).items()}
+        scores["lr_train_r2"] = plain.scores(x[:size], fitted[:size])["r2"]
+        sizes = {"train_size": size, "test_size": len(x) - size}
+        expected.append(keys | {"metric_name": metric, "setting_no": setting_no} | sizes | scores)
+    found = rows_of(training.compare_training_settings(spark, odd_dir))
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in found], expected)
+    assert np.median([row["gb_train_r2"] for row in found if row["train_size"] >= 60]) > 0.8
+
+
 def test_dickey_fuller_matches_separate_regressions(spark, odd_dir):
     untested = {"status": "short", "used_lag": None, "adf_statistic": None}
     expected = [
@@ -174,11 +197,14 @@ def test_dickey_fuller_matches_separate_regressions(spark, odd_dir):
 def test_dickey_fuller_tells_noise_from_a_random_walk(spark):
     noise = simulate(501)
     revenues = {"noise": noise, "walk": noise.cumsum(), "flat": [3] * 40, "line": range(40), "zigzag": [1, 2] * 20}
-    revenues["long noise"] = simulate(5000)
+    revenues |= {"long noise": simulate(5000), "drift": (noise + 0.3).cumsum()}
     results = by_name(stationarity.dickey_fuller(named_series(spark, revenues), NAMED))
     t = results["noise"].adf_statistic
     assert NormalDist().inv_cdf(results["noise"].p_value) == pytest.approx(2.1659 + 1.4412 * t + 0.038269 * t**2)
     assert (results["long noise"].is_stationary, results["long noise"].p_value) == (True, 0)
+    t = results["drift"].adf_statistic
+    expected = NormalDist().cdf(1.7339 + 0.93202 * t - 0.12745 * t**2 - 0.010368 * t**3)
+    assert t > -1.61 and results["drift"].p_value == pytest.approx(expected)
     walk = results["walk"]
     assert not walk.is_stationary and walk.adf_statistic > walk.critical_5
     assert (walk.critical_1, walk.critical_5, walk.critical_10) == pytest.approx((-3.44, -2.87, -2.57), abs=0.005)
@@ -254,6 +280,33 @@ def test_the_order_search_recovers_known_processes(spark):
     assert (orders["flat"], orders["short"], found["short"].status) == ((0, 0, 0), (1, 1, 1), "fallback")
 
 
+def test_arima_fits_roots_close_to_one_and_admits_when_it_has_not_converged(monkeypatch):
+    slow_swing = simulate(3000, ar=(-0.997,))
+    assert arima._fit(slow_swing, 1, 0).ar[0] == pytest.approx(-0.997, abs=0.003)
+    shocks, ma = simulate(3000), np.array([0.001, -0.9985])
+    assert arima._undo_ma(np.convolve(shocks, [1, *ma])[:3000], ma) == pytest.approx(shocks)
+
+    values = simulate(500, ma=(0.9,))
+    assert arima._select_order(values)["status"] == "ok"
+    monkeypatch.setattr(arima, "MAX_STEPS", 1)
+    assert arima._select_order(values)["status"] == "unconverged"
+
+
+def test_selected_orders_beat_white_noise_and_a_first_order_fit(spark, odd_dir):
+    orders = rows_of(training.select_arima_order(spark, odd_dir))
+    for keys, days in plain.slices(odd_dir, min_rows=1):
+        (found,), x = of_series(orders, keys), days.daily_revenue.to_numpy()
+        if len(x) < 10:
+            assert (found["status"], found["p"], found["d"], found["q"]) == ("fallback", 1, 1, 1)
+            continue
+        y = np.diff(x, found["d"]) if found["d"] else x - x.mean()
+        before = np.append(0, y[:-1])
+        rivals = [y, y - before * (before @ y) / (before @ before)]
+        aics = [len(y) * (np.log(2 * np.pi * np.mean(e**2)) + 1) + 2 * (terms + 1) for terms, e in enumerate(rivals)]
+        assert found["status"] == "ok" and found["aic"] <= min(aics) + 1e-3
+        assert 3 * (found["p"] + found["q"]) <= len(y)
+
+
 def test_arima_forecasts_follow_the_process_and_ignore_the_test_rows(spark):
     cycle, curve = simulate(2000, ar=(1.6, -0.9)), np.arange(100.0) ** 2
     revenues = {"cycle": cycle, "other ending": [*cycle[:1600], *range(400)], "curve": curve}
