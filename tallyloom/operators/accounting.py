@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import count_sum, money_sum
-from tallyloom.operators.cleaning import IS_VALID, valid_lines
-from tallyloom.operators.facts import lines_to_store, stored_keys
+from tallyloom.operators.cleaning import IS_VALID
+from tallyloom.operators.facts import stored_keys
 from tallyloom.tables import Star
 
 _UPLOAD = ("file_name", "uploaded_at")
@@ -17,14 +17,16 @@ def upload_outcomes(typed_lines: DataFrame, star: Star) -> DataFrame:
     Errors are valid lines without an order id. Skipped lines belong to an order that is stored
     already, or that an earlier line of any upload stands for.
     """
-    seen = typed_lines.groupBy(*_UPLOAD).agg(
-        F.count("*").alias("extracted"),
-        F.expr(f"count_if({IS_VALID})").alias("valid"),
-        F.expr(f"count_if({IS_VALID} AND order_id IS NULL)").alias("errors"),
+    # The lines are parsed once, into a row per order and upload. Those that give no fact share the null order.
+    per_order = typed_lines.groupBy(F.expr(f"if({IS_VALID}, order_id, NULL) AS order_id"), *_UPLOAD).agg(
+        F.count("*").alias("extracted"), F.expr(f"count_if({IS_VALID}) AS valid"), F.min("row_seq").alias("first_seq")
+    )
+    counts = _against_stored(per_order, star).groupBy(*_UPLOAD).agg(
+        count_sum("extracted").alias("extracted"),
+        count_sum("valid").alias("valid"),
+        F.expr("count_if(order_id IS NOT NULL AND opens_order AND NOT is_stored) AS inserted"),
+        count_sum("if(order_id IS NULL, valid, 0)").alias("errors"),
     )
-    lines = valid_lines(typed_lines).select("order_id", "row_seq", *_UPLOAD)
-    inserted = lines_to_store(lines, star, "row_seq").groupBy(*_UPLOAD).agg(F.count("*").alias("inserted"))
-    counts = seen.join(inserted, list(_UPLOAD), "left").fillna(0, "inserted")
     return counts.selectExpr(
         *_UPLOAD, "extracted", "valid", "inserted", "valid - inserted - errors AS skipped", "errors"
     )
@@ -59,15 +61,8 @@ def revenue_outcomes(lines: DataFrame, star: Star) -> DataFrame:
         F.min("row_seq").alias("first_seq"),
         F.min_by("revenue", "row_seq").alias("first_revenue"),
     )
-    stored = stored_keys(star).distinct().withColumn("is_stored", F.lit(True))
-    judged = order_months.join(stored, "order_id", "left").withColumns(
-        {
-            "opens_order": F.col("first_seq") == F.min("first_seq").over(Window.partitionBy("order_id")),
-            "outcome": F.when(F.isnull("order_id"), "no_order_id")
-            .when(F.col("is_stored"), "already_stored")
-            .otherwise("later_line"),
-        }
-    )
+    outcome = F.when(F.isnull("order_id"), "no_order_id").when(F.col("is_stored"), "already_stored")
+    judged = _against_stored(order_months, star).withColumn("outcome", outcome.otherwise("later_line"))
     shares = judged.selectExpr(
         "order_month",
         """inline(CASE WHEN outcome = 'later_line' AND opens_order
@@ -81,3 +76,11 @@ def revenue_outcomes(lines: DataFrame, star: Star) -> DataFrame:
         .groupBy("order_month", "outcome")
         .agg(count_sum("line_count").alias("line_count"), money_sum("revenue").alias("revenue"))
     )
+
+
+def _against_stored(order_parts: DataFrame, star: Star) -> DataFrame:
+    """Add whether a part's order ``is_stored``, and whether the part ``opens_order`` with its ``first_seq``."""
+    stored = stored_keys(star).distinct().withColumn("is_stored", F.lit(True))
+    opens_order = F.col("first_seq") == F.min("first_seq").over(Window.partitionBy("order_id"))
+    matched = order_parts.join(stored, "order_id", "left").fillna(False, "is_stored")
+    return matched.withColumn("opens_order", opens_order)

@@ -28,14 +28,10 @@ def constraint_violations(star: Star, max_length: int = MAX_TEXT_LENGTH) -> Data
         for key in _unique_columns(table)
     ]
     for dimension in DIMENSIONS:
-        members, key, id_column = star[dimension.table], ",".join(dimension.key), dimension.id_column
+        key = ",".join(dimension.key)
         natural_key = _Rule(key, "natural_key", f"count(*) - count(DISTINCT struct({key}))")
-        counts.append(_count(members, dimension.table, natural_key))
-
-        uses = star.facts.where(f"{id_column} IS NOT NULL").groupBy(id_column).count()
-        orphans = uses.join(members.selectExpr(f"id AS {id_column}"), id_column, "left_anti")
-        counts.append(_count(orphans, FACT_SALES, _Rule(id_column, "foreign_key", "coalesce(sum(count), 0)")))
-    return reduce(DataFrame.union, counts)
+        counts.append(_count(star[dimension.table], dimension.table, natural_key))
+    return reduce(DataFrame.union, [*counts, _broken_references(star)])
 
 
 def overlong_values(raw_lines: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
@@ -48,6 +44,18 @@ def overlong_values(raw_lines: DataFrame, max_length: int = MAX_TEXT_LENGTH) ->
     return cells.where(f"char_count > {max_length}")
 
 
+def _broken_references(star: Star) -> DataFrame:
+    """The four foreign key rules, from one scan of the facts."""
+    uses = star.facts.selectExpr(f"posexplode(array({', '.join(MEMBER_IDS)})) AS (dimension, id)").dropna()
+    members = (star[each.table].selectExpr(f"{n} AS dimension", "id") for n, each in enumerate(DIMENSIONS))
+    orphans = uses.groupBy(uses.columns).count().join(reduce(DataFrame.union, members), uses.columns, "left_anti")
+    rules = (
+        _Rule(column, "foreign_key", f"coalesce(sum(count) FILTER (WHERE dimension = {n}), 0)")
+        for n, column in enumerate(MEMBER_IDS)
+    )
+    return _count(orphans, FACT_SALES, *rules)
+
+
 def _unique_columns(table: Table) -> list[str]:
     return ["id", "source_order_id"] if table is FACT_SALES else ["id"]
 
