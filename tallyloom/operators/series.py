@@ -161,7 +161,7 @@ def product_series(star: Star) -> DataFrame:
     return daily_metrics(totals(star, "product_id", "cal_date"), "product_id")
 
 
-def with_chosen_metric(series: DataFrame, settings: SeriesSpec) -> tuple[DataFrame, SeriesSpec]:
+def with_chosen_metric(series: DataFrame, settings: SeriesSpec = SeriesSpec()) -> tuple[DataFrame, SeriesSpec]:
     """Make the metric that each row's ``metric_name`` names its target, so that one job models any mix."""
     keys = (*settings.keys, "metric_name")
     spec = replace(settings, keys=keys, target="metric_value", companions=("companion_1", "companion_2"))
