@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from tallyloom.plans import extracts, forecasts, loads, maintenance, reports, se
 from tallyloom.session import build_session
 
 SHOWN_ROWS = 50
+SALES_MODULES = (extracts, loads, maintenance, reports, series, training, forecasts, streams)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = SALES_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, folder, output = options.pop("job"), options.pop("folder"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
@@ -28,10 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyloom", description="Load, report on and forecast sales.")
+def build_parser(modules: Sequence[ModuleType] = SALES_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyloom", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in jobs():
+    for job in jobs(modules):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=description)
@@ -44,9 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def jobs() -> Iterator[Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = SALES_MODULES) -> Iterator[Callable[..., DataFrame]]:
     """The public functions that take a session first and return a DataFrame."""
-    for module in (extracts, loads, maintenance, reports, series, training, forecasts, streams):
+    for module in modules:
         for name, member in vars(module).items():
             if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(member)
