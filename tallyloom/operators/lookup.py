@@ -6,15 +6,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import estimated_bytes, fits_broadcast, shuffle_width
+from tallyloom.session import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_width
 
 # A key is hot from this share of the rows upwards, so there are at most 1,000 hot keys.
 HOT_KEY_SHARE = 0.001
 SALTS_PER_TASK = 4
 
-# A Bloom filter has at most this many 64-bit words, whatever the number of keys. Up to five million keys, it lets
-# about one other key in a hundred through.
+# By default a Bloom filter has at most this many 64-bit words, whatever the number of keys. Up to five million keys,
+# it lets about one other key in a hundred through.
 BLOOM_WORDS = 2**20
+_BYTES_PER_BLOOM_WORD = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,7 +42,7 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def screened_by(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+def screened_by(table: DataFrame, wanted_keys: DataFrame, bloom_words: int = BLOOM_WORDS) -> DataFrame:
     """All rows of ``table`` whose key is wanted, and a few others, found by a scan that shuffles none of them.
 
     The keys are broadcast as a Bloom filter of bounded size. Null counts as a key.
@@ -49,20 +50,23 @@ def screened_by(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     types = dict(table.dtypes)
     wanted_keys = wanted_keys.select(*(F.col(key).try_cast(types[key]).alias(key) for key in wanted_keys.columns))
     key_hash = f"xxhash64({', '.join(wanted_keys.columns)})"
-    word = F.expr(f"pmod({key_hash}, {BLOOM_WORDS})")
+    word = F.expr(f"pmod({key_hash}, {bloom_words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (32, 40, 48, 56)))
     words = wanted_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return table.join(F.broadcast(words), passes, "left_semi")
 
 
-def narrowed_to(table: DataFrame, wanted_keys: DataFrame, *, null_matches: bool) -> DataFrame:
+def narrowed_to(
+    table: DataFrame, wanted_keys: DataFrame, *, null_matches: bool, bloom_words: int = BLOOM_WORDS
+) -> DataFrame:
     """``table`` without most of the rows that no wanted key matches, unless the keys are the larger of the two.
 
     This lets a batch scan a huge table without shuffling it. Keys too many to broadcast go as a Bloom filter.
     """
     if not fits_broadcast(wanted_keys):
-        return screened_by(table, wanted_keys) if estimated_bytes(wanted_keys) < estimated_bytes(table) else table
+        worthwhile = bloom_words > 0 and estimated_bytes(wanted_keys) < estimated_bytes(table)
+        return screened_by(table, wanted_keys, bloom_words) if worthwhile else table
     return join_on_keys(table, wanted_keys.distinct(), wanted_keys.columns, "left_semi", null_matches=null_matches)
 
 
@@ -78,12 +82,13 @@ def look_up(rows: DataFrame, *lookups: Lookup, how: str, unique_column: str) ->
     large = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
     shuffled = [lookup for lookup in large if not fits_broadcast(rows.select(*lookup.keys))]
     hot_keys = _hot_key_hashes(rows, shuffled)
+    bloom_words = broadcast_limit(rows.sparkSession) // _BYTES_PER_BLOOM_WORD
 
     joined = rows
     for lookup in lookups:
         table, keys, null_matches = lookup.table, lookup.keys, lookup.null_matches
         if lookup in large:
-            table = narrowed_to(table, rows.select(*keys), null_matches=null_matches)
+            table = narrowed_to(table, rows.select(*keys), null_matches=null_matches, bloom_words=bloom_words)
         if hot_keys.get(lookup):
             joined = _salted_join(joined, replace(lookup, table=table), hot_keys[lookup], how, unique_column)
         else:
