@@ -3,8 +3,8 @@
 One tree over a whole corpus would prune nothing, because the bitmaps of its upper nodes fill up. So the corpus is
 first dealt into a forest, without losing a link:
 
-1. Equal texts are reduced to one. Texts that share a prefix token form a group, and groups with the same first
-   member are merged, so that near copies meet a few times and not once per token.
+1. Equal texts are reduced to one. Texts of like size that share a prefix token form a group. Groups with the same
+   first member are merged, so that near copies meet a few times and not once per token.
 2. Each group's tree of small hashed bitmaps is traversed against itself. What it cannot tell apart stays together.
 3. Only those texts are read again. Their trees have exact bitmaps, so the pairs that survive are links.
 
@@ -140,13 +140,23 @@ class _Forest:
     def _prefix_groups(self, sketches: DataFrame) -> DataFrame:
         """Members of groups such that any two linked texts are together in one.
 
-        The window meets no frequent token, since those name their group directly.
+        That group comes from the first token which the two share. So a holder that has a token late in its prefix can
+        only reach partners up to some size by it, and the token's holders fall apart into runs of sizes within reach.
+        The windows meet no frequent token, since those name their group directly.
         """
         handle = F.xxhash64("digest").alias("handle")
-        same_token = Window.partitionBy("token")
-        postings = sketches.select(handle, "rare_prefix").select("handle", F.explode("rare_prefix").alias("token"))
-        ends = F.min("handle").over(same_token).alias("group"), F.max("handle").over(same_token).alias("last")
-        by_rare_token = postings.select("handle", *ends).where(F.col("group") != F.col("last")).drop("last")
+        postings = sketches.select(handle, "size", "rare_prefix").select("handle", "size", F.posexplode("rare_prefix"))
+        reach = F.expr(f"(size - pos) * {100 + self._percent} div {self._percent} - size")
+        by_size = Window.partitionBy("token").orderBy("size", "handle")
+        reached = F.coalesce(F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        smallest = F.max("opening").over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+        in_runs = (
+            _in_company(postings.withColumnRenamed("col", "token"), "token")
+            .withColumn("opening", F.when(F.col("size") > reached, F.col("size")))
+            .withColumn("smallest", smallest)
+            .where(reach >= F.col("smallest"))
+        )
+        by_rare_token = _in_company(in_runs, "token", "smallest").select("handle", "group")
         memberships = by_rare_token.union(sketches.select(handle, F.explode("hubs"))).distinct()
         members = memberships.join(self.texts.select(handle, "member", "digest", "size"), "handle")
         return self._scratch.keep(members.select(*_MEMBERS.names), "prefix_groups")
@@ -209,6 +219,13 @@ class _Forest:
         return map_groups(filled, 3, links, _LINKS)
 
 
+def _in_company(postings: DataFrame, *keys: str) -> DataFrame:
+    """The postings whose keys another text has too, with the first ``handle`` among those as their ``group``."""
+    peers = Window.partitionBy(*keys)
+    ends = postings.withColumns({"group": F.min("handle").over(peers), "last": F.max("handle").over(peers)})
+    return ends.where(F.col("group") != F.col("last")).drop("last")
+
+
 def _tiles(members: DataFrame, block: Column, open_blocks: Column, all_blocks: Column) -> DataFrame:
     """Each member once per pair of blocks that holds its own and at least one of the first ``open_blocks``."""
     partners = F.when(F.col("block") < open_blocks, all_blocks).otherwise(open_blocks)
