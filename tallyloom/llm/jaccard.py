@@ -86,7 +86,8 @@ def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, perce
     groups = near_duplicate_groups(documents, width, percent).groupBy("doc_id", "component_id").count()
     is_first = F.col("doc_id") == F.col("component_id")
     affected = Scratch(documents.sparkSession, "duplicates").keep(groups.where(~is_first | (F.col("count") > 1)), "ids")
-    untouched = documents.join(affected, documents["doc_id"] == affected["doc_id"], "left_anti")
+    # The affected ids grow with the corpus, so they are never broadcast.
+    untouched = documents.join(affected.hint("shuffle_hash"), documents["doc_id"] == affected["doc_id"], "left_anti")
     if affected.where(is_first).isEmpty():
         return untouched
     repeated = documents.join(affected.where(is_first), documents["doc_id"] == affected["doc_id"], "left_semi")
