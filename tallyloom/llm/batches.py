@@ -40,7 +40,8 @@ def map_groups(
 ) -> DataFrame:
     """The rows that ``compute`` makes of each group of bounded size. The first ``key_count`` columns are the key.
 
-    Groups share their Arrow batches, which for many tiny groups is far cheaper than a batch each.
+    Groups share their Arrow batches, which for many tiny groups is far cheaper than a batch each. A group's rows
+    come sorted, so a task that is run again after the loss of an executor gives the same result.
     """
 
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,8 +50,8 @@ def map_groups(
         for part in batched(results, _ROWS_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*part))), schema=schema)
 
-    keys = rows.columns[:key_count]
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_groups, from_arrow_schema(schema))
+    in_order = rows.repartition(*rows.columns[:key_count]).sortWithinPartitions(*rows.columns)
+    return in_order.mapInArrow(over_groups, from_arrow_schema(schema))
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:

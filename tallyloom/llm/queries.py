@@ -1,8 +1,7 @@
 """Each operator applied to a folder of Parquet tables, with one compact row of results per document or page.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html). Long outputs are reported as SHA-256 digests, which make two runs cheap to compare;
-the operators themselves return the texts, spans and ids.
+Long outputs are reported as SHA-256 digests, which make two runs cheap to compare. The operators themselves return
+the texts, spans and ids.
 """
 
 from collections.abc import Sequence
@@ -23,6 +22,7 @@ from tallyloom.llm.secret_scan import PATTERN_KINDS, scan_secrets, train_secret_
 from tallyloom.llm.sharding import ShardTree, assign_shards
 from tallyloom.llm.spans import listed, of_kinds
 from tallyloom.llm.substrings import remove_repeated_passages
+from tallyloom.llm.tables import read_table, trusted_ids
 
 SHARDS = 24
 FOLDS, HELD_OUT_FOLD = 5, 1
@@ -31,16 +31,6 @@ FOLDS, HELD_OUT_FOLD = 5, 1
 _ID_BYTES = 8
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that are labelled as good and not as toxic."""
-    labels = read_table(spark, data_dir, "labels")
-    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat a benchmark item, which items those are, and the verdict."""
     documents = read_table(spark, data_dir, "documents")

@@ -42,7 +42,7 @@ def labelled_samples(
     """
     seeds = documents.sparkSession.range(generated).select(F.xxhash64("id").alias("seed"))
     texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("draw"), "text")
-    draws = texts.select("draw").orderBy("draw").limit(sample_documents)
+    draws = texts.select("draw").distinct().orderBy("draw").limit(sample_documents)
     words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/-])[A-Za-z][a-z]{1,29}(?![\w+/-])"), 0)
     vocabularies = texts.join(F.broadcast(draws), "draw", "left_semi").select("draw", words.alias("words")).distinct()
     names = F.transform(

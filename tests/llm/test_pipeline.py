@@ -2,9 +2,10 @@ import pytest
 
 import corpus_pipeline
 from tallyloom.llm import queries
+from tallyloom.llm.tables import read_table
 from tests.llm import plain
 from tests.llm.corpus import read_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 
 def expected_quality(rows: list[dict], spark, folder: str) -> list[dict]:
@@ -39,7 +40,7 @@ EXPECTED = {
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_each_stage_takes_awkward_rows_and_keeps_their_columns(spark, awkward_corpus, name):
-    documents, rows = queries.read_table(spark, awkward_corpus, "documents"), read_rows(awkward_corpus, "documents")
+    documents, rows = read_table(spark, awkward_corpus, "documents"), read_rows(awkward_corpus, "documents")
     result = dict(corpus_pipeline.STAGES)[name](spark, documents, awkward_corpus)
     expected = EXPECTED[name](rows, spark, awkward_corpus)
     assert result.dtypes == documents.dtypes and expected != rows
@@ -47,7 +48,7 @@ def test_each_stage_takes_awkward_rows_and_keeps_their_columns(spark, awkward_co
 
 
 def test_the_last_stage_encodes_every_awkward_row(spark, awkward_corpus):
-    encoded = corpus_pipeline.tokenize(spark, queries.read_table(spark, awkward_corpus, "documents"), awkward_corpus)
+    encoded = corpus_pipeline.tokenize(spark, read_table(spark, awkward_corpus, "documents"), awkward_corpus)
     whole = encoded.where("size(ids) = n_tokens AND size(offsets) = n_tokens + 1")
     expected = queries.token_round_trip(spark, awkward_corpus)
     assert_same_rows(whole.select(expected.columns), expected)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import queries
 from tallyloom.llm.quality import QualityModel, fit_quality_model, judge_quality
+from tallyloom.llm.tables import read_table, trusted_ids
 from tests.llm import plain
 from tests.llm.corpus import documents_of, read_rows, text_of
 from tests.support import assert_same_rows, rows_of
@@ -30,8 +31,8 @@ def test_measures_match_on_texts_full_of_repeats(spark):
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
-    documents, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    model = fit_quality_model(documents, queries.trusted_ids(spark, sample_dir).where("doc_id % 2 = 0"))
+    documents, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = fit_quality_model(documents, trusted_ids(spark, sample_dir).where("doc_id % 2 = 0"))
     held_out = judge_quality(documents, model).where("doc_id % 2 = 1 AND NOT base_failed").join(labels, "doc_id")
     kept_share = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] == 1 and kept_share[0] <= 0.15

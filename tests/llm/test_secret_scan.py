@@ -8,6 +8,7 @@ import pytest
 from tallyloom.llm import queries
 from tallyloom.llm.secret_samples import labelled_samples
 from tallyloom.llm.secret_scan import scan_secrets, train_secret_model
+from tallyloom.llm.tables import read_table
 from tests.llm import plain
 from tests.llm.corpus import documents_of, read_rows
 from tests.support import assert_same_rows
@@ -22,7 +23,7 @@ ORDINARY_NAMES = """
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    return train_secret_model(labelled_samples(queries.read_table(spark, sample_dir, "documents")))
+    return train_secret_model(labelled_samples(read_table(spark, sample_dir, "documents")))
 
 
 def flagged(spark, model, tokens: list[str]) -> list[str]:
@@ -36,7 +37,8 @@ def test_pattern_spans_match_plain_regular_expressions(spark, corpus_dir):
 
 
 def test_pattern_spans_match_on_jumbled_fragments(spark, model):
-    fragments = ["token", "PassWd", "api_key", "apikey", "ſecret", "AKIA", "0123456789abcdef", "ABCDEF12", *"=:'\" \n😀."]
+    fragments = ["token", "PassWd", "api_key", "apikey", "ſecret", "AKIA", "0123456789abcdef", "ABCDEF12"]
+    fragments += "=:'\" \n😀."
     draw = random.Random(2)
     texts = ["".join(draw.choices(fragments, k=120)) for _ in range(200)]
     found = scan_secrets(documents_of(spark, enumerate(texts)), model).collect()
@@ -57,7 +59,7 @@ def test_unseen_random_strings_are_found(spark, model, alphabet):
 
 def test_ordinary_names_and_prose_are_left_alone(spark, model, sample_dir):
     assert flagged(spark, model, ORDINARY_NAMES) == []
-    found = scan_secrets(queries.read_table(spark, sample_dir, "documents"), model).select("spans").collect()
+    found = scan_secrets(read_table(spark, sample_dir, "documents"), model).select("spans").collect()
     assert not [row for row in found if {span.kind for span in row.spans} == {"random"}]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tallyloom.llm import queries
 from tallyloom.llm.sharding import Place, ShardTree, assign_shards, write_shards
+from tallyloom.llm.tables import read_table
 from tests.llm.corpus import documents_of, read_rows
 from tests.support import assert_same_rows
 
@@ -57,7 +58,7 @@ def test_a_heavier_shard_draws_rows_only_into_its_own_subtrees():
 
 
 def test_slots_ignore_partitioning_and_other_columns_stay(spark, awkward_corpus):
-    documents, tree = queries.read_table(spark, awkward_corpus, "documents"), ShardTree.regular(3)
+    documents, tree = read_table(spark, awkward_corpus, "documents"), ShardTree.regular(3)
     placed = assign_shards(documents, tree)
     assert_same_rows(placed, assign_shards(documents.repartition(5), tree))
     assert_same_rows(placed.drop("shard", "slot"), documents.drop("shard", "slot"))
