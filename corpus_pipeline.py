@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 nulls, repeated rows, further columns or an empty table, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tallyloom.llm.jaccard import drop_near_duplicates
 from tallyloom.llm.personal_data import redact_personal_data
 from tallyloom.llm.pieces import PieceModel, encode_documents
 from tallyloom.llm.quality import fit_quality_model, keep_good_documents
-from tallyloom.llm.queries import read_table, trusted_ids
+from tallyloom.llm.tables import read_table, trusted_ids
+from tallyloom.session import build_session
 from tallyloom.storage import Workspace
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = between.materialize(stage(spark, docs, sf_dir), name)
         return Workspace(spark, "corpus").materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
