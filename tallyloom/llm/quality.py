@@ -24,7 +24,7 @@ MAX_REPEAT_PERCENT = 30
 
 # In Java, \s is the space and the characters from tab to carriage return.
 _WORD = r"\S+"
-_TOKEN = r"[^\x00-/:-@\[-`{-\x7F]+|\p{Punct}+"
+_TOKEN = r"[a-zA-Z0-9\x80-\x{10FFFF}]++|\p{Punct}++"
 _SYMBOL = "[#*$%&|<>]"
 _WEIGHTS_PER_NAT = 1000
 
