@@ -5,7 +5,9 @@ cell with the records' columns packed as bytes.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,32 +22,57 @@ RECORDS_PER_CELL = 1_000_000
 Records = tuple[np.ndarray, Sequence[np.ndarray]]
 
 
-def regroup(
-    rows: DataFrame,
-    emit: Callable[[Iterator[pa.RecordBatch]], Iterator[Records]],
-    layout: Mapping[str, type],
-    reduce: Callable[..., pa.Table],
-    schema: str,
-    record_count: int,
-) -> DataFrame:
-    """Turn ``rows`` into records of ``layout``, and call ``reduce`` with the columns of each cell.
+@dataclass(frozen=True)
+class Cells:
+    """Packed records with the columns of ``layout``, on their way to ``count`` cells.
 
-    Records with the same hash meet in one cell, so ``emit`` must thin out frequent ones. ``record_count`` is an
-    upper estimate. The number of cells grows with it, and their size does not.
+    Records with the same hash meet in one cell, so whatever makes them must thin out frequent ones.
     """
-    tasks = max(shuffle_width(rows.sparkSession), math.ceil(record_count / RECORDS_PER_CELL))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, columns in emit(batches):
-            cells = (hashes % tasks).astype(np.min_scalar_type(tasks))
-            order = np.argsort(cells, kind="stable")
-            bounds = run_bounds(cells[order])
-            typed = (values.astype(kind, copy=False) for values, kind in zip(columns, layout.values(), strict=True))
-            packed = [binaries_of(bounds, values[order]) for values in typed]
-            yield pa.record_batch([cells[order[bounds[:-1]]].astype(np.int32), *packed], ["cell", *layout])
-
-    def unpack(cell: pa.Table) -> pa.Table:
-        return reduce(*(np.frombuffer(b"".join(cell[name].to_pylist()), kind) for name, kind in layout.items()))
-
-    packed_rows = rows.mapInArrow(pack, ", ".join(["cell int", *(f"{name} binary" for name in layout)]))
-    return packed_rows.repartitionById(tasks, "cell").groupBy("cell").applyInArrow(unpack, schema)
+
+    packed: DataFrame
+    layout: Mapping[str, type]
+    count: int
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        emit: Callable[[Iterator[pa.RecordBatch]], Iterable[Records]],
+        layout: Mapping[str, type],
+        record_count: int,
+    ) -> Self:
+        """``record_count`` is an upper estimate. The number of cells grows with it, and their size does not."""
+        count = max(shuffle_width(rows.sparkSession), math.ceil(record_count / RECORDS_PER_CELL))
+        return cls(rows.mapInArrow(lambda batches: _pack(emit(batches), layout, count), _schema(layout)), layout, count)
+
+    def regroup(self, step: Callable[..., Iterable[Records]], layout: Mapping[str, type]) -> "Cells":
+        """The records that ``step`` makes of each cell's columns."""
+        count = self.count
+
+        def repack(*columns: np.ndarray) -> pa.Table:
+            return pa.Table.from_batches(_pack(step(*columns), layout, count))
+
+        return Cells(self.reduce(repack, _schema(layout)), layout, count)
+
+    def reduce(self, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """The rows that ``step`` makes of each cell's columns."""
+        layout = self.layout
+
+        def unpack(cell: pa.Table) -> pa.Table:
+            return step(*(np.frombuffer(b"".join(cell[name].to_pylist()), kind) for name, kind in layout.items()))
+
+        return self.packed.repartitionById(self.count, "cell").groupBy("cell").applyInArrow(unpack, schema)
+
+
+def _schema(layout: Mapping[str, type]) -> str:
+    return ", ".join(["cell int", *(f"{name} binary" for name in layout)])
+
+
+def _pack(records: Iterable[Records], layout: Mapping[str, type], count: int) -> Iterator[pa.RecordBatch]:
+    for hashes, columns in records:
+        cells = (hashes % count).astype(np.min_scalar_type(count))
+        order = np.argsort(cells, kind="stable")
+        bounds = run_bounds(cells[order])
+        typed = (values.astype(kind, copy=False) for values, kind in zip(columns, layout.values(), strict=True))
+        packed = [binaries_of(bounds, values[order]) for values in typed]
+        yield pa.record_batch([cells[order[bounds[:-1]]].astype(np.int32), *packed], ["cell", *layout])

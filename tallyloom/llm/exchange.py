@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import binaries_of, run_bounds, text_slices
-from tallyloom.llm.cells import Records, regroup
+from tallyloom.llm.cells import Cells, Records
 from tallyloom.llm.words import mix
 
 # The symbol before and after every text. It is alone in the class of the same number.
@@ -45,17 +45,9 @@ def count_neighbours(rows: DataFrame, symbols_of: Callable[[pa.Array], np.ndarra
         if buffered:
             yield _counted(buffered)
 
-    def both_directions(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        for batch in batches:
-            pairs, counts = (np.frombuffer(b"".join(column.to_pylist()), np.int64) for column in batch.columns)
-            first, second = pairs >> SYMBOL_BITS, pairs & _SYMBOL_MASK
-            for side, (symbol, neighbour) in enumerate(((first, second), (second, first))):
-                yield mix(symbol.view(np.uint64)), (2 * symbol + side, counts << SYMBOL_BITS | neighbour)
-
-    layout = {"pair": np.int64, "count": np.int32}
-    totals = regroup(rows, partial_counts, layout, _summed, "pairs binary, counts binary", token_count)
-    layout, schema = {"side": np.int32, "entry": np.int64}, "symbol int, followers binary, predecessors binary"
-    return regroup(totals, both_directions, layout, _per_symbol, schema, token_count)
+    by_pair = Cells.of(rows, partial_counts, {"pair": np.int64, "count": np.int32}, token_count)
+    by_symbol = by_pair.regroup(_summed_for_both_ends, {"side": np.int32, "entry": np.int64})
+    return by_symbol.reduce(_per_symbol, "symbol int, followers binary, predecessors binary")
 
 
 def cluster(neighbours: DataFrame, counts: np.ndarray, class_count: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,11 +103,13 @@ def _counted(buffered: list[np.ndarray]) -> Records:
     return mix(pairs.view(np.uint64)), (pairs, counts)
 
 
-def _summed(pair: np.ndarray, count: np.ndarray) -> pa.Table:
+def _summed_for_both_ends(pair: np.ndarray, count: np.ndarray) -> Iterator[Records]:
     order = np.argsort(pair)
     firsts = run_bounds(pair[order])[:-1]
     sums = np.add.reduceat(count[order], firsts, dtype=np.int64)
-    return pa.table({"pairs": [pair[order[firsts]].tobytes()], "counts": [sums.tobytes()]})
+    first, second = np.divmod(pair[order[firsts]], 2**SYMBOL_BITS)
+    for side, (symbol, neighbour) in enumerate(((first, second), (second, first))):
+        yield mix(symbol.view(np.uint64)), (2 * symbol + side, sums << SYMBOL_BITS | neighbour)
 
 
 def _per_symbol(side: np.ndarray, entry: np.ndarray) -> pa.Table:

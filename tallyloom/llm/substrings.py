@@ -10,17 +10,17 @@ Both steps are shuffles of hashes, and nothing is broadcast. What repeats within
 settled there, so a frequent passage does not pile up anywhere. Windows are compared by 128 bits of hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import lists_of, run_bounds, struct_of, text_function, text_slices
-from tallyloom.llm.cells import Records, regroup
+from tallyloom.llm.cells import Cells, Records
 from tallyloom.llm.expressions import text_bytes, unused_name, with_fields
 from tallyloom.llm.scratch import Scratch
 from tallyloom.llm.words import AS_WRITTEN, Words, mix, rolling_hashes
@@ -60,12 +60,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     word_count = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
     with Scratch(spark, "anchor_hits") as scratch:
-        listing = "row_key long, positions array<int>"
-        found = regroup(rows, search.probes, _PROBE_LAYOUT, _hits, listing, word_count)
-        hits = scratch.keep(found.groupBy("row_key").agg(_all_positions()), "hits")
-        suspects = rows.join(hits, "row_key")
-        found = regroup(suspects, search.windows, _WINDOW_LAYOUT, _repeats, f"doc_id long, {listing}", word_count)
-        repeats = Scratch(spark, "repeats").keep(found.groupBy("doc_id", "row_key").agg(_all_positions()), "windows")
+        probes = Cells.of(rows, search.probes, _PROBE_LAYOUT, word_count)
+        hits = scratch.keep(_positions_per_row(probes, _hits, "row_key"), "hits")
+        windows = Cells.of(rows.join(hits, "row_key"), search.windows, _WINDOW_LAYOUT, word_count)
+        repeats = Scratch(spark, "repeats").keep(_positions_per_row(windows, _repeats, "doc_id", "row_key"), "windows")
 
     owner, key, positions = names = [unused_name(documents, name) for name in ("owner", "key", "positions")]
     marked = documents.join(repeats.toDF(*names), (doc_id == F.col(owner)) & (row_key == F.col(key)), "left")
@@ -144,13 +142,13 @@ class _AnchorSearch:
         )
 
 
-def _hits(fingerprint: np.ndarray, row_key: np.ndarray, position: np.ndarray, role: np.ndarray) -> pa.Table:
+def _hits(fingerprint: np.ndarray, row_key: np.ndarray, position: np.ndarray, role: np.ndarray) -> Sequence[np.ndarray]:
     """The probes of a cell that meet an anchor other than themselves, and those anchors."""
     hit = role == _SETTLED
     anchored = np.flatnonzero(_is_in(fingerprint, fingerprint[role == _ANCHOR]) & ~hit)
     _, anchor, meetings = np.unique(fingerprint[anchored], return_inverse=True, return_counts=True)
     hit[anchored[meetings[anchor] > 1]] = True
-    return _positions_per_row(position[hit], row_key=row_key[hit])
+    return row_key[hit], position[hit]
 
 
 def _repeats(
@@ -160,11 +158,11 @@ def _repeats(
     row_key: np.ndarray,
     position: np.ndarray,
     settled: np.ndarray,
-) -> pa.Table:
+) -> Sequence[np.ndarray]:
     """The windows of a cell that an earlier document has."""
     repeated = settled.copy()
     repeated[~settled] = _in_earlier_document(head[~settled], tail[~settled], doc_id[~settled])
-    return _positions_per_row(position[repeated], doc_id=doc_id[repeated], row_key=row_key[repeated])
+    return doc_id[repeated], row_key[repeated], position[repeated]
 
 
 def _in_earlier_document(head: np.ndarray, tail: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
@@ -175,16 +173,26 @@ def _in_earlier_document(head: np.ndarray, tail: np.ndarray, doc_id: np.ndarray)
     return doc_id > earliest
 
 
-def _positions_per_row(position: np.ndarray, **keys: np.ndarray) -> pa.Table:
-    order = np.lexsort((position, *keys.values()))
-    order = order[run_bounds(position[order], *(key[order] for key in keys.values()))[:-1]]
-    rows = run_bounds(*(key[order] for key in keys.values()))
-    columns = {name: key[order[rows[:-1]]] for name, key in keys.items()}
-    return pa.table(columns | {"positions": lists_of(rows, position[order])})
+def _positions_per_row(cells: Cells, choose: Callable[..., Sequence[np.ndarray]], *keys: str) -> DataFrame:
+    """One row per key with its ``positions``. ``choose`` picks columns of keys and positions from each cell."""
 
+    def by_row(*columns: np.ndarray) -> Iterator[Records]:
+        chosen = _sorted_distinct(choose(*columns))
+        yield chosen[-2].view(np.uint64), chosen
 
-def _all_positions() -> Column:
-    return F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")
+    def gather(*columns: np.ndarray) -> pa.Table:
+        *owners, positions = _sorted_distinct(columns)
+        rows = run_bounds(*owners)
+        return pa.table([*(owner[rows[:-1]] for owner in owners), lists_of(rows, positions)], [*keys, "positions"])
+
+    schema = ", ".join([*(f"{key} long" for key in keys), "positions array<int>"])
+    return cells.regroup(by_row, dict.fromkeys(keys, np.int64) | {"position": np.int32}).reduce(gather, schema)
+
+
+def _sorted_distinct(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    order = np.lexsort(columns[::-1])
+    order = order[run_bounds(*(column[order] for column in columns))[:-1]]
+    return [column[order] for column in columns]
 
 
 def _route_by_row(row_key: np.ndarray, text: np.ndarray) -> np.ndarray:
