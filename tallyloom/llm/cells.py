@@ -1,22 +1,25 @@
 """A shuffle for records of a few bytes each, of which there is about one per word of the corpus.
 
 A Spark row would cost several times such a record. So each task hashes its records into cells, and sends one row per
-cell with the records' columns packed as bytes.
+cell with the records' columns packed as bytes. With very many cells such a row would hold only a record or two, so
+the records then travel in two hops, each of which fans out to the square root of that number.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyloom.llm.batches import binaries_of, run_bounds
 from tallyloom.session import shuffle_width
 
 RECORDS_PER_CELL = 1_000_000
+MAX_FAN_OUT = 4096
 
 # Unsigned 64-bit hashes that choose the cells, and the records' columns.
 Records = tuple[np.ndarray, Sequence[np.ndarray]]
@@ -26,7 +29,8 @@ Records = tuple[np.ndarray, Sequence[np.ndarray]]
 class Cells:
     """Packed records with the columns of ``layout``, on their way to ``count`` cells.
 
-    Records with the same hash meet in one cell, so whatever makes them must thin out frequent ones.
+    Records with the same hash meet in one cell, so whatever makes them must thin out frequent ones. It must also
+    send the same records to the same cells when its task is run again.
     """
 
     packed: DataFrame
@@ -40,19 +44,22 @@ class Cells:
         emit: Callable[[Iterator[pa.RecordBatch]], Iterable[Records]],
         layout: Mapping[str, type],
         record_count: int,
-    ) -> Self:
+    ) -> "Cells":
         """``record_count`` is an upper estimate. The number of cells grows with it, and their size does not."""
-        count = max(shuffle_width(rows.sparkSession), math.ceil(record_count / RECORDS_PER_CELL))
-        return cls(rows.mapInArrow(lambda batches: _pack(emit(batches), layout, count), _schema(layout)), layout, count)
+        tasks = shuffle_width(rows.sparkSession)
+
+        def send(pack: Callable, schema: str) -> DataFrame:
+            return rows.mapInArrow(lambda batches: pack(emit(batches)), schema)
+
+        return _delivered(send, layout, tasks * max(math.ceil(record_count / RECORDS_PER_CELL / tasks), 1))
 
     def regroup(self, step: Callable[..., Iterable[Records]], layout: Mapping[str, type]) -> "Cells":
         """The records that ``step`` makes of each cell's columns."""
-        count = self.count
 
-        def repack(*columns: np.ndarray) -> pa.Table:
-            return pa.Table.from_batches(_pack(step(*columns), layout, count))
+        def send(pack: Callable, schema: str) -> DataFrame:
+            return self.reduce(lambda *columns: pa.Table.from_batches(pack(step(*columns))), schema)
 
-        return Cells(self.reduce(repack, _schema(layout)), layout, count)
+        return _delivered(send, layout, self.count)
 
     def reduce(self, step: Callable[..., pa.Table], schema: str) -> DataFrame:
         """The rows that ``step`` makes of each cell's columns."""
@@ -61,7 +68,27 @@ class Cells:
         def unpack(cell: pa.Table) -> pa.Table:
             return step(*(np.frombuffer(b"".join(cell[name].to_pylist()), kind) for name, kind in layout.items()))
 
-        return self.packed.repartitionById(self.count, "cell").groupBy("cell").applyInArrow(unpack, schema)
+        tasks = shuffle_width(self.packed.sparkSession)
+        return self.packed.repartitionById(tasks, "cell").groupBy("cell").applyInArrow(unpack, schema)
+
+
+def _delivered(send: Callable[[Callable, str], DataFrame], layout: Mapping[str, type], count: int) -> Cells:
+    """The cells that ``send`` fills, given a function that packs records and the schema of the packed rows."""
+    if count <= MAX_FAN_OUT:
+        return Cells(send(partial(_pack, layout=layout, count=count), _schema(layout)), layout, count)
+    span, addressed = math.isqrt(count), {"destination": np.uint32, **layout}
+
+    def to_relays(records: Iterable[Records]) -> Iterator[pa.RecordBatch]:
+        lane = TaskContext.get().partitionId() % span
+        for hashes, columns in records:
+            cells = hashes % count
+            yield from _pack([(cells - cells % span + lane, (cells, *columns))], addressed, count)
+
+    def forward(destination: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        return pa.Table.from_batches(_pack([(destination, columns)], layout, count))
+
+    relays = Cells(send(to_relays, _schema(addressed)), addressed, count)
+    return Cells(relays.reduce(forward, _schema(layout)), layout, count)
 
 
 def _schema(layout: Mapping[str, type]) -> str:

@@ -59,10 +59,12 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     rows = documents.select(doc_id, row_key.alias("row_key"), text_bytes().alias("text")).dropna(subset="doc_id")
     word_count = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
+    # What is settled depends on which rows share a slice. Sorting makes that the same when a task is run again.
     with Scratch(spark, "anchor_hits") as scratch:
-        probes = Cells.of(rows, search.probes, _PROBE_LAYOUT, word_count)
+        probes = Cells.of(rows.sortWithinPartitions("row_key"), search.probes, _PROBE_LAYOUT, word_count)
         hits = scratch.keep(_positions_per_row(probes, _hits, "row_key"), "hits")
-        windows = Cells.of(rows.join(hits, "row_key"), search.windows, _WINDOW_LAYOUT, word_count)
+        suspects = rows.join(hits, "row_key").sortWithinPartitions("row_key")
+        windows = Cells.of(suspects, search.windows, _WINDOW_LAYOUT, word_count)
         repeats = Scratch(spark, "repeats").keep(_positions_per_row(windows, _repeats, "doc_id", "row_key"), "windows")
 
     owner, key, positions = names = [unused_name(documents, name) for name in ("owner", "key", "positions")]

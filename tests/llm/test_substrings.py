@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tallyloom.llm import queries
+from tallyloom.llm import cells, queries
 from tallyloom.llm.substrings import remove_repeated_passages
 from tests.llm import plain
 from tests.llm.corpus import documents_of, prose, read_rows
@@ -24,8 +24,11 @@ def test_a_passage_is_found_at_every_alignment_and_from_fifty_words_only(spark):
     assert {row.doc_id: row.repeats for row in cut} == {100 + n: [(n % 7, n % 7 + 50)] for n in range(1, 52, 2)}
 
 
-@pytest.mark.parametrize("min_words", [1, 6, 9])
-def test_dense_overlapping_repeats_match_brute_force(spark, min_words):
+@pytest.mark.parametrize(("min_words", "in_two_hops"), [(1, False), (6, False), (9, True)])
+def test_dense_overlapping_repeats_match_brute_force(spark, monkeypatch, min_words, in_two_hops):
+    if in_two_hops:
+        monkeypatch.setattr(cells, "RECORDS_PER_CELL", 30)
+        monkeypatch.setattr(cells, "MAX_FAN_OUT", 8)
     draw = random.Random(min_words)
     rows = [(draw.randrange(60), " ".join(draw.choices("abc", k=draw.randrange(70)))) for _ in range(80)]
     documents = documents_of(spark, rows).repartition(16)
