@@ -39,7 +39,8 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
     """
     page_key = F.xxhash64("url", "html")
     key, shared, lines = names = [unused_name(pages, name) for name in ("page_key", "shared", "lines")]
-    templates = _shared_lines(pages, page_key, copy_share).toDF(key, shared)
+    # Parquet packs the flags into bits, so their stored size says too little about what a broadcast would take.
+    templates = _shared_lines(pages, page_key, copy_share).toDF(key, shared).hint("shuffle_hash")
 
     read_lines = text_function(_texts_and_roles, "texts array<string>, prose array<boolean>")
     parsed = pages.withColumns({key: page_key, lines: read_lines(text_bytes("html"))}).drop("html")
