@@ -12,19 +12,22 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     The smallest member of a component has no row, and links with a null are ignored. Each pass points every member
     at its grandparent and moves all other links up to the parents of their ends (after Liu and Tarjan, "Simple
     Concurrent Labeling Algorithms for Connected Components", 2019). Chains shrink geometrically, and the number of
-    links never grows. Both sides of each join are stored tables, which lets Spark split a frequent key.
+    links never grows. It ends when no member has another link than the one to its parent. Both sides of each join
+    are stored tables, which lets Spark split a frequent key.
     """
-    edges = scratch.keep(_distinct_edges(links.toDF("a", "b"), F.col("a"), F.col("b"), F.lit(True)), "edges")
-    while not edges.where("moved").isEmpty():
-        parents = scratch.keep(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
+    edges = scratch.keep(_distinct_edges(links.toDF("a", "b"), F.col("a"), F.col("b")), "edges")
+    while True:
+        ends = edges.union(edges.select("low", F.lit(None)))
+        per_member = ends.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("links"))
+        parents = scratch.keep(per_member.dropna(subset="parent"), "parents")
+        if parents.where(F.col("links") > 1).isEmpty():
+            return edges.toDF("member", "component")
+        parents = parents.drop("links")
         family = edges.join(parents, "high").join(parents.toDF("low", "grandparent"), "low", "left")
-        to_parent = F.col("low") == F.col("parent")
-        one_end = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))
-        moved = ~to_parent | F.col("grandparent").isNotNull()
-        edges = scratch.keep(_distinct_edges(family, one_end, F.coalesce("grandparent", "low"), moved), "edges")
-    return edges.select(F.col("high").alias("member"), F.col("low").alias("component"))
+        one_end = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
+        edges = scratch.keep(_distinct_edges(family, one_end, F.coalesce("grandparent", "low")), "edges")
 
 
-def _distinct_edges(rows: DataFrame, one_end: Column, other_end: Column, moved: Column) -> DataFrame:
+def _distinct_edges(rows: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-    return rows.where(one_end != other_end).groupBy(*ends).agg(F.bool_or(moved).alias("moved"))
+    return rows.where(one_end != other_end).select(*ends).distinct()

@@ -14,6 +14,7 @@ outside its largest component are then compared with every block.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tallyloom.llm.components import connected_components
 from tallyloom.llm.expressions import text_bytes
 from tallyloom.llm.scratch import Scratch
 from tallyloom.llm.shingles import Shingling
-from tallyloom.llm.signature_tree import TreeJoin, exact_leaves, hashed_leaf, max_overlap
+from tallyloom.llm.signature_tree import Node, TreeJoin, exact_leaves, hashed_leaf, max_overlap
 from tallyloom.operators.lookup import screened_by
 
 SHINGLE_WORDS = 5
@@ -36,6 +37,7 @@ BLOCK_BYTES = 2 * 1024 * 1024
 _MEMBER_BYTES = 4096
 _HASHED_BYTES_PER_TOKEN, _EXACT_BYTES_PER_TOKEN = 1, 8
 _MEMBERS = pa.schema({"group": pa.int64(), "member": pa.int64(), "digest": pa.binary(), "size": pa.int64()})
+_STARS = pa.schema({"label": pa.int64(), "component": pa.int64()})
 _LINKS = pa.schema({"doc_a": pa.int64(), "doc_b": pa.int64(), "similarity": pa.float64()})
 
 
@@ -122,21 +124,23 @@ class _Forest:
         two_blocks = F.array(*(F.pmod(F.xxhash64("digest", F.lit(deal)), "blocks") for deal in range(2)))
         dealt = self._members.withColumn("row", F.explode(F.array_distinct(two_blocks)))
         tiles = dealt.withColumns({"column": F.col("row"), "block": F.col("row"), "label": F.col("member")})
-        links = self._traverse(tiles, spanning=True).drop("similarity")
-        found = connected_components(known_links.union(links), self._scratch)
+        found = connected_components(known_links.union(self._stars(tiles, self._sets)), self._scratch)
 
         in_split_groups = self._members.where(F.col("blocks") > 1)
         if in_split_groups.isEmpty():
             return found
         labelled = in_split_groups.join(found, "member", "left").withColumn("label", F.coalesce("component", "member"))
-        missed = self._traverse(self._tiles_of_strays(self._scratch.keep(labelled, "labelled")), spanning=True)
-        missed = self._scratch.keep(missed.drop("similarity"), "missed")
-        return found if missed.isEmpty() else connected_components(found.union(missed), self._scratch)
+        labelled = self._scratch.keep(labelled, "labelled")
+        missed = self._stars(self._tiles_of_strays(labelled), screened_by(self._sets, labelled.select("digest")))
+        merged = connected_components(missed, self._scratch)
+        relabelled = found.join(merged.toDF("component", "merged"), "component", "left")
+        return relabelled.select("member", F.coalesce("merged", "component").alias("component")).union(merged)
 
     def all_links(self) -> DataFrame:
         block = F.pmod(F.xxhash64("digest"), "blocks")
         tiles = _tiles(self._members.withColumn("label", F.col("member")), block, F.col("blocks"), F.col("blocks"))
-        return self._traverse(tiles, spanning=False).where(F.col("doc_a") < F.col("doc_b")).distinct()
+        links = map_groups(_with_sets(tiles, self._sets), 3, partial(_tile_links, percent=self._percent), _LINKS)
+        return links.where(F.col("doc_a") < F.col("doc_b")).distinct()
 
     def _prefix_groups(self, sketches: DataFrame) -> DataFrame:
         """Members of groups such that any two linked texts are together in one.
@@ -164,60 +168,74 @@ class _Forest:
 
     def _refined(self, members: DataFrame) -> DataFrame:
         """Break each group that fits a task into the parts that its hashed bitmaps connect."""
-        percent = self._percent
-
-        def parts(rows: list[tuple]) -> Iterator[tuple]:
-            join = TreeJoin(percent, spanning=True)
-            leaves = [hashed_leaf((member, digest), *signature) for _, member, digest, *signature in rows]
-            linked = {leaf.item: leaf for pair in join.pairs_within(leaves) for leaf in pair}
-            return ((join.component(leaf.label), *leaf.item, leaf.smallest) for leaf in linked.values())
-
         sized = self._with_block_count(members, _HASHED_BYTES_PER_TOKEN)
         small = sized.where(F.col("blocks") == 1).join(self.texts.select("digest", "bitmap"), "digest")
         signed = small.select("group", "member", "digest", F.xxhash64("digest").alias("label"), "size", "bitmap")
         large = sized.where(F.col("blocks") > 1).select(*_MEMBERS.names)
-        return map_groups(signed, 1, parts, _MEMBERS).union(large).distinct()
+        return map_groups(signed, 1, partial(_connected_parts, percent=self._percent), _MEMBERS).union(large).distinct()
 
     def _with_block_count(self, members: DataFrame, bytes_per_token: int) -> DataFrame:
         """The members of groups of two or more, with the number of ``blocks`` that their group needs."""
-        sizes = members.groupBy("group").agg(F.count("*").alias("n"), self._blocks(bytes_per_token).alias("blocks"))
+        blocks = self._blocks(_weight(bytes_per_token)).alias("blocks")
+        sizes = members.groupBy("group").agg(F.count("*").alias("n"), blocks)
         return members.join(self._scratch.keep(sizes.where(F.col("n") > 1).drop("n"), "group_sizes"), "group")
 
-    def _blocks(self, bytes_per_token: int, counted: Column | None = None) -> Column:
-        weight = F.col("size") * bytes_per_token + _MEMBER_BYTES
-        return F.ceil(F.sum(weight if counted is None else weight * counted.cast("int")) / self._block_bytes)
+    def _blocks(self, weight: Column) -> Column:
+        return F.ceil(weight / self._block_bytes)
 
     def _tiles_of_strays(self, labelled: DataFrame) -> DataFrame:
         """Tiles that cover every pair of a group's members, except those within its largest component."""
-        by_label = labelled.groupBy("group", "label").count()
-        largest = by_label.groupBy("group").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-        members = labelled.drop("blocks").join(self._scratch.keep(largest, "largest"), "group")
-        stray = F.col("label") != F.col("largest")
-        counts = members.groupBy("group").agg(
-            self._blocks(_EXACT_BYTES_PER_TOKEN, stray).alias("open"),
-            self._blocks(_EXACT_BYTES_PER_TOKEN, ~stray).alias("closed"),
+        by_label = labelled.groupBy("group", "label").agg(_weight(_EXACT_BYTES_PER_TOKEN).alias("weight"))
+        plans = by_label.groupBy("group").agg(
+            F.max_by("label", "weight").alias("largest"),
+            self._blocks(F.sum("weight") - F.max("weight")).alias("open"),
+            self._blocks(F.max("weight")).alias("closed"),
         )
-        members = members.join(self._scratch.keep(counts.where(F.col("open") > 0), "stray_blocks"), "group")
-        draw = F.xxhash64("digest")
+        members = labelled.join(self._scratch.keep(plans.where(F.col("open") > 0), "stray_blocks"), "group")
+        stray, draw = F.col("label") != F.col("largest"), F.xxhash64("digest")
         block = F.when(stray, F.pmod(draw, "open")).otherwise(F.col("open") + F.pmod(draw, "closed"))
         return _tiles(members, block, F.col("open"), F.col("open") + F.col("closed"))
 
-    def _traverse(self, tiles: DataFrame, *, spanning: bool) -> DataFrame:
-        """The links of every tile: within its block if ``row`` equals ``column``, else between the two blocks."""
-        percent = self._percent
-
-        def links(rows: list[tuple]) -> Iterator[tuple]:
-            _, row, column = rows[0][:3]
-            blocks, members, labels, packed = list(zip(*rows))[3:]
-            leaves = exact_leaves(members, labels, [np.frombuffer(tokens, np.int64) for tokens in packed])
-            sides = ([leaf for leaf, block in zip(leaves, blocks) if block == side] for side in (row, column))
-            join = TreeJoin(percent, spanning=spanning)
-            for one, other in join.pairs_within(leaves) if row == column else join.pairs_between(*sides):
-                overlap = max_overlap(one, other)
-                yield *sorted((one.item, other.item)), overlap / (one.smallest + other.smallest - overlap)
-
-        filled = tiles.join(self._sets, "digest").select("group", "row", "column", "block", "member", "label", "tokens")
-        return map_groups(filled, 3, links, _LINKS)
+    def _stars(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+        return map_groups(_with_sets(tiles, sets), 3, partial(_tile_stars, percent=self._percent), _STARS)
+
+
+def _connected_parts(group: list[tuple], percent: int) -> Iterator[tuple]:
+    """The members that may have a link, each under the first label of its part as the new group."""
+    join = TreeJoin(percent, spanning=True)
+    leaves = [hashed_leaf((member, digest), *signature) for _, member, digest, *signature in group]
+    linked = {leaf.item: leaf for pair in join.pairs_within(leaves) for leaf in pair}
+    return ((join.component(leaf.label), *leaf.item, leaf.smallest) for leaf in linked.values())
+
+
+def _with_sets(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    return tiles.join(sets, "digest").select("group", "row", "column", "block", "member", "label", "tokens")
+
+
+def _tile_pairs(tile: list[tuple], join: TreeJoin) -> Iterator[tuple[Node, Node]]:
+    """The links within a tile's block if its ``row`` equals its ``column``, and else between the two blocks."""
+    _, row, column = tile[0][:3]
+    blocks, members, labels, packed = list(zip(*tile))[3:]
+    leaves = exact_leaves(members, labels, [np.frombuffer(tokens, np.int64) for tokens in packed])
+    sides = ([leaf for leaf, block in zip(leaves, blocks) if block == side] for side in (row, column))
+    return join.pairs_within(leaves) if row == column else join.pairs_between(*sides)
+
+
+def _tile_stars(tile: list[tuple], percent: int) -> Iterator[tuple]:
+    """Each linked label with the smallest that it reaches within the tile."""
+    join = TreeJoin(percent, spanning=True)
+    linked = {leaf.label for pair in _tile_pairs(tile, join) for leaf in pair}
+    return ((label, join.component(label)) for label in linked)
+
+
+def _tile_links(tile: list[tuple], percent: int) -> Iterator[tuple]:
+    for one, other in _tile_pairs(tile, TreeJoin(percent, spanning=False)):
+        overlap = max_overlap(one, other)
+        yield *sorted((one.item, other.item)), overlap / (one.smallest + other.smallest - overlap)
+
+
+def _weight(bytes_per_token: int) -> Column:
+    return F.sum(F.col("size") * bytes_per_token + _MEMBER_BYTES)
 
 
 def _in_company(postings: DataFrame, *keys: str) -> DataFrame:
