@@ -1,12 +1,14 @@
 """Benchmark decontamination with suffix arrays of the training corpus.
 
 Each task cuts its documents into shards of a few megabytes, sorts each shard's word suffixes, and binary-searches
-every suffix of every benchmark item in them. The corpus is never shuffled. The benchmark travels to the tasks in
-blocks of bounded size, with one pass over the corpus per block.
+every suffix of every benchmark item in them. The benchmark travels to the tasks in blocks of bounded size, with one
+pass over the corpus per block. With one block, nothing is shuffled. Further blocks store only their matches, which one
+join then adds to the rows.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import lists_of, struct_of, text_function
-from tallyloom.llm.expressions import covered_length, let, text_bytes, unused_name, with_fields
+from tallyloom.llm.expressions import covered_length, let, text_bytes, text_digest, unused_name, with_fields
+from tallyloom.llm.scratch import Scratch
 from tallyloom.llm.suffix_array import NO_WORD, SuffixArray
 from tallyloom.llm.words import LETTERS_AND_DIGITS, Words
-from tallyloom.storage import Workspace
 
 WINDOW = 13
 MIN_HIT_PERCENT = 5
@@ -98,15 +100,27 @@ class _ItemBlock:
 
 def _search(documents: DataFrame, benchmark: DataFrame, holder: str, window: int, block_bytes: int) -> DataFrame:
     """``documents`` with the findings of all blocks in the column ``holder``."""
-    searched = documents
-    for block_no, items in enumerate(_blocks(benchmark, block_bytes)):
-        findings = text_function(_ItemBlock(items, window).search, _FINDINGS)(text_bytes())
-        if block_no:
-            # Finishing the previous pass first means that a task never holds more than one block.
-            searched = Workspace(documents.sparkSession, "decontamination").materialize(searched, "searched")
-            findings = findings.withField("matches", F.concat(F.col(holder)["matches"], findings["matches"]))
-        searched = searched.withColumn(holder, findings)
-    return searched
+    blocks = (_ItemBlock(items, window) for items in _blocks(benchmark, block_bytes))
+    searches = (text_function(block.search, _FINDINGS)(text_bytes()) for block in blocks)
+    searched = documents.withColumn(holder, next(searches))
+    with Scratch(documents.sparkSession, "block_matches") as scratch:
+        # Finishing each pass before the next means that a task never holds more than one block.
+        passes = [scratch.keep(_matches_per_text(documents, findings), "matches") for findings in searches]
+        if not passes:
+            return searched
+        merged = reduce(DataFrame.union, passes).groupBy("digest").agg(F.flatten(F.collect_list("matches")))
+        stored = Scratch(documents.sparkSession, "decontamination").keep(merged.toDF("digest", "matches"), "matches")
+
+    digest, further = names = [unused_name(searched, name) for name in ("digest", "further")]
+    joined = searched.withColumn(digest, text_digest()).join(stored.toDF(*names), digest, "left")
+    matches = F.concat(F.col(holder)["matches"], F.coalesce(further, F.array()))
+    return joined.withColumn(holder, F.col(holder).withField("matches", matches)).drop(*names)
+
+
+def _matches_per_text(documents: DataFrame, findings: Column) -> DataFrame:
+    """The ``digest`` and ``matches`` of each distinct text that has any."""
+    found = with_fields(documents.select("text"), findings).where(F.size("matches") > 0)
+    return found.select(text_digest().alias("digest"), "matches").dropDuplicates(["digest"])
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

@@ -20,6 +20,11 @@ def text_bytes(column: str = "text") -> Column:
     return whole_text(column).cast("binary")
 
 
+def text_digest(column: str = "text") -> Column:
+    """128 bits that stand for ``whole_text`` wherever texts are compared."""
+    return F.unhex(F.substring(F.sha2(text_bytes(column), 256), 1, 32))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, where Spark would repeat it in every call of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

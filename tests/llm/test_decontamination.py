@@ -5,10 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyloom.llm import queries
-from tallyloom.llm.decontamination import find_contamination
+from tallyloom.llm.decontamination import find_contamination, remove_contaminated
 from tallyloom.llm.suffix_array import NO_WORD, SuffixArray
+from tallyloom.llm.tables import read_table
 from tests.llm import plain
-from tests.llm.corpus import documents_of, frame_of, prose, read_rows
+from tests.llm.corpus import documents_of, frame_of, prose, read_rows, text_of
 from tests.support import assert_same_rows
 
 
@@ -57,6 +58,25 @@ def test_a_benchmark_in_several_blocks_gives_the_same_result(spark):
     assert sorted(find_contamination(documents, benchmark, window=5, block_bytes=80).collect()) == sorted(whole)
 
 
+def test_further_blocks_store_one_row_per_matching_text_and_no_copy_of_the_corpus(spark):
+    items = [(n, text_of(("item", n), 20)) for n in range(12)]
+    documents = documents_of(spark, [(n, items[n % 12][1] if n < 60 else text_of(n, 20)) for n in range(200)])
+    half = sum(len(text.encode()) for _, text in items) // 2
+    kept = remove_contaminated(documents, frame_of(spark, "benchmark", items), block_bytes=half)
+    assert_same_rows(kept, documents.where("doc_id >= 60"))
+    stored = spark.read.parquet(*kept.inputFiles())
+    assert stored.columns == ["digest", "matches"] and 0 < stored.count() <= len(items)
+
+
+def test_several_blocks_keep_awkward_rows_and_their_columns(spark, awkward_corpus):
+    documents, benchmark = (read_table(spark, awkward_corpus, name) for name in ("documents", "benchmark"))
+    documents = documents.withColumns({"digest": documents["doc_id"], "further": documents["doc_id"]})
+    half = sum(len(text or "") for text in {item["text"] for item in read_rows(awkward_corpus, "benchmark")}) // 2
+    kept = remove_contaminated(documents, benchmark, block_bytes=half)
+    assert kept.columns == documents.columns
+    assert_same_rows(kept, remove_contaminated(documents, benchmark))
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     row = find_contamination(documents_of(spark, [(1, "some words")]), frame_of(spark, "benchmark", [])).first()
     assert (row.n_words, row.n_hit, row.contaminated) == (2, 0, False)
