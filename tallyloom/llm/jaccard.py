@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import map_groups
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.expressions import text_bytes
+from tallyloom.llm.expressions import text_bytes, text_digest
 from tallyloom.llm.scratch import Scratch
 from tallyloom.llm.shingles import Shingling
 from tallyloom.llm.signature_tree import Node, TreeJoin, exact_leaves, hashed_leaf, max_overlap
@@ -94,7 +94,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, perce
         return untouched
     repeated = documents.join(affected.where(is_first), documents["doc_id"] == affected["doc_id"], "left_semi")
     one_row = F.min_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*")))).alias("row")
-    return untouched.union(repeated.groupBy("doc_id", _digest(text_bytes())).agg(one_row).select("row.*"))
+    return untouched.union(repeated.groupBy("doc_id", text_digest()).agg(one_row).select("row.*"))
 
 
 class _Forest:
@@ -104,11 +104,10 @@ class _Forest:
         if shingling.width < 1 or not 0 < percent <= 100:
             raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
         self._percent, self._block_bytes, self._scratch = percent, block_bytes, scratch
-        rows = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        digest = _digest(F.col("text")).alias("digest")
+        rows = documents.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), text_bytes().alias("text"))
 
         sketch = shingling.sketch(F.col("text"), shingling.frequent(rows, scratch), percent)
-        sketched = rows.select("doc_id", digest, sketch.alias("sketch")).select("doc_id", "digest", "sketch.*")
+        sketched = rows.select("doc_id", "digest", sketch.alias("sketch")).select("doc_id", "digest", "sketch.*")
         self.sketches = scratch.keep(sketched, "sketches")
         linkable = self.sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         first = F.min("doc_id").alias("member"), F.first("bitmap").alias("bitmap")
@@ -116,8 +115,8 @@ class _Forest:
 
         suspects = scratch.keep(self._refined(self._prefix_groups(linkable)), "suspects")
         self._members = self._with_block_count(suspects, _EXACT_BYTES_PER_TOKEN)
-        wanted = screened_by(rows, suspects.select(F.col("member").alias("doc_id"))).select("text").distinct()
-        self._sets = scratch.keep(wanted.select(digest, shingling.packed_set(F.col("text")).alias("tokens")), "sets")
+        tokens = shingling.packed_set(F.col("text")).alias("tokens")
+        self._sets = scratch.keep(_texts_of(suspects, rows).select("digest", tokens), "sets")
 
     def components(self, known_links: DataFrame) -> DataFrame:
         """``connected_components`` of ``known_links`` and of all links between the texts."""
@@ -200,6 +199,13 @@ class _Forest:
         return map_groups(_with_sets(tiles, sets), 3, partial(_tile_stars, percent=self._percent), _STARS)
 
 
+def _texts_of(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per member's text. The screen spares most others the shuffle, but it fills up as the members grow."""
+    wanted = members.select(F.col("member").alias("doc_id"), "digest")
+    screened = screened_by(rows, wanted.select("doc_id"))
+    return screened.join(wanted.hint("shuffle_hash"), ["doc_id", "digest"], "left_semi").distinct()
+
+
 def _connected_parts(group: list[tuple], percent: int) -> Iterator[tuple]:
     """The members that may have a link, each under the first label of its part as the new group."""
     join = TreeJoin(percent, spanning=True)
@@ -250,7 +256,3 @@ def _tiles(members: DataFrame, block: Column, open_blocks: Column, all_blocks: C
     partners = F.when(F.col("block") < open_blocks, all_blocks).otherwise(open_blocks)
     paired = members.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     return paired.withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyloom.llm import queries, signature_tree
+from tallyloom.llm import jaccard, queries, signature_tree
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.jaccard import near_duplicate_groups, similar_pairs
 from tallyloom.llm.scratch import Scratch
@@ -44,6 +44,22 @@ def test_all_pairs_match_brute_force(borderline, width, percent, block_bytes):
     assert sorted(map(tuple, similar_pairs(borderline, width, percent, block_bytes).collect())) == sorted(expected)
 
 
+def test_a_screen_that_lets_everything_through_stores_no_further_sets(spark, monkeypatch):
+    stored_sets, keep = [], Scratch.keep
+
+    def counting_keep(scratch, rows, name):
+        kept = keep(scratch, rows, name)
+        if name == "sets":
+            stored_sets.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counting_keep)
+    monkeypatch.setattr(jaccard, "screened_by", lambda rows, keys: rows)
+    texts = [text_of(n % 40, 100) for n in range(80)] + [f"{text_of(0, 100)} more"]
+    assert similar_pairs(documents_of(spark, enumerate(texts))).drop("similarity").collect() == [(0, 80)]
+    assert stored_sets == [2]
+
+
 def test_the_threshold_itself_links(spark):
     words = prose("threshold", 104)
     documents = documents_of(spark, [(length, " ".join(words[:length])) for length in (104, 79, 60)])
