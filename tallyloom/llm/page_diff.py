@@ -4,13 +4,15 @@ A site's template is what its pages have in common. Each host's addresses are pu
 with those of the nearest pages by longest common subsequence, and the shared lines are deleted.
 
 Differencing alone would keep adverts and comments, which change from page to page, and would delete a paragraph that
-two articles happen to share. So where the markup is explicit about a line (``html_lines``), it has the last word.
+two articles happen to share. So a check follows: where the markup is explicit about a line (``html_lines``), it has the
+last word. The result counts what each of the two steps did.
 
 Only hashes of lines are sorted and paired. The order is by ranges, so a large host spreads over many tasks.
 """
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import struct_of, text_function
+from tallyloom.llm.batches import bounds_of, struct_of, text_function
 from tallyloom.llm.expressions import text_bytes, unused_name, with_fields
-from tallyloom.llm.html_lines import FURNITURE, PROSE, Line, page_lines
+from tallyloom.llm.html_lines import FURNITURE, PROSE, UNMARKED, Line, page_lines
 from tallyloom.llm.scratch import Scratch
 from tallyloom.operators.ordering import number_rows
+from tallyloom.session import shuffle_width
 
 # A neighbour with this much of a page's text is taken for a copy of it, which says nothing about the template.
 COPY_SHARE = 0.9
@@ -30,25 +33,35 @@ COPY_SHARE = 0.9
 _URL_PARTS = r"(?is)^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?/{0,2}(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
 
 
-def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataFrame:
-    """Every row of ``pages`` (``url``, ``html``) without its ``html``, and with ``text`` and ``n_shared_lines``.
+def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE, *, use_markup: bool = True) -> DataFrame:
+    """Every row of ``pages`` (``url``, ``html``) without its ``html``, and with these in place of any such columns:
 
-    The text is the page's remaining lines, joined by spaces. It replaces any column of that name, and is empty for
-    a null or empty page. A page without a URL, or alone on its host, is judged by its markup only. Pages with the
-    same address are never compared with each other, so repeated rows get equal results. No rows give no rows.
+    - ``text``: the page's remaining lines, joined by spaces; empty for a null or empty page;
+    - ``n_shared_lines``: the lines that differencing takes for template;
+    - ``n_restored_lines``: those of them that stay because the markup calls them the article's prose;
+    - ``n_marked_lines``: further lines that go because the markup calls them furniture.
+
+    Without ``use_markup``, differencing alone decides, which suits sites whose tags mislead. A page without a URL, or
+    whose host has only copies of it, shares no lines. Pages with the same address are never compared with each other,
+    so repeated rows get equal results. No rows give no rows.
     """
     page_key = F.xxhash64("url", "html")
     key, shared, lines = names = [unused_name(pages, name) for name in ("page_key", "shared", "lines")]
     # Parquet packs the flags into bits, so their stored size says too little about what a broadcast would take.
-    templates = _shared_lines(pages, page_key, copy_share).toDF(key, shared).hint("shuffle_hash")
+    templates = _shared_lines(pages, page_key, copy_share, use_markup).toDF(key, shared).hint("shuffle_hash")
 
-    read_lines = text_function(_texts_and_roles, "texts array<string>, prose array<boolean>")
+    read_lines = text_function(partial(_texts_and_roles, use_markup), "texts array<string>, prose array<boolean>")
     parsed = pages.withColumns({key: page_key, lines: read_lines(text_bytes("html"))}).drop("html")
-    is_shared = F.coalesce(shared, F.array().cast("array<boolean>"))
-    is_prose = F.col(lines)["prose"]
-    kept = F.filter(F.col(lines)["texts"], lambda _, n: is_prose[n] | ~F.get(is_shared, n).eqNullSafe(True))
+    texts, is_prose = F.col(lines)["texts"], F.col(lines)["prose"]
+
+    def is_shared(line_no: Column) -> Column:
+        return F.get(shared, line_no).eqNullSafe(True)
+
     outcome = F.struct(
-        F.array_join(kept, " ").alias("text"), F.size(F.filter(is_shared, lambda flag: flag)).alias("n_shared_lines")
+        F.array_join(F.filter(texts, lambda _, n: is_prose[n] | ~is_shared(n)), " ").alias("text"),
+        F.size(F.filter(is_prose, lambda _, n: is_shared(n))).alias("n_shared_lines"),
+        F.size(F.filter(is_prose, lambda prose, n: prose & is_shared(n))).alias("n_restored_lines"),
+        F.size(F.filter(texts, lambda text, n: text.isNull() & ~is_shared(n))).alias("n_marked_lines"),
     )
     return with_fields(parsed.join(templates, key, "left"), outcome).drop(*names)
 
@@ -61,9 +74,9 @@ def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
     return [positions[n] for n in aligned]
 
 
-def _shared_lines(pages: DataFrame, page_key: Column, copy_share: float) -> DataFrame:
+def _shared_lines(pages: DataFrame, page_key: Column, copy_share: float, use_markup: bool) -> DataFrame:
     """For each distinct page that has a neighbour, its key and a flag per line: whether the neighbours have it."""
-    outline = text_function(_outlines, "hashes array<long>, lengths array<int>")(text_bytes("html"))
+    outline = text_function(partial(_outlines, use_markup), "hashes array<long>, lengths array<int>")
     located = pages.select(
         page_key.alias("page_key"),
         F.lower(F.regexp_extract("url", _URL_PARTS, 1)).alias("host"),
@@ -78,7 +91,7 @@ def _shared_lines(pages: DataFrame, page_key: Column, copy_share: float) -> Data
         return pa.array(flags, pa.list_(pa.bool_()))
 
     with Scratch(pages.sparkSession, "page_outlines") as scratch:
-        distinct = located.withColumn("outline", outline).drop("html").dropDuplicates(["page_key"])
+        distinct = located.withColumn("outline", outline(text_bytes("html"))).drop("html").dropDuplicates(["page_key"])
         outlines = scratch.keep(distinct, "outlines")
         one_each = outlines.groupBy("host", "path").agg(F.min_by("outline.hashes", "page_key").alias("hashes"))
         ranked = number_rows(one_each, ["host", "path"], scratch, "ranked").rows
@@ -88,12 +101,28 @@ def _shared_lines(pages: DataFrame, page_key: Column, copy_share: float) -> Data
         gathered = offered.groupBy("host", "id").agg(F.collect_list("neighbour").alias("neighbours"))
         neighbours = scratch.keep(ranked.drop("hashes").join(gathered, ["host", "id"]), "neighbours")
         paired = outlines.join(neighbours, ["host", "path"])
-        flagged = paired.select("page_key", compare("path", "outline", "neighbours").alias("shared"))
-        return Scratch(pages.sparkSession, "page_templates").keep(flagged, "shared")
+        content = F.xxhash64("host", "outline.hashes").alias("content")
+        flagged = paired.select("page_key", content, compare("path", "outline", "neighbours").alias("shared"))
+        return _lent_to_copies(flagged, Scratch(pages.sparkSession, "page_templates"))
+
 
+def _lent_to_copies(flagged: DataFrame, scratch: Scratch) -> DataFrame:
+    """A page between copies of itself has no flags, and takes those of a page with the same ``content`` that has some.
 
-def _template_flags(path: str, outline: dict, neighbours: list[dict], copy_share: float) -> list[bool]:
-    """Which lines the nearest neighbour has too, or both if they are equally near. Copies are passed over."""
+    The flags are first spread over salts, so that a large group of copies does not meet in one task.
+    """
+    flagged = scratch.keep(flagged, "shared")
+    decided = flagged.where(F.col("shared").isNotNull())
+    salt = F.pmod("page_key", shuffle_width(flagged.sparkSession)).alias("salt")
+    enclosed = flagged.where(F.col("shared").isNull()).select("page_key", "content", salt)
+    lenders = decided.groupBy("content").agg(F.min_by("shared", "page_key").alias("shared"))
+    lent = enclosed.select("content", "salt").distinct().join(lenders.hint("shuffle_hash"), "content")
+    borrowed = enclosed.join(lent.hint("shuffle_hash"), ["content", "salt"]).select("page_key", "shared")
+    return decided.select("page_key", "shared").union(scratch.keep(borrowed, "borrowed"))
+
+
+def _template_flags(path: str, outline: dict, neighbours: list[dict], copy_share: float) -> list[bool] | None:
+    """Which lines the nearest neighbour has too, or both if they are equally near. None if all are copies."""
     hashes, lengths = outline["hashes"], outline["lengths"]
     by_nearness: dict[int, set[int]] = {}
     for neighbour in neighbours:
@@ -101,7 +130,9 @@ def _template_flags(path: str, outline: dict, neighbours: list[dict], copy_share
         if sum(lengths[n] for n in common) <= copy_share * sum(lengths):
             shared_folders = os.path.commonprefix([path, neighbour["path"]]).count("/")
             by_nearness[shared_folders] = by_nearness.get(shared_folders, common) & common
-    shared = by_nearness[max(by_nearness)] if by_nearness else ()
+    if not by_nearness:
+        return None
+    shared = by_nearness[max(by_nearness)]
     return [n in shared for n in range(len(hashes))]
 
 
@@ -123,28 +154,35 @@ def _align(ours: list[int], theirs: list[int], offset: int) -> Iterator[int]:
 
 
 def _prefix_lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
-    """The length of the longest common subsequence of ``ours`` and each prefix of ``theirs``."""
-    values, lengths = np.array(theirs), np.zeros(len(theirs) + 1, np.int32)
+    """The length of the longest common subsequence of ``ours`` and each prefix of ``theirs``.
+
+    A row of the table is one integer, with a bit set wherever the length stays level (Crochemore et al., 2001).
+    """
+    values = np.array(theirs)
+    level = everywhere = (1 << len(theirs)) - 1
     for value in ours:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (values == value)))
-    return lengths
+        matched = level & int.from_bytes(np.packbits(values == value, bitorder="little").tobytes(), "little")
+        level = ((level + matched) | (level - matched)) & everywhere
+    rises = np.frombuffer((level ^ everywhere).to_bytes(len(theirs) // 8 + 1, "little"), np.uint8)
+    return bounds_of(np.unpackbits(rises, count=len(theirs), bitorder="little"))
 
 
-def _parse(pages: pa.Array) -> list[list[Line]]:
-    return [page_lines(html.decode("utf-8-sig", "replace")) for html in pages.to_pylist()]
+def _parse(use_markup: bool, pages: pa.Array) -> list[list[Line]]:
+    parsed = [page_lines(html.decode("utf-8-sig", "replace")) for html in pages.to_pylist()]
+    return parsed if use_markup else [[line._replace(role=UNMARKED) for line in page] for page in parsed]
 
 
-def _outlines(pages: pa.Array) -> pa.StructArray:
+def _outlines(use_markup: bool, pages: pa.Array) -> pa.StructArray:
     """Each line's hash, and its length unless it is furniture."""
-    parsed = _parse(pages)
+    parsed = _parse(use_markup, pages)
     hashes = [[xxhash.xxh64_intdigest(f"{line.tag} {line.text}".encode()) >> 1 for line in page] for page in parsed]
     lengths = [[len(line.text) * (line.role != FURNITURE) for line in page] for page in parsed]
     return struct_of(hashes=pa.array(hashes, pa.list_(pa.int64())), lengths=pa.array(lengths, pa.list_(pa.int32())))
 
 
-def _texts_and_roles(pages: pa.Array) -> pa.StructArray:
+def _texts_and_roles(use_markup: bool, pages: pa.Array) -> pa.StructArray:
     """Each line's text unless it is furniture, and whether it is the article's own prose."""
-    parsed = _parse(pages)
+    parsed = _parse(use_markup, pages)
     texts = [[None if line.role == FURNITURE else line.text for line in page] for page in parsed]
     prose = [[line.role == PROSE for line in page] for page in parsed]
     return struct_of(texts=pa.array(texts, pa.list_(pa.string())), prose=pa.array(prose, pa.list_(pa.bool_())))

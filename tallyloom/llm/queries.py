@@ -71,9 +71,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's main text, its length, and how many lines the page shares with its neighbours."""
+    """Each page's main text, its length, and how many lines differencing and the markup check decided."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared_lines", "n_restored_lines", "n_marked_lines")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from tallyloom.llm.page_diff import common_subsequence, extract_main_text
 from tests.llm.corpus import frame_of, read_rows, text_of
 from tests.support import assert_same_rows
 
+LINE_COUNTS = ("n_shared_lines", "n_restored_lines", "n_marked_lines")
+
 
 def article_text(page: str | None) -> str:
     """The text of a page that has its article in one plain <article> element."""
@@ -34,7 +36,7 @@ def test_marked_up_pages_give_their_articles(spark, corpus_dir):
     expected = [
         {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)} for page, text in pages
     ]
-    assert_same_rows(queries.page_texts(spark, corpus_dir).drop("n_shared_lines"), expected)
+    assert_same_rows(queries.page_texts(spark, corpus_dir).drop(*LINE_COUNTS), expected)
 
 
 def test_differencing_alone_removes_each_sections_template(spark, configure):
@@ -69,6 +71,26 @@ def test_copies_lone_pages_and_shared_prose_keep_their_text(spark):
     }
 
 
+def test_pages_between_copies_of_themselves_lose_the_template_too(spark):
+    story, other = text_of("story", 40), text_of("other", 40)
+    pages = [(n, f"http://a.example/b?from={n}", f"{bare_page('a', story)}<!-- {n} -->") for n in range(50)]
+    pages += [(50, "http://a.example/c", bare_page("a", other))]
+    pages += [(n, f"http://mirror.example/{n}", bare_page("a", story)) for n in (51, 52, 53)]
+    mirrored = dict.fromkeys((51, 52, 53), f"Welcome to a {story} All about a")
+    assert texts_by_id(spark, pages) == dict.fromkeys(range(50), story) | {50: other} | mirrored
+
+
+@pytest.mark.parametrize(
+    "use_markup, expected",
+    [(True, ("Story number 1. Both say this.", 2, 1, 1)), (False, ("Story number 1. Buy 1", 2, 0, 0))],
+)
+def test_each_step_counts_its_lines(spark, use_markup, expected):
+    page = "<nav>Home</nav><article><p>Story number {0}.<p>Both say this.</article><div class=ad>Buy {0}</div>".format
+    pages = frame_of(spark, "pages", [(n, f"http://a.example/{n}", page(n)) for n in (1, 2)])
+    extracted = extract_main_text(pages, use_markup=use_markup).where("page_id = 1")
+    assert extracted.select("text", *LINE_COUNTS).collect() == [expected]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
