@@ -42,12 +42,11 @@ class Trees:
 
 def fit_trees(inputs: np.ndarray, target: np.ndarray) -> tuple[Trees, np.ndarray]:
     """Learn ``target`` under squared loss and without chance. Also gives each input's share of the error removed."""
-    columns = np.ascontiguousarray(inputs.T)
-    by_value = np.argsort(columns, axis=1, kind="stable")
+    grower = _Grower(inputs)
     trees = Trees(np.zeros((TREES, _LEAVES), np.intp), np.full((TREES, _LEAVES), np.inf), np.zeros((TREES, _LEAVES)))
-    residuals, gains = target - target.mean(), np.zeros(len(columns))
+    residuals, gains = target - target.mean(), np.zeros(inputs.shape[1])
     for split_inputs, thresholds, leaves in zip(trees.split_inputs, trees.thresholds, trees.leaves):
-        reached, tree_gains = _grow_tree(columns, by_value, residuals, split_inputs, thresholds)
+        reached, tree_gains = grower.grow(residuals, split_inputs, thresholds)
         leaves[:] = LEARNING_RATE * _sizes_and_means(reached, residuals, _LEAVES)[1]
         residuals = residuals - leaves[reached]
         gains += tree_gains
@@ -61,44 +60,67 @@ def boosted_trees(inputs: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, n
     return trees.predict(inputs), shares
 
 
-def _grow_tree(
-    columns: np.ndarray, order: np.ndarray, residuals: np.ndarray, split_inputs: np.ndarray, thresholds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Fill in one tree's splits, and return every row's leaf and the gain per input.
+class _Grower:
+    """Grows one tree after another on the same rows, splitting all nodes of one depth in one step.
 
-    All nodes of one depth are split in one step. For each input, ``order`` lists the rows by node and then by value,
-    so one running sum prices the split after every row.
+    For each input, a row's node, the rank of its value and its number are packed into one integer. Sorting those lists
+    the rows by node and then by value, so one running sum prices the split after every row. The large arrays are
+    reused, since allocating them takes longer than filling them.
     """
-    input_count, row_count = columns.shape
-    rows, input_starts = np.arange(row_count), np.arange(input_count)[:, None] * row_count
-    min_gain = _MIN_GAIN_SHARE * (residuals @ residuals)
-    nodes, gains = np.zeros(row_count, np.uint8), np.zeros(input_count)
-    for depth in range(MAX_DEPTH):
-        if depth:
-            order = order.take(np.argsort(nodes.take(order), axis=1, kind="stable") + input_starts)
-        sizes, means = _sizes_and_means(nodes, residuals, 2**depth)
-        starts, size = sizes.cumsum() - sizes, np.repeat(sizes, sizes)
-        left = rows + 1 - np.repeat(starts, sizes)
-
-        # With the left side's excess over the node's mean, a split removes excess^2 * rows / (left rows * right rows).
-        gain = (residuals - means[nodes]).take(order).cumsum(axis=1) ** 2
+
+    def __init__(self, inputs: np.ndarray):
+        self._columns = np.ascontiguousarray(inputs.T)
+        self._rows = np.arange(len(inputs))
+        self._row_bits = len(inputs).bit_length()
+        ranks = np.array([np.unique(column, return_inverse=True)[1] for column in self._columns])
+        key_type = np.int32 if 2 * self._row_bits + MAX_DEPTH < 32 else np.int64
+        self._keys_at_root = (ranks << self._row_bits | self._rows).astype(key_type)
+        self._keys, self._order, self._gain = (np.empty(ranks.shape, kind) for kind in (key_type, np.intp, float))
+
+    def grow(
+        self, residuals: np.ndarray, split_inputs: np.ndarray, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Fill in one tree's splits, and return every row's leaf and the gain per input."""
+        min_gain = _MIN_GAIN_SHARE * (residuals @ residuals)
+        nodes, gains = np.zeros_like(self._rows), np.zeros(len(self._columns))
+        for depth in range(MAX_DEPTH):
+            sizes, means = _sizes_and_means(nodes, residuals, 2**depth)
+            starts = sizes.cumsum() - sizes
+            order, gain = self._price_splits(nodes, residuals - means[nodes], starts, sizes)
+            best = gain.max(axis=0)
+            if best.max() <= min_gain:
+                return nodes << (MAX_DEPTH - depth), gains
+            for node, (start, size) in enumerate(zip(starts.tolist(), sizes.tolist()), 2**depth):
+                if size and best[last := start + best[start : start + size].argmax()] > min_gain:
+                    chosen = split_inputs[node] = gain[:, last].argmax()
+                    below, above = self._columns[chosen].take(order[chosen, last : last + 2]).tolist()
+                    thresholds[node] = middle if (middle := (below + above) / 2) < above else below
+                    gains[chosen] += best[last]
+            numbers = 2**depth + nodes
+            nodes = 2 * nodes + (self._columns[split_inputs[numbers], self._rows] > thresholds[numbers])
+        return nodes, gains
+
+    def _price_splits(
+        self, nodes: np.ndarray, excess: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per input, the rows in order, and the error that a split after each removes. Both last until the next call.
+
+        With the left side's ``excess`` over the node's mean, that is excess^2 * rows / (left rows * right rows).
+        """
+        keys, order, gain = self._keys, self._order, self._gain
+        np.bitwise_or(self._keys_at_root, (nodes << 2 * self._row_bits).astype(keys.dtype), out=keys)
+        keys.sort(axis=1)
+        np.bitwise_and(keys, 2**self._row_bits - 1, out=order)
+
+        size, left = sizes.repeat(sizes), self._rows + 1 - starts.repeat(sizes)
+        excess.take(order, out=gain, mode="wrap")
+        np.add.accumulate(gain, axis=1, out=gain)
+        gain *= gain
         gain *= size * ((left < size) & (size >= MIN_ROWS_TO_SPLIT)) / np.maximum(left * (size - left), 1)
-        values = columns.take(order + input_starts)
-        gain[:, :-1] *= values[:, :-1] < values[:, 1:]
-
-        best = gain.max(axis=0)
-        if best.max() <= min_gain:
-            return nodes << (MAX_DEPTH - depth), gains
-        for node in np.flatnonzero(sizes >= MIN_ROWS_TO_SPLIT):
-            last = starts[node] + best[starts[node] : starts[node] + sizes[node]].argmax()
-            if best[last] > min_gain:
-                chosen = split_inputs[2**depth + node] = gain[:, last].argmax()
-                below, above = values[chosen, last : last + 2]
-                thresholds[2**depth + node] = middle if (middle := (below + above) / 2) < above else below
-                gains[chosen] += best[last]
-        numbers = 2**depth + nodes
-        nodes = 2 * nodes + (columns[split_inputs[numbers], rows] > thresholds[numbers])
-    return nodes, gains
+
+        places = np.right_shift(keys, self._row_bits, out=keys).ravel()
+        np.putmask(gain.ravel()[:-1], places[:-1] == places[1:], 0)
+        return order, gain
 
 
 def _sizes_and_means(nodes: np.ndarray, residuals: np.ndarray, node_count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -92,15 +92,19 @@ class SeriesSpec:
         return self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
 
-def distribute(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+def distribute(series: DataFrame, spec: SeriesSpec, *, evenly: bool = False) -> DataFrame:
     """Shuffle by series once, for all the windows and fits that follow.
 
     The number of tasks is set here because this data is small for the work it causes. Adaptive
     execution goes by bytes alone, and would leave most cores idle.
+
+    Hashing a few dozen series can give one task twice its share. ``evenly`` cuts them into ranges of
+    about equal rows instead, which takes one more pass over ``series`` and so suits a stored table.
     """
     spark = series.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(series) // _BYTES_PER_TASK)
-    return series.repartition(min(wanted, shuffle_width(spark)), *spec.keys)
+    shuffle = series.repartitionByRange if evenly else series.repartition
+    return shuffle(min(wanted, shuffle_width(spark)), *spec.keys)
 
 
 def segment_totals(star: Star) -> DataFrame:

@@ -47,7 +47,7 @@ class TrainingData:
         self.workspace = Workspace(star.facts.sparkSession, "training")
         self.series = self.workspace.materialize(all_slices(star), "daily_series")
         self.sizes = splits.series_sizes(self.series, self.spec)
-        self.rows = splits.trainable_rows(distribute(self.series, self.spec), self.spec)
+        self.rows = splits.trainable_rows(distribute(self.series, self.spec, evenly=True), self.spec)
         self.workspace.report(self.sizes.where("status = 'short'"), "short_series", SHORT_SERIES)
 
     def rows_per_metric(self, metrics: Sequence[str], settings: SeriesSpec) -> tuple[DataFrame, SeriesSpec]:
