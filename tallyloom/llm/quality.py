@@ -2,8 +2,11 @@
 
 Tokens and token pairs are hashed into a fixed number of buckets (Xie et al., "Data Selection for Language Models via
 Importance Resampling", 2023). One multinomial over the buckets is fitted to trusted documents, and one to the whole
-raw corpus. A document's score is the mean log ratio of the two over its n-grams. Fitting is one aggregate and judging
-is one projection, both with built-in functions only.
+raw corpus. A document's score is the mean log ratio of the two over its n-grams. Fitting is two aggregates and judging
+is one projection, all with built-in functions only.
+
+A text whose copies fill much of the corpus would be likely under the raw multinomial for that reason alone, and be
+rejected however well it is written. So in both multinomials, large groups of copies and near copies are weighed down.
 """
 
 import math
@@ -28,6 +31,14 @@ _TOKEN = r"[a-zA-Z0-9\x80-\x{10FFFF}]++|\p{Punct}++"
 _SYMBOL = "[#*$%&|<>]"
 _WEIGHTS_PER_NAT = 1000
 
+# Phrases end at white space, so those of a near copy fall back into step soon after each edit.
+_PHRASE = r"(?s).{1,20}+\S*+"
+_PHRASE_SLOTS = 2**13
+# A slot is crowded once it has this many times the texts of the average one.
+_CROWDED = 2
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_WEIGHT = 2**16
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -55,17 +66,19 @@ def fit_quality_model(
 
     At most ``max_trusted`` ids are used, chosen by their hashes, which bounds what is broadcast. Null and repeated
     ids add nothing. The trusted counts are smoothed towards the raw ones, so without trusted text all scores are 0.
+    Every row is counted, but members of a large group of copies with less weight.
     """
     known_ids = trusted_ids.select("doc_id").dropna().distinct()
     sample = known_ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("trusted", F.lit(True))
     marked = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(_gram_hashes(whole_text())).alias("gram"))
-    counts = grams.groupBy(F.pmod("gram", buckets)).agg(F.count("*"), F.count("trusted")).collect()
-
-    raw, trusted = [1] * buckets, [0] * buckets
-    for bucket, in_corpus, in_trusted in counts:
-        raw[bucket] += in_corpus
-        trusted[bucket] += in_trusted
+    weighed = marked.withColumn("weight", _copy_weight(documents))
+    grams = weighed.select("weight", "trusted", F.explode(_gram_hashes(whole_text())).alias("gram"))
+    counts = grams.groupBy(F.pmod("gram", buckets)).agg(F.sum("weight"), F.expr("sum(if(trusted, weight, 0))"))
+
+    raw, trusted = [1.0] * buckets, [0.0] * buckets
+    for bucket, in_corpus, in_trusted in counts.collect():
+        raw[bucket] += in_corpus / _FULL_WEIGHT
+        trusted[bucket] += in_trusted / _FULL_WEIGHT
     raw_total, trusted_total = sum(raw), sum(trusted)
     ratios = ((seen * raw_total / usual + buckets) / (trusted_total + buckets) for seen, usual in zip(trusted, raw))
     return QualityModel(tuple(round(_WEIGHTS_PER_NAT * math.log(ratio)) for ratio in ratios))
@@ -94,6 +107,21 @@ def keep_good_documents(documents: DataFrame, model: QualityModel, min_score: fl
     return judged.where(F.col(kept)).drop(kept)
 
 
+def _copy_weight(documents: DataFrame) -> Column:
+    """A row's weight: full, unless over a third of its phrases hash to slots that are crowded in ``documents``.
+
+    It falls with the square of the crowding, so that a crowd of copies counts for less the more it grows.
+    """
+    phrases = F.regexp_extract_all(whole_text(), F.lit(_PHRASE), 0)
+    slots = F.array_distinct(F.transform(phrases, lambda phrase: F.pmod(F.hash(phrase), _PHRASE_SLOTS)))
+    holders = dict(documents.select(F.explode(slots).alias("slot")).groupBy("slot").count().collect())
+    room = _CROWDED * (sum(holders.values()) // _PHRASE_SLOTS + 1)
+    crowding = (max(holders.get(slot, 0) / room, 1) for slot in range(_PHRASE_SLOTS))
+    table = constant_table([math.ceil(_FULL_WEIGHT / times**2) for times in crowding])
+    ascending = F.sort_array(F.transform(slots, lambda slot: table[slot]))
+    return let(ascending, lambda weights: F.get(weights, (F.size(weights) / 3).cast("int")))
+
+
 def _verdict(text: Column, model: QualityModel, min_score: float) -> Column:
     def measure(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))

@@ -7,7 +7,7 @@ from tallyloom.llm import queries
 from tallyloom.llm.quality import QualityModel, fit_quality_model, judge_quality
 from tallyloom.llm.tables import read_table, trusted_ids
 from tests.llm import plain
-from tests.llm.corpus import documents_of, read_rows, text_of
+from tests.llm.corpus import documents_of, edited, read_rows, text_of
 from tests.support import assert_same_rows, rows_of
 
 
@@ -38,6 +38,27 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert kept_share[1] == 1 and kept_share[0] <= 0.15
 
 
+@pytest.mark.parametrize("length, edits", [(60, 0), (60, 1), (300, 6)])
+def test_copies_that_fill_a_third_of_the_corpus_are_kept_and_hide_no_junk(spark, sample_dir, length, edits):
+    rows, labels = read_rows(sample_dir, "documents"), read_table(spark, sample_dir, "labels")
+    good = {row.doc_id for row in trusted_ids(spark, sample_dir).collect()}
+    original = min((row for row in rows if row["doc_id"] in good), key=lambda row: abs(row["text"].count(" ") - length))
+    copies = [(-n, edited(original["text"].split(" "), n, edits)) for n in range(1, len(rows) // 2)]
+    documents = documents_of(spark, [*((row["doc_id"], row["text"]) for row in rows), *copies])
+
+    model = fit_quality_model(documents, trusted_ids(spark, sample_dir).where(F.col("doc_id") != original["doc_id"]))
+    judged = judge_quality(documents, model).where("NOT base_failed").join(labels, "doc_id", "left")
+    kinds = judged.groupBy(F.expr("if(doc_id < 0, 'copy', CASE quality WHEN 0 THEN 'bad' WHEN 1 THEN 'good' END)"))
+    kept_share = dict(kinds.agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept_share["copy"] == kept_share["good"] == 1 and kept_share["bad"] <= 0.15
+
+
+def test_the_model_does_not_depend_on_how_rows_are_partitioned(spark):
+    documents = documents_of(spark, [(n, text_of(max(n, 30), 40)) for n in range(60)])
+    trusted = documents.where("doc_id % 2 = 0")
+    assert fit_quality_model(documents.coalesce(1), trusted) == fit_quality_model(documents.repartition(7), trusted)
+
+
 def test_the_score_is_the_mean_log_ratio_whatever_the_length(spark):
     documents = documents_of(spark, [(1, "a " * 500_000), (2, "b " * 1_500_000)])
     model = fit_quality_model(documents, documents.where("doc_id = 1"))
