@@ -24,7 +24,7 @@ from tallyloom.sources.extract import (
     has_field,
     missing_fields,
 )
-from tallyloom.sources.files import StoredFile, listing, made_scannable, scan
+from tallyloom.sources.files import StoredFile, contents
 from tallyloom.storage import Workspace
 
 # How the source_name of every fact from this source begins.
@@ -53,12 +53,8 @@ _PARTS = pa.schema(
 
 def objects_from_files(files: Sequence[StoredFile], workspace: Workspace) -> DataFrame:
     """The files as a ``bucket_objects`` table, empty ones included."""
-    spark = workspace.spark
-    rows = listing(spark, [file for file in files if not file.file_length]).withColumn("content", F.lit(b""))
-    if scannable := made_scannable(files, workspace):
-        rows = scan(spark, scannable, spark.read.format("binaryFile").load).select(rows.columns).union(rows)
     address = r"(?s)^[^:]+:(?://([^/]*))?/(.*)"
-    return rows.select(
+    return contents(files, workspace).select(
         F.col("file_no").alias("object_seq"),
         F.regexp_extract("file_path", address, 1).alias("bucket_name"),
         F.regexp_extract("file_path", address, 2).alias("file_key"),

@@ -1,14 +1,18 @@
 """Listing and scanning every file at an address, whatever its name or size.
 
 Spark's own listing passes over empty files and over names that start with ``_`` or ``.``, without a word. Here the
-Hadoop file system lists the address, and only the markers of writing tools are passed over.
+Hadoop file system lists the address, and only the markers of writing tools are passed over. A mounted folder needs no
+calls into the JVM per file: the operating system lists it, and tasks open its files themselves.
 """
 
+import logging
+import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import batched
+from itertools import accumulate, batched, groupby
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +21,8 @@ from pyspark.sql import functions as F
 from tallyloom.session import run_together
 from tallyloom.storage import Workspace, copy_file, escape_glob, resolve
 
+logger = logging.getLogger(__name__)
+
 # Commit markers, checksums, stand-ins for folders, and files or folders that a tool is still writing.
 MARKERS = re.compile(r"_SUCCESS|_temporary|\..+\.crc|.*_\$folder\$|.+\._COPYING_")
 
@@ -26,6 +32,11 @@ FILES_PER_SCAN = 20_000
 # SQL for the path of the file that a row was read from, as a listing spells it.
 SCANNED_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
+# A task reads about this many bytes of mounted files at most, and opening a file counts as a few more.
+BYTES_PER_TASK = 32 * 1024 * 1024
+_BYTES_PER_OPENING = 4096
+
+_MOUNTED = "file:"
 _COPIES_AT_ONCE = 16
 _LISTING = pa.schema(
     {
@@ -38,7 +49,7 @@ _LISTING = pa.schema(
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class StoredFile:
     """One state of a file. ``file_no`` counts from the oldest, and ``scanned_path`` is where Spark reads it."""
 
@@ -64,7 +75,7 @@ def list_files(spark: SparkSession, address: str) -> list[StoredFile]:
             if MARKERS.fullmatch(spelled.rpartition("/")[2]):
                 continue
             if status.isDirectory():
-                yield from walk(file_system.listStatus(path))
+                yield from _walk_mounted(spelled) if _is_mounted(spelled) else walk(file_system.listStatus(path))
             else:
                 yield status.getModificationTime(), spelled, status.getLen()
 
@@ -77,9 +88,20 @@ def list_files(spark: SparkSession, address: str) -> list[StoredFile]:
 
 def listing(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
     """The files as rows, with the UTC time ``modified_at`` in place of ``modified_ms``."""
-    rows = spark.createDataFrame(pa.Table.from_pylist(list(map(vars, files)), _LISTING))
-    modified_at = "timestamp_ntz'1970-01-01 00:00:00' + modified_ms * INTERVAL '0.001' SECOND AS modified_at"
-    return rows.selectExpr("* EXCEPT (modified_ms)", modified_at)
+    columns = {name: [getattr(file, name) for file in files] for name in _LISTING.names}
+    return _with_modified_at(spark.createDataFrame(pa.table(columns, _LISTING)))
+
+
+def contents(files: Sequence[StoredFile], workspace: Workspace) -> DataFrame:
+    """Each file's ``file_no``, ``file_path``, ``modified_at`` and whole ``content``. No content is shuffled."""
+    spark = workspace.spark
+    if files and all(_is_mounted(file.file_path) for file in files):
+        rows = _mounted_contents(spark, files)
+    else:
+        rows = listing(spark, [file for file in files if not file.file_length]).withColumn("content", F.lit(b""))
+        if scannable := made_scannable(files, workspace):
+            rows = scan(spark, scannable, spark.read.format("binaryFile").load).select(rows.columns).union(rows)
+    return rows.select("file_no", "file_path", "modified_at", "content")
 
 
 def made_scannable(files: Sequence[StoredFile], workspace: Workspace) -> list[StoredFile]:
@@ -106,3 +128,48 @@ def scan(spark: SparkSession, files: Sequence[StoredFile], read: Callable[[list[
         return listed.withColumn("file_no", F.expr("coalesce(file_no, raise_error('Not listed: ' || scanned_path))"))
 
     return reduce(DataFrame.union, map(scan_group, batched(files, FILES_PER_SCAN)))
+
+
+def _with_modified_at(rows: DataFrame) -> DataFrame:
+    modified_at = "timestamp_ntz'1970-01-01 00:00:00' + modified_ms * INTERVAL '0.001' SECOND AS modified_at"
+    return rows.selectExpr("* EXCEPT (modified_ms)", modified_at)
+
+
+def _is_mounted(path: str) -> bool:
+    return path.startswith(_MOUNTED) and not path.startswith(f"{_MOUNTED}//")
+
+
+def _walk_mounted(folder: str) -> Iterator[tuple[int, str, int]]:
+    """As in a Hadoop listing, links are followed, and an entry that is gone or cannot be spelled is left out."""
+    with os.scandir(folder.removeprefix(_MOUNTED)) as entries:
+        for entry in entries:
+            if MARKERS.fullmatch(entry.name):
+                continue
+            try:
+                path, status = _MOUNTED + os.fsencode(entry.path).decode(), entry.stat()
+            except (FileNotFoundError, UnicodeDecodeError) as fault:
+                logger.warning("Passing over %r: %s", entry.path, fault)
+                continue
+            if entry.is_dir():
+                yield from _walk_mounted(path)
+            else:
+                yield status.st_mtime_ns // 1_000_000, path, status.st_size
+
+
+def _mounted_contents(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    """Tasks get runs of files by their bytes. A Spark scan would start one task for every 32 files, however small."""
+
+    def read(run: list[tuple]) -> Iterator[tuple]:
+        for file_no, path, modified_ms, length in run:
+            yield file_no, path, modified_ms, Path(path.removeprefix(_MOUNTED)).read_bytes() if length else b""
+
+    context = spark.sparkContext
+    starts = list(accumulate((file.file_length + _BYTES_PER_OPENING for file in files), initial=0))
+    task_bytes = min(BYTES_PER_TASK, starts[-1] // context.defaultParallelism + 1)
+    runs = [
+        [(file.file_no, file.file_path, file.modified_ms, file.file_length) for _, file in run]
+        for _, run in groupby(zip(starts, files), lambda placed: placed[0] // task_bytes)
+    ]
+    rows = context.parallelize(runs, len(runs)).flatMap(read)
+    schema = "file_no long, file_path string, modified_ms long, content binary"
+    return _with_modified_at(spark.createDataFrame(rows, schema))

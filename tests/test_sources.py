@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from tallyloom.plans import extracts
 from tallyloom.sources import bucket, uploads
 from tallyloom.sources.files import list_files
-from tallyloom.storage import Workspace
+from tallyloom.storage import Workspace, exists
 from tallyloom.tables import BUCKET_OBJECTS
 from tests import plain_loader
 from tests.odd_tables import HEADERS, extract_file
@@ -116,3 +116,42 @@ def test_files_are_decoded_where_they_are_read(spark, tmp_path, no_broadcasts, m
         rows.explain()
         assert " Exchange" not in capsys.readouterr().out
         assert sorted(rows.select("seq", "order_id").collect()) == [(1, "A-1"), (2, "A-2"), (3, "A-3")]
+
+
+def test_many_small_files_cost_few_tasks_no_copies_and_no_jvm_calls_each(spark, tmp_path, monkeypatch):
+    expected = {f"{('', '_', '.')[n % 3]}{n}.csv": b"x" * (n % 5) for n in range(1500)}
+    for name, content in expected.items():
+        (tmp_path / name).write_bytes(content)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **options: calls.append(args) or send(*args, **options))
+
+    with Workspace(spark, "test") as workspace:
+        objects = bucket.objects_from_files(list_files(spark, str(tmp_path)), workspace)
+        # Method calls start with "c". Other commands release objects, also those of earlier tests.
+        assert sum(command.startswith("c") for command, *_ in calls) < len(expected)
+        assert objects.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert not exists(spark, workspace.location)
+        found = [(row.file_key.rpartition("/")[2], row.file_bytes) for row in objects.collect()]
+    assert sorted(found) == sorted(expected.items())
+
+
+def test_a_mounted_folder_gives_the_same_files_as_a_hadoop_store(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("tallyloom.sources.files.FILES_PER_SCAN", 2)
+    names = ["1 [+%].csv", "_2.csv", ".3.csv", "_inner/5.csv", "empty.csv", "_SUCCESS", "_temporary/4.csv"]
+    for age, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"" if name == "empty.csv" else name.encode())
+        os.utime(tmp_path / name, ns=(1_700_000_000_000_999_999 + age * 1_000_000,) * 2)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drops.link./in", tmp_path.as_uri())
+
+    def objects_at(address: str) -> list[tuple]:
+        with Workspace(spark, "test") as workspace:
+            objects = bucket.objects_from_files(list_files(spark, address), workspace)
+            objects.explain()
+            assert " Exchange" not in capsys.readouterr().out
+            return sorted(objects.select("object_seq", "modified_at", "file_bytes").collect())
+
+    mounted = objects_at(str(tmp_path))
+    assert [row.file_bytes.decode() for row in mounted] == [*names[:4], ""]
+    assert mounted == objects_at("viewfs://drops/in")
