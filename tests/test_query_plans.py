@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tallyloom.operators.lookup import narrowed_to
+from tallyloom.operators.lookup import Lookup, look_up, narrowed_to
+from tallyloom.operators.ordering import first_per_new_key
 from tallyloom.plans import extracts, forecasts, loads, reports, series, training
+from tallyloom.session import estimated_bytes
 from tallyloom.tables import DIM_PRODUCT, FACT_SALES, STAR_TABLES
 from tests.support import add_file, assert_same_rows, copy_tables, rows_of
 
@@ -89,6 +91,25 @@ def test_a_batch_too_large_to_broadcast_still_spares_most_stored_keys_the_shuffl
     assert passed.intersect(batch).count() == 5_000 and passed.count() < 5_100
 
 
+def test_text_keys_that_fit_the_limit_only_while_compressed_are_not_broadcast(spark, configure, tmp_path, capsys):
+    def stored_names(start: int, end: int, folder: str):
+        names = spark.range(start, end).selectExpr("id", "nullif(concat('Customer ', id), 'Customer 7') AS name")
+        names.write.parquet(str(tmp_path / folder))
+        return spark.read.parquet(str(tmp_path / folder))
+
+    known, batch = stored_names(0, 20_000, "known"), stored_names(-30_000, 10_000, "batch")
+    configure("spark.sql.autoBroadcastJoinThreshold", 2 * estimated_bytes(known))
+    ids = Lookup(known.withColumnRenamed("id", "member_id"), ["name"], null_matches=True)
+    new = first_per_new_key(batch, known.select("name"), "id", [], null_matches=True)
+    resolved = look_up(batch, ids, how="left", unique_column="id")
+    for result in (new, resolved):
+        result.explain()
+        assert "BroadcastExchange" not in capsys.readouterr().out
+    assert sorted(row.id for row in new.collect()) == list(range(-30_000, 0))
+    found = sorted((row.id, row.member_id) for row in resolved.collect())
+    assert found == [(n, n if n >= 0 else None) for n in range(-30_000, 10_000)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
